@@ -73,17 +73,18 @@ HISTORY_COLUMNS = [
     "last_updated_ts",
 ]
 
-# Which change wins a key: the latest update, then an update over an insert,
-# then the greater deal value and note (nulls lowest); the last two columns
-# only make the choice total.
-CHANGE_ORDER = [
-    F.col("last_updated_ts").desc_nulls_last(),
-    (F.col("cdc_flag") == "U").desc_nulls_last(),
-    F.col("deal_value_usd").desc_nulls_last(),
-    F.col("lead_note").desc_nulls_last(),
-    F.col("campaign_id").desc_nulls_last(),
-    F.col("owner_region").desc_nulls_last(),
-]
+def change_order() -> list[Column]:
+    """Which change wins a key: the latest update, then an update over an
+    insert, then the greater deal value and note (nulls lowest); the last
+    two columns only make the choice total."""
+    return [
+        F.col("last_updated_ts").desc_nulls_last(),
+        (F.col("cdc_flag") == "U").desc_nulls_last(),
+        F.col("deal_value_usd").desc_nulls_last(),
+        F.col("lead_note").desc_nulls_last(),
+        F.col("campaign_id").desc_nulls_last(),
+        F.col("owner_region").desc_nulls_last(),
+    ]
 
 
 def apply_changes(changes: DataFrame, target: DataFrame | None = None) -> DataFrame:
@@ -101,4 +102,4 @@ def apply_changes(changes: DataFrame, target: DataFrame | None = None) -> DataFr
             target = target.withColumn("cdc_flag", F.lit(None).cast("string"))
             cols = cols if "cdc_flag" in cols else cols + ["cdc_flag"]
         rows = changes.select(*cols).unionByName(target.select(*cols))
-    return keep_latest(rows, HISTORY_KEY, CHANGE_ORDER)
+    return keep_latest(rows, HISTORY_KEY, change_order())
