@@ -51,6 +51,10 @@ def earliest_landing_day(spark: SparkSession, root: str, table: str) -> date:
     return read_table(spark, root, table).agg(F.min(landing_day("source_file"))).first()[0]
 
 
+def crm_latest_update(spark: SparkSession, root: str) -> datetime:
+    return read_table(spark, root, "crm_extract").agg(F.max("last_updated_ts")).first()[0]
+
+
 def crm_cutoff(spark: SparkSession, root: str, window: timedelta = timedelta(days=30)) -> datetime:
     """A pull cutoff: the window before the latest legacy update."""
     latest = read_table(spark, root, "crm_extract").agg(F.max("last_updated_ts")).first()[0]

@@ -30,6 +30,7 @@ from marketlake.operators.dedupe import keep_latest
 from marketlake.operators.quality import any_null, quarantine_alerts, run_metrics
 from marketlake.plans import layers
 from marketlake.sinks import tables
+from marketlake.sources import files
 from marketlake.sources.landed import read_table
 
 AUDIT_SCHEMA = T.StructType([
@@ -106,7 +107,14 @@ def audit(spark: SparkSession, wh: Warehouse, pipeline: str, activity: str, stat
           row_count: int | None = None, details: str | None = None) -> None:
     """Append one audit event to the trail."""
     row = [(_now(), pipeline, activity, status, row_count, details)]
-    spark.createDataFrame(row, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(wh.audit_log)
+    tables.append_small(spark.createDataFrame(row, AUDIT_SCHEMA), wh.audit_log)
+
+
+def read_audit(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The audit trail: one row per job step and outcome."""
+    if not tables.exists(spark, wh.audit_log):
+        return spark.createDataFrame([], AUDIT_SCHEMA)
+    return tables.read(spark, wh.audit_log, AUDIT_SCHEMA)
 
 
 def bronze_schema(contract: FeedContract) -> T.StructType:
@@ -176,13 +184,14 @@ def run_bronze(spark: SparkSession, landed_root: str, wh: Warehouse, feed: str,
         load_days = sorted(set(load_days) | set(_days_of(parse.files)))
 
     check_schema(split.clean, bronze_schema(contract), wh.bronze(feed))
+    # The landed records are not read from these tables, so no staging copy is needed.
     tables.replace_partitions(split.clean, wh.bronze(feed), "_ingest_date", load_days, log=wh.write_log,
-                              table=f"bronze.{feed}")
+                              table=f"bronze.{feed}", staged=False)
     tables.replace_partitions(split.quarantined, wh.quarantine(feed), "_ingest_date", load_days,
-                              log=wh.write_log, table=f"quarantine.{feed}")
+                              log=wh.write_log, table=f"quarantine.{feed}", staged=False)
     if malformed is not None:
         tables.replace_partitions(malformed, wh.malformed(feed), "_ingest_date", load_days, log=wh.write_log,
-                                  table=f"malformed.{feed}")
+                                  table=f"malformed.{feed}", staged=False)
 
     if contract is EMAIL:
         metrics = layers.feed_metrics(spark, landed_root, contract, days)
@@ -199,7 +208,7 @@ def run_bronze(spark: SparkSession, landed_root: str, wh: Warehouse, feed: str,
         .agg(*[F.sum(c).cast("long").alias(c) for c in ("rows_in", "rows_clean", "rows_quarantined", "malformed")])
         .withColumn("logged_at", F.lit(loaded_at).cast("timestamp"))
     )
-    metrics.coalesce(1).write.mode("append").parquet(wh.run_metrics)
+    tables.append_small(metrics, wh.run_metrics)
     lines.unpersist()
     logged = tables.read(spark, wh.run_metrics, RUN_METRICS_LOG_SCHEMA).where(
         (F.col("source") == contract.name) & (F.col("logged_at") == F.lit(loaded_at).cast("timestamp")))
@@ -292,6 +301,14 @@ def mart_row_counts(spark: SparkSession, wh: Warehouse, dates: Sequence[dt.date]
         "mart", "metric_date", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"))
 
 
+def business_span(spark: SparkSession, wh: Warehouse) -> tuple[dt.date, dt.date] | None:
+    """First and last business date held by the four silver tables (None when all are empty)."""
+    frames = [read_silver(spark, wh, c.name).select(layers.business_date(c).alias("d"))
+              for c in (ADS, WEB, CRM, EMAIL)]
+    row = reduce(DataFrame.unionByName, frames).agg(F.min("d"), F.max("d")).first()
+    return None if row[0] is None else (row[0], row[1])
+
+
 def date_range(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
@@ -444,3 +461,29 @@ def weekly_upkeep(spark: SparkSession, wh: Warehouse, as_of: dt.datetime, retain
     audit(spark, wh, "upkeep", "weekly upkeep", "succeeded")
     result = reduce(DataFrame.unionByName, counts)
     return result
+
+
+def land_active_feeds(spark: SparkSession, landed_root: str, target_root: str) -> DataFrame:
+    """Copy every active registered feed's records into ``target_root`` in the landing layout.
+
+    Each feed is written in its contract's format (NDJSON, or CSV with its
+    header line) to ``<target>/<feed>/dt=<day>/...``.  Returns, read back from
+    the target, per feed and landing day the files and records found there.
+    """
+    if target_root.rstrip("/") == landed_root.rstrip("/"):
+        raise ValueError("the landing copy needs a target folder distinct from its source")
+    control = read_table(spark, landed_root, "feed_control").where(F.col("is_active") == 1)
+    frames = []
+    for name, fmt in control.select("source_name", "file_format").collect():
+        if name not in FEEDS:
+            continue
+        contract = get_contract(name)
+        if fmt != contract.file_format:
+            raise ValueError(f"feed {name}: control says {fmt}, contract says {contract.file_format}")
+        landed = read_table(spark, landed_root, contract.landed_table)
+        written = files.land_files(files.record_lines(landed, contract), target_root, contract)
+        written.write.format("noop").mode("overwrite").save()
+        frames.append(files.landed_file_counts(spark, target_root, contract))
+    if not frames:
+        return spark.createDataFrame([], "source string, ingest_date date, files long, records long")
+    return reduce(DataFrame.unionByName, frames)

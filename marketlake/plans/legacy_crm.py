@@ -22,7 +22,7 @@ from marketlake.contracts import CRM
 from marketlake.functions import pipeline_run_id, utc_date
 from marketlake.operators import legacy
 from marketlake.operators.enrich import enrich_campaign
-from marketlake.operators.quality import any_null
+from marketlake.operators.quality import any_null, run_metrics
 from marketlake.plans.jobs import Warehouse, audit
 from marketlake.sinks import tables
 
@@ -41,15 +41,16 @@ def _rejects_path(wh: Warehouse) -> str:
     return f"{wh.root}/legacy/crm_rejects"
 
 
-def run_legacy_load(spark: SparkSession, extract: DataFrame, wh: Warehouse, since: dt.datetime,
+def run_legacy_load(spark: SparkSession, extract: DataFrame, wh: Warehouse, since: dt.datetime | None,
                     until: dt.datetime | None = None) -> None:
     """Apply legacy changes updated in ``[since, until)`` to the stage history target.
 
-    Rejected rows are appended with their reason; applied rows carry the load
-    time.  Source and target row counts are recorded in the audit trail.
+    ``since=None`` pulls from the beginning (an initial load).  Rejected rows
+    are appended with their reason; applied rows carry the load time.
+    Source and target row counts are recorded in the audit trail.
     """
     loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    pulled = legacy.extract_incremental(extract, "last_updated_ts", since)
+    pulled = extract if since is None else legacy.extract_incremental(extract, "last_updated_ts", since)
     if until is not None:
         pulled = pulled.where(F.col("last_updated_ts") < F.lit(until).cast("timestamp"))
     valid, rejects = legacy.split_valid_leads(legacy.normalize_stages(pulled))
@@ -64,7 +65,7 @@ def run_legacy_load(spark: SparkSession, extract: DataFrame, wh: Warehouse, sinc
     source_rows = pulled.count()
     target_rows = read_target(spark, wh).count()
     audit(spark, wh, "legacy_crm", "apply changes", "succeeded", target_rows,
-          f"since={since.isoformat()} source_rows={source_rows} target_rows={target_rows}")
+          f"since={since.isoformat() if since else 'start'} source_rows={source_rows} target_rows={target_rows}")
 
 
 TARGET_SCHEMA = T.StructType([
@@ -107,13 +108,19 @@ def extract_bronze_rows(extract: DataFrame, since: dt.datetime, day: dt.date,
 def run_extract_to_bronze(spark: SparkSession, extract: DataFrame, wh: Warehouse, since: dt.datetime,
                           day: dt.date) -> DataFrame:
     """Copy a legacy pull into the legacy bronze table; a rerun for ``day`` replaces its own load."""
-    clean, quarantined = extract_bronze_rows(extract, since, day)
+    loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    clean, quarantined = extract_bronze_rows(extract, since, day, loaded_at)
     path = f"{wh.root}/bronze/crm_legacy_extract"
     tables.replace_partitions(clean, path, "_ingest_date", [day], log=wh.write_log,
                               table="bronze.crm_legacy_extract")
     tables.replace_partitions(quarantined, f"{wh.root}/quarantine/crm_legacy_extract", "_ingest_date", [day],
                               log=wh.write_log, table="quarantine.crm_legacy_extract")
     back = spark.read.parquet(path).where(F.col("_ingest_date") == F.lit(day.isoformat()).cast("date"))
+    tagged = clean.select("_ingest_date", F.lit(False).alias("_bad")).unionByName(
+        quarantined.select("_ingest_date", F.lit(True).alias("_bad")))
+    day_row = spark.createDataFrame([(day,)], "_ingest_date date").select("_ingest_date", F.lit(None).cast("boolean").alias("_bad"))
+    metrics = run_metrics(tagged.unionByName(day_row), "bronze", "crm_legacy_extract")
+    tables.append_small(metrics.withColumn("logged_at", F.lit(loaded_at).cast("timestamp")), wh.run_metrics)
     n_clean = back.count()
     audit(spark, wh, "legacy_crm", "extract to bronze", "succeeded", n_clean, f"since={since.isoformat()}")
     return back.select(*[F.col(c) for c in EXTRACT_BRONZE_COLUMNS[:-2]],

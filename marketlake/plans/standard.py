@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.contracts import ADS, CRM, EMAIL, WEB
-from marketlake.plans import defaults, reports
+from marketlake.plans import defaults, jobs, layers, legacy_crm, reports
+from marketlake.session import new_workspace
 
 # Salt for the standard pseudonymized extract.  Deployments pass their own
 # secret salt to reports.web_visitor_pseudonymize.
@@ -211,3 +212,111 @@ def crm_apply_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def crm_legacy_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return reports.crm_legacy_reconcile(spark, root)
+
+
+# ------------------------------------------------------------------ jobs ---
+#
+# The runs below persist tables.  Each builds a fresh warehouse under the
+# shared checkpoint root (``spark.checkpoint.dir``), runs the job over the
+# whole landed tables and returns what the job reports, read back from
+# storage.
+
+def _warehouse(spark: SparkSession, purpose: str) -> jobs.Warehouse:
+    return jobs.Warehouse(new_workspace(spark, purpose))
+
+
+def _loaded_lake(spark: SparkSession, root: str, purpose: str, feeds=None) -> jobs.Warehouse:
+    """A warehouse with every landing day of the feeds loaded into bronze and silver."""
+    wh = _warehouse(spark, purpose)
+    jobs.backfill(spark, root, wh, feeds)
+    return wh
+
+
+def _with_marts(spark: SparkSession, root: str, purpose: str) -> tuple[jobs.Warehouse, tuple]:
+    """A loaded warehouse whose marts cover every business date in silver."""
+    wh = _loaded_lake(spark, root, purpose)
+    span = jobs.business_span(spark, wh)
+    if span is not None:
+        jobs.gold_refresh(spark, wh, *span)
+    return wh, span
+
+
+def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the four marts over the whole business period held in silver."""
+    wh = _loaded_lake(spark, root, "gold-refresh")
+    span = jobs.business_span(spark, wh)
+    if span is None:
+        return jobs.mart_row_counts(spark, wh, [])
+    return jobs.gold_refresh(spark, wh, *span)
+
+
+def late_data_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the marts for the business dates reached by the busiest landing day."""
+    wh, _ = _with_marts(spark, root, "late-refresh")
+    return jobs.late_data_refresh(spark, root, wh, defaults.busiest_landing_day(spark, root))
+
+
+def daily_feed_run(spark: SparkSession, root: str) -> DataFrame:
+    """The daily run of every active feed for the busiest landing day."""
+    wh = _warehouse(spark, "daily-run")
+    return jobs.run_daily(spark, root, wh, defaults.busiest_landing_day(spark, root))
+
+
+def silver_day_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the first landing day of the ad feed into a fully loaded silver table."""
+    wh = _loaded_lake(spark, root, "day-replay", [ADS])
+    return jobs.replay_day(spark, root, wh, ADS.name, defaults.earliest_landing_day(spark, root, ADS.landed_table))
+
+
+# Rows per file for the standard compaction run.  Production runs pass a
+# size that yields files of a few hundred megabytes.
+COMPACT_ROWS_PER_FILE = 1000
+
+
+def web_compact(spark: SparkSession, root: str) -> DataFrame:
+    """Compact bronze web into files of at most ``COMPACT_ROWS_PER_FILE`` rows."""
+    wh = _warehouse(spark, "web-compact")
+    jobs.run_bronze(spark, root, wh, WEB.name)
+    return jobs.compact_table(spark, wh, WEB.name, COMPACT_ROWS_PER_FILE)
+
+
+def weekly_table_upkeep(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly upkeep of a fully loaded lake as of the latest landing."""
+    wh, _ = _with_marts(spark, root, "upkeep")
+    return jobs.weekly_upkeep(spark, wh, defaults.last_landing(spark, root))
+
+
+def table_history_export(spark: SparkSession, root: str) -> DataFrame:
+    """The recent-write export of a fully loaded lake, dated by the latest landing."""
+    wh, _ = _with_marts(spark, root, "history-export")
+    return jobs.export_history(spark, wh, defaults.last_landing(spark, root).date())
+
+
+def audit_trail_append(spark: SparkSession, root: str) -> DataFrame:
+    """The audit trail left by loading every feed and building the marts."""
+    wh, _ = _with_marts(spark, root, "audit-trail")
+    return jobs.read_audit(spark, wh)
+
+
+def crm_legacy_load(spark: SparkSession, root: str) -> DataFrame:
+    """The legacy CRM load at the standard cutoff, over a target holding every earlier change."""
+    wh = _warehouse(spark, "legacy-load")
+    extract = reports.crm_extract(spark, root)
+    since = defaults.crm_cutoff(spark, root)
+    legacy_crm.run_legacy_load(spark, extract, wh, since=None, until=since)
+    legacy_crm.run_legacy_load(spark, extract, wh, since=since)
+    return legacy_crm.legacy_history(spark, wh, layers.campaigns(spark, root))
+
+
+def crm_extract_to_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the legacy rows changed since the standard cutoff into bronze, loaded on the latest update's day."""
+    wh = _warehouse(spark, "legacy-bronze")
+    since = defaults.crm_cutoff(spark, root)
+    day = defaults.crm_latest_update(spark, root).date()
+    return legacy_crm.run_extract_to_bronze(spark, reports.crm_extract(spark, root), wh, since, day)
+
+
+def landing_copy(spark: SparkSession, root: str) -> DataFrame:
+    """Copy every active feed's records into a fresh landing folder and count what landed."""
+    target = new_workspace(spark, "landing")
+    return jobs.land_active_feeds(spark, root, target)

@@ -22,7 +22,9 @@ from __future__ import annotations
 
 import datetime as dt
 import getpass
+import threading
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,23 +81,53 @@ def read(spark: SparkSession, path: str, schema: T.StructType | None = None) ->
     return reader.parquet(path)
 
 
+# Folder name Spark gives the partition of rows whose partition value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def _partition_literal(value) -> str:
+    if value is None:
+        return NULL_PARTITION
     if isinstance(value, (dt.date, dt.datetime)):
         return value.isoformat()
     return str(value)
 
 
+def in_partitions(column: str, literals: Iterable[str]) -> Column:
+    """Rows whose partition value is one of ``literals`` (the null partition included when named)."""
+    literals = set(literals)
+    named = sorted(literals - {NULL_PARTITION})
+    cond = F.col(column).cast("string").isin(named)
+    if NULL_PARTITION in literals:
+        cond = cond | F.col(column).isNull()
+    return cond
+
+
+# Appends to the small governance tables (write log, audit trail, run
+# metrics) come from jobs that may run side by side in one application;
+# two file commits into one folder at once would collide, so they queue.
+_APPEND_LOCK = threading.RLock()
+
+
+def append_small(df: DataFrame, path: str) -> None:
+    """Append a few rows as one file to a governance table, one writer at a time."""
+    with _APPEND_LOCK:
+        df.coalesce(1).write.mode("append").parquet(path)
+
+
 def log_write(spark: SparkSession, log_path: str | None, table: str, operation: str, partitions: int = 0) -> None:
     """Append one entry to the write log (table, version, time, operation, user)."""
     if log_path is None:
         return
-    version = 0
-    if exists(spark, log_path):
-        last = read(spark, log_path, WRITE_LOG_SCHEMA).where(F.col("table") == table).agg(F.max("version")).first()[0]
-        version = 0 if last is None else last + 1
-    row = [(table, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), operation,
-            getpass.getuser(), partitions)]
-    spark.createDataFrame(row, WRITE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+    with _APPEND_LOCK:
+        version = 0
+        if exists(spark, log_path):
+            last = read(spark, log_path, WRITE_LOG_SCHEMA).where(F.col("table") == table).agg(
+                F.max("version")).first()[0]
+            version = 0 if last is None else last + 1
+        row = [(table, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), operation,
+                getpass.getuser(), partitions)]
+        append_small(spark.createDataFrame(row, WRITE_LOG_SCHEMA), log_path)
 
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), log: str | None = None,
@@ -107,36 +139,54 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), log: str
     log_write(df.sparkSession, log, table or path, "WRITE (append)")
 
 
+def partition_values(spark: SparkSession, path: str, part_col: str) -> set[str]:
+    """Values of ``part_col`` that have a folder in the table at ``path`` (one listing, no job)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return set()
+    prefix = f"{part_col}="
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    # Spark escapes special characters in partition folder names as %XX.
+    return {unquote(n[len(prefix):]) for n in names if n.startswith(prefix)}
+
+
 def replace_partitions(df: DataFrame, path: str, part_col: str, values: Iterable, log: str | None = None,
                        table: str | None = None, max_records_per_file: int | None = None,
                        staged: bool = True) -> None:
     """Make the partitions ``values`` of ``path`` hold exactly the rows of ``df`` for them.
 
     Rows of ``df`` outside ``values`` are ignored; partitions outside
-    ``values`` are untouched; a value without rows is cleared.  With
-    ``staged`` (the default) the rows are first written to a staging
-    folder, so ``df`` may read from ``path`` itself.
+    ``values`` are untouched; a value without rows is cleared if the table
+    holds it.  With ``staged`` (the default) the rows are first written to a
+    staging folder, so ``df`` may read from ``path`` itself; pass
+    ``staged=False`` only when it does not.
+
+    Rows are written through a ``rebalance`` on the partition column:
+    adaptive execution gathers each value's rows into few tasks (few files
+    per partition) and splits a value too large for one task.
     """
     spark = df.sparkSession
     wanted = sorted({_partition_literal(v) for v in values})
     if not wanted:
         return
-    rows = df.where(F.col(part_col).cast("string").isin(wanted))
+    rows = df.where(in_partitions(part_col, wanted))
     staging = None
     if staged:
         staging = staging_folder(spark, "replace")
-        rows.write.partitionBy(part_col).parquet(staging)
+        rows.hint("rebalance", part_col).write.partitionBy(part_col).parquet(staging)
+        present = partition_values(spark, staging, part_col)
         rows = read(spark, staging, df.schema).select(*df.columns)
-    present = {_partition_literal(r[0]) for r in rows.select(part_col).distinct().collect()}
-    if max_records_per_file:
-        rows = rows.hint("rebalance", part_col)
+    else:
+        present = {_partition_literal(r[0]) for r in rows.select(part_col).distinct().collect()}
+    rows = rows.hint("rebalance", part_col)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part_col)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if present:
         writer.parquet(path)
+    stale = (set(wanted) - present) & partition_values(spark, path, part_col)
     empty_schema = T.StructType([f for f in df.schema.fields if f.name != part_col])
-    for value in sorted(set(wanted) - present):
+    for value in sorted(stale):
         spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(f"{path}/{part_col}={value}")
     if staging:
         drop_staging(spark, staging)
@@ -159,15 +209,15 @@ def merge_latest(batch: DataFrame, path: str, keys: Sequence[str], part_col: str
     spark = batch.sparkSession
     batch = keep_latest(batch, keys, order_by)
     if not exists(spark, path):
-        batch.write.partitionBy(part_col).parquet(path)
+        batch.hint("rebalance", part_col).write.partitionBy(part_col).parquet(path)
         log_write(spark, log, table or path, "CREATE TABLE AS SELECT")
         return
     target = read(spark, path, batch.schema).select(*batch.columns)
     touched_keys = batch.select(*keys).distinct()
     old_parts = target.join(touched_keys, list(keys), "left_semi").select(part_col)
     new_parts = batch.select(part_col)
-    parts = [r[0] for r in old_parts.union(new_parts).distinct().collect()]
-    affected = target.where(F.col(part_col).isin(parts))
+    parts = [_partition_literal(r[0]) for r in old_parts.union(new_parts).distinct().collect()]
+    affected = target.where(in_partitions(part_col, parts))
     merged = keep_latest(affected.unionByName(batch), keys, order_by)
     replace_partitions(merged, path, part_col, parts, log=None)
     log_write(spark, log, table or path, "MERGE", len(parts))

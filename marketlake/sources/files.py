@@ -56,11 +56,16 @@ def explode_lines(files: DataFrame, root: str, source_prefix: str = "") -> DataF
     ).select("source_file", (F.col("_pos") + 1).cast("int").alias("line_no"), "line", "landed_at")
 
 
-def feed_glob(root: str, contract: FeedContract, days: Iterable[date | str] | None = None) -> list[str]:
+def feed_folders(root: str, contract: FeedContract, days: Iterable[date | str] | None = None) -> list[str]:
+    """The feed's folder, or its ``dt=`` folders for the given days.
+
+    Files are found recursively below them, so a feed may nest further
+    folders (hourly web files sit under ``hour=HH``).
+    """
     base = f"{root.rstrip('/')}/{contract.name}"
     if days is None:
-        return [f"{base}/dt=*/*"]
-    return [f"{base}/dt={d}/*" for d in sorted({str(x) for x in days})]
+        return [base]
+    return [f"{base}/dt={d}" for d in sorted({str(x) for x in days})]
 
 
 def landing_lines(spark: SparkSession, root: str, contract: FeedContract,
@@ -70,7 +75,17 @@ def landing_lines(spark: SparkSession, root: str, contract: FeedContract,
     Each file is read whole by one task, so line numbers are exact; files
     are bounded by what the sender lands, and Spark reads many in parallel.
     """
-    files = spark.read.option("wholetext", True).text(feed_glob(root, contract, days))
+    reader = spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    if days is not None:
+        hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        folders = [f for f in feed_folders(root, contract, days)
+                   if hadoop_path(f).getFileSystem(conf).exists(hadoop_path(f))]
+        if not folders:
+            return spark.createDataFrame([], LINE_SCHEMA)
+    else:
+        folders = feed_folders(root, contract)
+    files = reader.load(folders)
     return explode_lines(files.select("value", "_metadata"), root, source_prefix)
 
 
@@ -78,12 +93,12 @@ def landing_line_stream(spark: SparkSession, root: str, contract: FeedContract,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The same numbered lines as a stream: each newly landed file once, oldest first."""
     reader = (
-        spark.readStream.format("text").option("wholetext", True)
+        spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
         .option("maxFileAge", "3650d").option("latestFirst", False)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(feed_glob(root, contract)[0])
+    files = reader.load(feed_folders(root, contract)[0])
     return explode_lines(files.select("value", "_metadata"), root, source_prefix)
 
 
@@ -119,31 +134,50 @@ def read_csv_feed(spark: SparkSession, root: str, contract: FeedContract, days=N
 
 
 def record_lines(landed: DataFrame, contract: FeedContract) -> DataFrame:
-    """Landed records rendered back to their file text, one row per line."""
+    """Landed records rendered back to their file text, one row per line, with the landing time."""
     if "line" in landed.columns:
-        return landed.select("source_file", "line_no", "line")
+        return landed.select("source_file", "line_no", "line", "landed_at")
     as_json = F.to_json(F.struct(*contract.columns), JSON_WRITE_OPTIONS)
-    return landed.select("source_file", "line_no", as_json.alias("line"))
+    return landed.select("source_file", "line_no", as_json.alias("line"), "landed_at")
 
 
 WRITTEN_SCHEMA = "source_file string, path string, lines long"
 
 
 def _file_writer(target_root: str):
+    """Per task: write each file's lines in order and keep its landing time.
+
+    On a local or mounted file system the written file's modification time
+    is set to the source's ``landed_at``, as a preserving copy would, so a
+    file stream over the target sees the files arrive in their original
+    order and reports the original landing time.
+    """
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import os
+
         import pyarrow.fs as pafs
 
         fs, base = pafs.FileSystem.from_uri(target_root if "://" in target_root else
                                             "file://" + target_root)
-        current, path, stream, count = None, None, None, 0
+        local = isinstance(fs, pafs.LocalFileSystem)
+        current, path, stream, count, landed = None, None, None, 0, None
         done = []
+
+        def finish():
+            stream.close()
+            if local and landed is not None:
+                seconds = landed / 1_000_000
+                os.utime(path, (seconds, seconds))
+            done.append((current, path, count))
+
         for pdf in batches:
-            for sf, rel, line in zip(pdf["source_file"], pdf["_target"], pdf["line"]):
+            for sf, rel, line, micros in zip(pdf["source_file"], pdf["_target"], pdf["line"], pdf["_landed_us"]):
                 if sf != current:
                     if stream is not None:
-                        stream.close()
-                        done.append((current, path, count))
+                        finish()
                     current, path, count = sf, f"{base}/{rel}", 0
+                    landed = None if pd.isna(micros) else int(micros)
                     fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
                     stream = fs.open_output_stream(path)
                 stream.write(((line or "") + "\n").encode("utf-8"))
@@ -152,25 +186,29 @@ def _file_writer(target_root: str):
                 yield pd.DataFrame(done, columns=["source_file", "path", "lines"])
                 done = []
         if stream is not None:
-            stream.close()
-            yield pd.DataFrame([(current, path, count)], columns=["source_file", "path", "lines"])
+            finish()
+            yield pd.DataFrame(done, columns=["source_file", "path", "lines"])
 
     return write
 
 
 def land_files(lines: DataFrame, target_root: str, contract: FeedContract) -> DataFrame:
-    """Write each source file's lines, in line order, to ``<target>/<feed>/dt=<day>/<file name>``.
+    """Write each source file's lines, in line order, to ``<target>/<feed>/dt=<day>/<path below dt>``.
 
+    The part of the source path below its ``dt=`` folder is kept (web files
+    sit in ``hour=HH`` folders), so distinct source files never collide.
     Files are distributed over tasks by name; each file is written whole by
     one task through Arrow's file system layer, which reaches local, HDFS
     and object stores alike.  Returns one row per written file.
     """
     day = F.regexp_extract("source_file", r"dt=(\d{4}-\d{2}-\d{2})", 1)
-    name = F.regexp_extract("source_file", r"([^/]+)$", 1)
+    below = F.regexp_extract("source_file", r"dt=\d{4}-\d{2}-\d{2}/(.+)$", 1)
+    name = F.when(below != "", below).otherwise(F.regexp_extract("source_file", r"([^/]+)$", 1))
     target = F.concat_ws("/", F.lit(contract.name), F.concat(F.lit("dt="), day), name)
     rows = (
         lines.dropDuplicates(["source_file", "line_no"])
-        .select("source_file", "line_no", "line", target.alias("_target"))
+        .select("source_file", "line_no", "line", target.alias("_target"),
+                F.unix_micros("landed_at").alias("_landed_us"))
         .repartition("source_file")
         .sortWithinPartitions("source_file", "line_no")
     )
