@@ -47,13 +47,12 @@ def won_revenue(crm: DataFrame) -> DataFrame:
 def campaign_spend(ads: DataFrame) -> DataFrame:
     """Spend, impressions, clicks and conversions per day, campaign and channel.
 
-    Rows are hash-partitioned on ``(metric_date, campaign_id)`` once; the
-    aggregation and the revenue join in :func:`campaign_roi` both reuse that
-    partitioning instead of shuffling again.
+    The aggregation combines rows map-side before its shuffle, so only one
+    partial row per group and task crosses the network; the revenue join in
+    :func:`campaign_roi` then sees one row per group.
     """
     return (
         ads.withColumn("metric_date", F.col("report_date"))
-        .repartition("metric_date", "campaign_id")
         .groupBy("metric_date", "campaign_id", "channel")
         .agg(
             F.max("campaign_name").alias("campaign_name"),
