@@ -15,6 +15,11 @@ MAX_BROADCAST_ROWS = 500_000
 SALT_BUCKETS = 32
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its row count is within ``max_rows``, else unchanged."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def campaign_lookup(campaigns: DataFrame) -> DataFrame:
     """One row per campaign id with the two attributes enrichment uses.
 

@@ -13,11 +13,12 @@ stage entries per day rather than cohorts, and email counts of zero are null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.contracts import EMAIL_EVENT_TYPES, FUNNEL_STAGE_ORDER
 from marketlake.functions import guarded_rate, utc_date
+from marketlake.operators.enrich import broadcast_if_small
 
 MONEY = "decimal(38,6)"
 
@@ -286,3 +287,40 @@ def campaign_reach_approx(web: DataFrame) -> DataFrame:
         .groupBy("utm_campaign_id")
         .agg(F.count(F.lit(1)).alias("events"), approx_distinct("visitor_id").alias("reach_approx"))
     )
+
+
+PACING_COLUMNS = [
+    "metric_date", "campaign_id", "spend_usd", "cumulative_spend_usd", "budget_usd", "budget_used",
+    "over_budget",
+]
+
+
+def budget_pacing(ads: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Daily and cumulative ad spend of each campaign against its budget.
+
+    Spend is summed over channels per campaign and day first, so the
+    running total runs over one row per campaign and day (a campaign's
+    window holds its days, however many ad rows it has).  ``budget_used``
+    is the cumulative spend over the budget, rounded to 5 places and null
+    without a positive budget; ``over_budget`` is null without a budget.
+    The dimension is reduced to one budget per campaign (the greatest,
+    should a key repeat) and broadcast after a size check.
+    """
+    daily = ads.groupBy(F.col("report_date").alias("metric_date"), "campaign_id").agg(
+        F.sum(F.col("spend_usd").cast(MONEY)).alias("_spend"))
+    running = Window.partitionBy("campaign_id").orderBy("metric_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    budgets = dimension.groupBy(F.col("campaign_id").alias("_cid")).agg(F.max("budget_usd").alias("budget_usd"))
+    cumulative = F.sum("_spend").over(running)
+    with_total = daily.withColumn("_cumulative", cumulative)
+    joined = with_total.join(broadcast_if_small(budgets), F.col("campaign_id") == F.col("_cid"), "left")
+    return joined.select(
+        "metric_date", "campaign_id",
+        F.col("_spend").cast("double").alias("spend_usd"),
+        F.col("_cumulative").cast("double").alias("cumulative_spend_usd"),
+        "budget_usd",
+        F.round(F.try_divide(F.col("_cumulative").cast("double"),
+                             F.when(F.col("budget_usd") > 0, F.col("budget_usd"))), 5).alias("budget_used"),
+        (F.col("_cumulative").cast("double") > F.col("budget_usd")).alias("over_budget"),
+    )
+

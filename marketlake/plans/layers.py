@@ -45,12 +45,16 @@ def email_parse(spark: SparkSession, root: str, days: Iterable[date | str] | Non
 
 
 def records(spark: SparkSession, root: str, feed: str | FeedContract,
-            days: Iterable[date | str] | None = None) -> DataFrame:
-    """One typed row per landed record of a feed (email: well-formed lines of accepted files)."""
+            days: Iterable[date | str] | None = None, distinct: bool = True) -> DataFrame:
+    """One typed row per landed record of a feed (email: well-formed lines of accepted files).
+
+    ``distinct=False`` may keep exact copies of a record (a file listed
+    twice); it suits callers that keep one row per key.
+    """
     contract = feed if isinstance(feed, FeedContract) else get_contract(feed)
     if contract is EMAIL:
         return email_parse(spark, root, days).rows
-    return feed_records(spark, root, contract, days)
+    return feed_records(spark, root, contract, days, distinct)
 
 
 def stamp_audit(df: DataFrame, contract: FeedContract, loaded_at: datetime | Column | None = None,
@@ -86,10 +90,10 @@ def bronze_split(recs: DataFrame, contract: FeedContract,
 
 
 def clean_records(spark: SparkSession, root: str, feed: str | FeedContract,
-                  days: Iterable[date | str] | None = None) -> DataFrame:
+                  days: Iterable[date | str] | None = None, distinct: bool = True) -> DataFrame:
     """Records that fill every required column, without audit columns."""
     contract = feed if isinstance(feed, FeedContract) else get_contract(feed)
-    return records(spark, root, contract, days).where(~any_null(contract.required))
+    return records(spark, root, contract, days, distinct).where(~any_null(contract.required))
 
 
 def quarantined_records(spark: SparkSession, root: str, feed: str | FeedContract) -> DataFrame:
@@ -117,7 +121,9 @@ def silver(spark: SparkSession, root: str, feed: str | FeedContract,
            days: Iterable[date | str] | None = None) -> DataFrame:
     """The silver table of a feed after loading the given landing days (all by default)."""
     contract = feed if isinstance(feed, FeedContract) else get_contract(feed)
-    return silver_rows(clean_records(spark, root, contract, days), contract, campaigns(spark, root))
+    # Exact copies of a record tie and are identical, so the per-key survivor
+    # needs no separate pass removing copies.
+    return silver_rows(clean_records(spark, root, contract, days, distinct=False), contract, campaigns(spark, root))
 
 
 def feed_metrics(spark: SparkSession, root: str, feed: str | FeedContract,

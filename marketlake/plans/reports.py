@@ -110,7 +110,7 @@ def feed_load_reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_latest(spark: SparkSession, root: str, feed: str) -> DataFrame:
     contract = get_contract(feed)
-    clean = layers.clean_records(spark, root, contract)
+    clean = layers.clean_records(spark, root, contract, distinct=False)
     return keep_latest(clean, contract.natural_key).select(*contract.columns, *LANDING_COLUMNS)
 
 
@@ -183,6 +183,12 @@ def campaign_full_funnel(spark: SparkSession, root: str) -> DataFrame:
     return marts.campaign_full_funnel(*(layers.silver(spark, root, c) for c in FEED_ORDER))
 
 
+def campaign_budget_pacing(spark: SparkSession, root: str) -> DataFrame:
+    """Spend against budget per campaign and day, budgets from the dimension with every change applied."""
+    dimension = upsert_dimension(read_table(spark, root, "campaigns"), read_table(spark, root, "campaign_changes"))
+    return marts.budget_pacing(layers.silver(spark, root, ADS), dimension)
+
+
 def web_visitors_approx(spark: SparkSession, root: str) -> DataFrame:
     return marts.channel_visitors_approx(layers.silver(spark, root, WEB))
 

@@ -143,6 +143,10 @@ def campaign_full_funnel(spark: SparkSession, root: str) -> DataFrame:
     return reports.campaign_full_funnel(spark, root)
 
 
+def campaign_budget_pacing(spark: SparkSession, root: str) -> DataFrame:
+    return reports.campaign_budget_pacing(spark, root)
+
+
 def web_visitors_approx(spark: SparkSession, root: str) -> DataFrame:
     return reports.web_visitors_approx(spark, root)
 

@@ -44,15 +44,18 @@ def for_landing_days(records: DataFrame, days: Iterable[date | str] | None) -> D
 
 
 def feed_records(spark: SparkSession, root: str, contract: FeedContract,
-                 days: Iterable[date | str] | None = None) -> DataFrame:
+                 days: Iterable[date | str] | None = None, distinct: bool = True) -> DataFrame:
     """Typed records of a JSON feed's landed table, one row per record.
 
     Columns are selected in contract order, so anything beyond the contract
-    is dropped and Parquet reads only the columns the feed declares.
+    is dropped and Parquet reads only the columns the feed declares.  With
+    ``distinct=False`` a file listed twice keeps its copies; callers that
+    keep one row per key anyway (copies are identical) skip that shuffle.
     """
     landed = read_table(spark, root, contract.landed_table)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in contract.landed_schema.fields]
-    return distinct_records(for_landing_days(landed.select(*cols), days))
+    typed = for_landing_days(landed.select(*cols), days)
+    return distinct_records(typed) if distinct else typed
 
 
 def with_landing_day(df: DataFrame, name: str = "_ingest_date") -> DataFrame:
