@@ -277,10 +277,15 @@ def refresh_marts(spark: SparkSession, wh: Warehouse, dates: Iterable[dt.date])
     Returns, per mart and date, the number of rows the mart holds afterwards.
     """
     dates = sorted(set(dates))
-    for name, df in build_marts(spark, wh, dates).items():
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         clustered = df.sortWithinPartitions("metric_date")
+        # Marts are computed from silver, never from themselves, so no staging copy is needed.
         tables.replace_partitions(clustered, wh.mart(name), "metric_date", dates, log=wh.write_log,
-                                  table=f"gold.{name}")
+                                  table=f"gold.{name}", staged=False)
+
+    in_parallel(write, build_marts(spark, wh, dates).items())
     audit(spark, wh, "gold", "refresh marts", "succeeded", None, f"dates={len(dates)}")
     return mart_row_counts(spark, wh, dates)
 
@@ -334,14 +339,27 @@ def late_data_refresh(spark: SparkSession, landed_root: str, wh: Warehouse, day:
     return refresh_marts(spark, wh, touched_dates(spark, landed_root, day))
 
 
+def in_parallel(fn, items, workers: int = 4) -> list:
+    """Run ``fn`` over ``items`` from a few driver threads, so the Spark jobs of
+    independent tables overlap on the cluster; the first failure is raised."""
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
+        return list(pool.map(fn, items))
+
+
 def backfill(spark: SparkSession, landed_root: str, wh: Warehouse, feeds: Sequence[FeedContract] | None = None,
-             loaded_at: dt.datetime | None = None) -> None:
-    """Load every landing day of the feeds through bronze and silver in one batch each."""
+             loaded_at: dt.datetime | None = None, parallelism: int = 4) -> None:
+    """Load every landing day of the feeds through bronze and silver in one batch each, feeds side by side."""
     dim = layers.campaigns(spark, landed_root)
-    for c in feeds or [ADS, WEB, CRM, EMAIL]:
+
+    def load(c: FeedContract) -> None:
         run_bronze(spark, landed_root, wh, c.name, None, loaded_at)
         run_silver(spark, wh, c.name, None, dim)
 
+    in_parallel(load, feeds or [ADS, WEB, CRM, EMAIL], parallelism)
+
 
 def active_feeds(spark: SparkSession, landed_root: str) -> list[str]:
     control = read_table(spark, landed_root, "feed_control")
@@ -439,28 +457,31 @@ def weekly_upkeep(spark: SparkSession, wh: Warehouse, as_of: dt.datetime, retain
     Returns, per feed, the clean bronze records before expiry and how many
     were kept or expired.
     """
-    counts = []
-    for c in (ADS, WEB, CRM, EMAIL):
-        if not tables.exists(spark, wh.bronze(c.name)):
-            continue
-        counts.append(expire_bronze(spark, wh, c.name, as_of, retain_hours))
+    def upkeep_feed(c: FeedContract) -> DataFrame:
+        counts = expire_bronze(spark, wh, c.name, as_of, retain_hours)
         tables.compact(spark, wh.bronze(c.name), "_ingest_date", rows_per_file, bronze_schema(c),
                        log=wh.write_log, table=f"bronze.{c.name}")
         if tables.exists(spark, wh.silver(c.name)):
             tables.compact(spark, wh.silver(c.name), "_ingest_date", rows_per_file, silver_schema(c),
                            log=wh.write_log, table=f"silver.{c.name}")
-    for name in MART_NAMES:
-        if tables.exists(spark, wh.mart(name)):
-            mart = spark.read.parquet(wh.mart(name))
-            dates = [r[0] for r in mart.select("metric_date").distinct().collect()]
-            tables.replace_partitions(mart.sortWithinPartitions("metric_date"), wh.mart(name), "metric_date",
-                                      dates, log=wh.write_log, table=f"gold.{name}",
-                                      max_records_per_file=rows_per_file)
+        return counts
+
+    def upkeep_mart(name: str) -> None:
+        # Marts are partitioned by metric_date, so each file holds one date;
+        # compaction leaves at most a few files per date, sorted within.
+        mart = spark.read.parquet(wh.mart(name))
+        tables.compact(spark, wh.mart(name), "metric_date", rows_per_file, mart.schema,
+                       log=wh.write_log, table=f"gold.{name}")
+
+    feeds = [c for c in (ADS, WEB, CRM, EMAIL) if tables.exists(spark, wh.bronze(c.name))]
+    counts = in_parallel(upkeep_feed, feeds)
+    in_parallel(upkeep_mart, [m for m in MART_NAMES if tables.exists(spark, wh.mart(m))])
     if tables.exists(spark, wh.write_log):
         export_history(spark, wh, as_of.date())
     audit(spark, wh, "upkeep", "weekly upkeep", "succeeded")
-    result = reduce(DataFrame.unionByName, counts)
-    return result
+    if not counts:
+        return spark.createDataFrame([], "source string, records long, kept long, expired long")
+    return reduce(DataFrame.unionByName, counts)
 
 
 def land_active_feeds(spark: SparkSession, landed_root: str, target_root: str) -> DataFrame:

@@ -115,19 +115,28 @@ def append_small(df: DataFrame, path: str) -> None:
         df.coalesce(1).write.mode("append").parquet(path)
 
 
+# Last version written per (log, table) by this process, so a job that
+# writes many times reads each log once.
+_LOG_VERSIONS: dict[tuple[str, str], int] = {}
+
+
 def log_write(spark: SparkSession, log_path: str | None, table: str, operation: str, partitions: int = 0) -> None:
     """Append one entry to the write log (table, version, time, operation, user)."""
     if log_path is None:
         return
     with _APPEND_LOCK:
-        version = 0
-        if exists(spark, log_path):
-            last = read(spark, log_path, WRITE_LOG_SCHEMA).where(F.col("table") == table).agg(
-                F.max("version")).first()[0]
-            version = 0 if last is None else last + 1
+        key = (log_path, table)
+        if key not in _LOG_VERSIONS:
+            last = None
+            if exists(spark, log_path):
+                last = read(spark, log_path, WRITE_LOG_SCHEMA).where(F.col("table") == table).agg(
+                    F.max("version")).first()[0]
+            _LOG_VERSIONS[key] = -1 if last is None else last
+        version = _LOG_VERSIONS[key] + 1
         row = [(table, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), operation,
                 getpass.getuser(), partitions)]
         append_small(spark.createDataFrame(row, WRITE_LOG_SCHEMA), log_path)
+        _LOG_VERSIONS[key] = version
 
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), log: str | None = None,
@@ -170,21 +179,25 @@ def replace_partitions(df: DataFrame, path: str, part_col: str, values: Iterable
     if not wanted:
         return
     rows = df.where(in_partitions(part_col, wanted))
+    existing = partition_values(spark, path, part_col) & set(wanted)
     staging = None
     if staged:
         staging = staging_folder(spark, "replace")
         rows.hint("rebalance", part_col).write.partitionBy(part_col).parquet(staging)
         present = partition_values(spark, staging, part_col)
         rows = read(spark, staging, df.schema).select(*df.columns)
-    else:
+    elif existing:
         present = {_partition_literal(r[0]) for r in rows.select(part_col).distinct().collect()}
+    else:
+        # Nothing to clear: the write alone decides which partitions appear.
+        present = None
     rows = rows.hint("rebalance", part_col)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part_col)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    if present:
+    if present is None or present:
         writer.parquet(path)
-    stale = (set(wanted) - present) & partition_values(spark, path, part_col)
+    stale = existing - (present or set())
     empty_schema = T.StructType([f for f in df.schema.fields if f.name != part_col])
     for value in sorted(stale):
         spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(f"{path}/{part_col}={value}")
@@ -225,14 +238,24 @@ def merge_latest(batch: DataFrame, path: str, keys: Sequence[str], part_col: str
 
 def compact(spark: SparkSession, path: str, part_col: str, rows_per_file: int, schema: T.StructType,
             log: str | None = None, table: str | None = None) -> None:
-    """Rewrite every partition into files of at most ``rows_per_file`` rows, changing no row.
+    """Rewrite partitions into files of at most ``rows_per_file`` rows, changing no row.
 
+    Only partitions that need it are rewritten: those with more than one
+    data file or a file above the bound.  Per-file row counts come from a
+    scan that reads no column data (Parquet footers hold the counts).
     ``rebalance`` keeps each partition's rows together while letting
     adaptive execution split a very large partition over several tasks.
     """
     df = read(spark, path, schema)
-    parts = [r[0] for r in df.select(part_col).distinct().collect()]
-    replace_partitions(df, path, part_col, parts, max_records_per_file=rows_per_file)
+    per_file = df.groupBy(part_col, F.input_file_name().alias("_file")).agg(F.count(F.lit(1)).alias("_rows"))
+    needs = (
+        per_file.groupBy(part_col)
+        .agg(F.count(F.lit(1)).alias("_files"), F.max("_rows").alias("_max_rows"))
+        .where((F.col("_files") > 1) | (F.col("_max_rows") > rows_per_file))
+    )
+    parts = [r[0] for r in needs.select(part_col).collect()]
+    if parts:
+        replace_partitions(df, path, part_col, parts, max_records_per_file=rows_per_file)
     log_write(spark, log, table or path, "OPTIMIZE", len(parts))
 
 
