@@ -8,13 +8,14 @@ returned as rows for whatever delivers them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.contracts import FEEDS, QUARANTINE_REASON, QUARANTINE_RATIO_THRESHOLD
+from marketlake.contracts import FEEDS, LATEST_FIRST, QUARANTINE_REASON, QUARANTINE_RATIO_THRESHOLD
 
 
 def any_null(columns: Sequence[str]) -> Column:
@@ -160,3 +161,82 @@ def quarantine_alerts(metrics: DataFrame, threshold: float = QUARANTINE_RATIO_TH
 
 def empty_metrics(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], RUN_METRICS_SCHEMA)
+
+
+RULE_REPORT_SCHEMA = "rule string, action string, violations bigint"
+
+
+@dataclass
+class RuleOutcome:
+    """What running a rule list does to a batch."""
+
+    kept: DataFrame          # rows kept (deduplicated when a uniqueness rule asks), with ``_flags``
+    quarantined: DataFrame   # rows set aside, with ``_quarantine_reason``
+    report: DataFrame        # one row per rule: rule, action, violations
+
+
+def apply_rules(df: DataFrame, rules: Sequence[dict], references: dict[str, DataFrame] | None = None,
+                as_of: datetime | Column | None = None,
+                order_by: Sequence[str | Column] = LATEST_FIRST) -> RuleOutcome:
+    """Run a feed's rule catalog over a batch.
+
+    Actions: ``quarantine`` (``not_null``) moves rows aside with their reason;
+    ``dedupe_keep_latest`` (``uniqueness``) keeps the newest row per key;
+    ``flag`` (``range_check``, ``allowed_values``, ``referential_integrity``)
+    keeps rows and lists the rules they break in ``_flags``; ``alert``
+    (``freshness``) reports 1 when the newest value lags ``as_of`` by more
+    than ``max_lag_hours``.  Bounds are inclusive and a null passes every
+    flag rule.  Flags are computed in one projection and the report in one
+    aggregate; a referential rule joins the distinct reference keys, which
+    are broadcast after a size check.
+    """
+    from marketlake.operators.dedupe import keep_latest
+    from marketlake.operators.enrich import broadcast_if_small
+
+    references = references or {}
+    tagged = df
+    flag_exprs: dict[str, Column] = {}
+    for i, rule in enumerate(rules):
+        kind = rule["rule"]
+        if kind == "range_check":
+            flag_exprs[kind] = check_range(tagged, rule["column"], rule["min"], rule["max"])
+        elif kind == "allowed_values":
+            flag_exprs[kind] = check_allowed_values(tagged, rule["column"], rule["values"])
+        elif kind == "referential_integrity":
+            keys = references[rule["reference"]].select(F.col(rule.get("key", rule["column"])).alias(f"_ref{i}"))
+            keys = broadcast_if_small(keys.where(F.col(f"_ref{i}").isNotNull()).distinct())
+            missing = F.col(rule["column"]).isNotNull() & F.col(f"_ref{i}").isNull()
+            tagged = (tagged.join(keys, F.col(rule["column"]) == F.col(f"_ref{i}"), "left")
+                      .withColumn(f"_miss{i}", missing).drop(f"_ref{i}"))
+            flag_exprs[kind] = F.col(f"_miss{i}")
+    required = [c for r in rules if r["rule"] == "not_null" for c in r["columns"]]
+    bad = any_null(required)
+    flags = F.array_compact(F.array(*[F.when(v, F.lit(k)) for k, v in flag_exprs.items()])) if flag_exprs else \
+        F.array().cast("array<string>")
+    tagged = tagged.withColumn("_bad", bad).withColumn("_flags", flags)
+    base_cols = df.columns
+
+    kept = tagged.where(~F.col("_bad"))
+    quarantined = tagged.where(F.col("_bad")).select(*base_cols, F.lit(QUARANTINE_REASON).alias("_quarantine_reason"))
+    aggs = {"not_null": F.count_if(F.col("_bad"))}
+    for rule in rules:
+        kind = rule["rule"]
+        if kind == "uniqueness":
+            aggs[kind] = F.count_if(~F.col("_bad")) - F.count_distinct(
+                F.when(~F.col("_bad"), F.struct(*rule["columns"])))
+            kept = keep_latest(kept, rule["columns"], order_by)
+        elif kind in flag_exprs:
+            aggs[kind] = F.count_if(~F.col("_bad") & F.array_contains("_flags", kind))
+        elif kind == "freshness":
+            newest = F.max(F.when(~F.col("_bad"), F.col(rule["column"])))
+            clock = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
+            lag = (F.unix_micros(clock) - F.unix_micros(newest)) / F.lit(3_600_000_000.0)
+            aggs[kind] = F.coalesce(lag > F.lit(float(rule["max_lag_hours"])), F.lit(True)).cast("long")
+    counted = tagged.agg(*[v.cast("long").alias(k) for k, v in aggs.items()])
+    actions = {r["rule"]: r["action"] for r in rules}
+    actions.setdefault("not_null", "quarantine")
+    report = counted.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("rule"), F.lit(actions[k]).alias("action"), F.col(k).alias("violations"))
+        for k in aggs if k in actions
+    ])).alias("r")).select("r.*")
+    return RuleOutcome(kept.select(*base_cols, "_flags"), quarantined, report)

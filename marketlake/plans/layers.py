@@ -17,6 +17,7 @@ from marketlake.contracts import (
     ADS, CRM, EMAIL, FEEDS, LANDING_COLUMNS, WEB, FeedContract, get_contract,
 )
 from marketlake.functions import landing_day, pipeline_run_id
+from marketlake.operators.cleanse import drop_null_keys
 from marketlake.operators.dedupe import keep_latest, mark_latest
 from marketlake.operators.enrich import enrich_campaign
 from marketlake.operators.quality import any_null, missing_columns, run_metrics
@@ -112,7 +113,7 @@ def silver_rows(clean: DataFrame, contract: FeedContract, dim: DataFrame) -> Dat
 
     Deduplication runs before enrichment so the lookup touches one row per key.
     """
-    latest = keep_latest(clean, contract.natural_key).where(~any_null(contract.silver_not_null))
+    latest = drop_null_keys(keep_latest(clean, contract.natural_key), contract.silver_not_null)
     enriched = enrich_campaign(latest, dim, contract.campaign_key)
     return enriched.withColumn("_ingest_date", landing_day("source_file")).select(*silver_columns(contract))
 

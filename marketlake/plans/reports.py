@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from marketlake.contracts import (
     ADS, CRM, CRM_STAGES, EMAIL, EMAIL_EVENT_TYPES, LANDING_COLUMNS, WEB, FeedContract, get_contract,
 )
-from marketlake.functions import landing_day, pseudonym
+from marketlake.functions import landing_day
 from marketlake.operators import history, legacy, marts
+from marketlake.operators.cleanse import pseudonymize
 from marketlake.operators.dedupe import keep_latest
 from marketlake.operators.dimension import upsert_dimension
 from marketlake.operators.enrich import enrich_campaign
@@ -129,11 +130,9 @@ def campaign_dim_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def web_visitor_pseudonymize(spark: SparkSession, root: str, salt: str) -> DataFrame:
-    web = layers.silver(spark, root, WEB)
+    web = pseudonymize(layers.silver(spark, root, WEB), ["visitor_id", "session_id"], salt)
     return web.select(
-        "event_id",
-        pseudonym(salt, "visitor_id").alias("visitor_key"),
-        F.when(F.col("session_id").isNotNull(), pseudonym(salt, "session_id")).alias("session_key"),
+        "event_id", F.col("visitor_id").alias("visitor_key"), F.col("session_id").alias("session_key"),
         "event_ts", "event_type", "page_url", "utm_campaign_id", "channel_type",
     )
 
