@@ -194,7 +194,7 @@ def run_bronze(spark: SparkSession, landed_root: str, wh: Warehouse, feed: str,
                                   table=f"malformed.{feed}", staged=False)
 
     if contract is EMAIL:
-        metrics = layers.feed_metrics(spark, landed_root, contract, days)
+        metrics = layers.email_metrics(parse)
     else:
         tagged = recs.select(landing_day("source_file").alias("_ingest_date"),
                              any_null(contract.required).alias("_bad"))

@@ -127,22 +127,31 @@ def silver(spark: SparkSession, root: str, feed: str | FeedContract,
     return silver_rows(clean_records(spark, root, contract, days, distinct=False), contract, campaigns(spark, root))
 
 
+def email_metrics(parse) -> DataFrame:
+    """Run accounting of one email parse per landing day.
+
+    Loadable lines count in ``rows_in`` (clean or quarantined), unloadable
+    ones in ``malformed``; every landed file, header-only ones included,
+    makes its day appear.
+    """
+    lines = parse.lines.select(
+        landing_day("source_file").alias("_ingest_date"),
+        F.when(F.col("reason").isNull(), any_null(EMAIL.required)).alias("_bad"),
+        F.col("reason").isNotNull().alias("_malformed"),
+    )
+    files = parse.files.select(
+        landing_day("source_file").alias("_ingest_date"),
+        F.lit(None).cast("boolean").alias("_bad"), F.lit(None).cast("boolean").alias("_malformed"),
+    )
+    return run_metrics(lines.unionByName(files), "bronze", EMAIL.name, malformed_col="_malformed")
+
+
 def feed_metrics(spark: SparkSession, root: str, feed: str | FeedContract,
                  days: Iterable[date | str] | None = None) -> DataFrame:
     """Bronze run accounting per landing day of one feed."""
     contract = feed if isinstance(feed, FeedContract) else get_contract(feed)
     if contract is EMAIL:
-        parse = email_parse(spark, root, days)
-        lines = parse.lines.select(
-            landing_day("source_file").alias("_ingest_date"),
-            F.when(F.col("reason").isNull(), any_null(contract.required)).alias("_bad"),
-            F.col("reason").isNotNull().alias("_malformed"),
-        )
-        files = parse.files.select(
-            landing_day("source_file").alias("_ingest_date"),
-            F.lit(None).cast("boolean").alias("_bad"), F.lit(None).cast("boolean").alias("_malformed"),
-        )
-        return run_metrics(lines.unionByName(files), "bronze", contract.name, malformed_col="_malformed")
+        return email_metrics(email_parse(spark, root, days))
     tagged = records(spark, root, contract, days).select(
         landing_day("source_file").alias("_ingest_date"), any_null(contract.required).alias("_bad"))
     return run_metrics(tagged, "bronze", contract.name)

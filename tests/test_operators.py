@@ -81,3 +81,14 @@ def test_pseudonymize_and_mask(spark):
     assert row["visitor_id"] == hashlib.sha256(b"s1VIS-ABC").hexdigest()
     assert row["session_id"] is None
     assert row["phone"] == "Xx-nnn45"
+
+
+def test_reconcile_pairs_keys_null_safely_and_keeps_one_sided_rows(spark):
+    from marketlake.operators.history import reconcile
+
+    left = spark.createDataFrame([("2026-03-01", "new", 3), (None, "mql", 1)], "d string, stage string, n long")
+    right = spark.createDataFrame([("2026-03-01", "new", 2), (None, "mql", 1), ("2026-03-02", "sql", 4)],
+                                  "d string, stage string, n long")
+    rows = {(r["d"], r["stage"]): (r["legacy_n"], r["new_n"])
+            for r in reconcile(left, right, ["d", "stage"], ["n"], ("legacy", "new")).collect()}
+    assert rows == {("2026-03-01", "new"): (3, 2), (None, "mql"): (1, 1), ("2026-03-02", "sql"): (None, 4)}
