@@ -222,7 +222,9 @@ def run_bronze(spark: SparkSession, landed_root: str, wh: Warehouse, feed: str,
 def read_bronze(spark: SparkSession, wh: Warehouse, feed: str,
                 days: Iterable[dt.date | str] | None = None) -> DataFrame:
     contract = get_contract(feed)
-    df = tables.read(spark, wh.bronze(feed), bronze_schema(contract))
+    schema = bronze_schema(contract)
+    # A partitioned read lists the partition column last; keep the table's column order.
+    df = tables.read(spark, wh.bronze(feed), schema).select(*schema.fieldNames())
     if days is not None:
         df = df.where(F.col("_ingest_date").isin([dt.date.fromisoformat(str(d)) for d in days]))
     return df
