@@ -92,3 +92,24 @@ def test_reconcile_pairs_keys_null_safely_and_keeps_one_sided_rows(spark):
     rows = {(r["d"], r["stage"]): (r["legacy_n"], r["new_n"])
             for r in reconcile(left, right, ["d", "stage"], ["n"], ("legacy", "new")).collect()}
     assert rows == {("2026-03-01", "new"): (3, 2), (None, "mql"): (1, 1), ("2026-03-02", "sql"): (None, 4)}
+
+
+def test_enrichment_salted_join_equals_broadcast_join(spark):
+    from marketlake.operators.enrich import enrich_campaign
+
+    # Made-up campaigns: one hot key, a repeated dimension key, a null key and an unknown key.
+    facts = spark.createDataFrame(
+        [(f"e{i}", "CMP-1" if i % 3 else None) for i in range(60)] + [("x1", "CMP-9"), ("x2", "CMP-2")],
+        "event_id string, utm_campaign_id string")
+    dim = spark.createDataFrame(
+        [("CMP-1", "Spring", "paid_search"), ("CMP-2", "Fall", None), ("CMP-2", "Fall", "direct")],
+        "campaign_id string, campaign_name string, channel_type string")
+    broadcast = sorted(map(tuple, enrich_campaign(facts, dim, "utm_campaign_id").collect()), key=str)
+    salted = sorted(map(tuple, enrich_campaign(facts, dim, "utm_campaign_id", max_broadcast_rows=0).collect()), key=str)
+    assert broadcast == salted
+    assert len(salted) == 62
+    by_id = {r[0]: r for r in salted}
+    assert by_id["e0"][2:] == ("unattributed", "unknown")
+    assert by_id["e1"][2:] == ("Spring", "paid_search")
+    assert by_id["x1"][2:] == ("unattributed", "unknown")
+    assert by_id["x2"][2:] == ("Fall", "direct")
