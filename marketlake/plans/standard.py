@@ -40,134 +40,167 @@ def bronze_email(spark: SparkSession, root: str) -> DataFrame:
 
 
 def email_csv_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of every well-formed data line of every accepted email CSV file."""
     return reports.email_rows(spark, root)
 
 
 def email_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Email data lines that cannot be loaded (refused header, wrong field count, bad time), with the reason."""
     return reports.email_malformed(spark, root)
 
 
 def email_header_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed email file's header checked against the registered column order: accepted or refused."""
     return reports.email_headers(spark, root)
 
 
 def required_field_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Records of all four feeds quarantined for a missing required field, with the missing columns."""
     return reports.required_field_quarantine(spark, root)
 
 
 def feed_run_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze run accounting per feed and landing day: records in, clean, quarantined, malformed."""
     return reports.feed_run_metrics(spark, root)
 
 
 def quarantine_ratio_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Feed loads whose quarantined share of input rows is above 2%."""
     return reports.quarantine_ratio_alerts(spark, root)
 
 
 def touched_business_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and landing day, the business dates its clean records fall on and how late they are."""
     return reports.touched_business_dates(spark, root)
 
 
 def feed_load_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and landing day: every landed record counted as malformed, quarantined, superseded or kept."""
     return reports.feed_load_reconcile(spark, root)
 
 
 def ads_dedupe_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The newest delivery of each ad performance key over all landing days."""
     return reports.dedupe_latest(spark, root, ADS.name)
 
 
 def web_dedupe_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The newest delivery of each web event over all landing files."""
     return reports.dedupe_latest(spark, root, WEB.name)
 
 
 def silver_ads(spark: SparkSession, root: str) -> DataFrame:
+    """The silver ad table after loading every landing day."""
     return reports.silver(spark, root, ADS.name)
 
 
 def silver_web(spark: SparkSession, root: str) -> DataFrame:
+    """The silver web event table after loading every landing day."""
     return reports.silver(spark, root, WEB.name)
 
 
 def silver_crm(spark: SparkSession, root: str) -> DataFrame:
+    """The silver lead stage history after loading every landing day."""
     return reports.silver(spark, root, CRM.name)
 
 
 def silver_email(spark: SparkSession, root: str) -> DataFrame:
+    """The silver email engagement table after loading every landing day."""
     return reports.silver(spark, root, EMAIL.name)
 
 
 def web_campaign_enrich(spark: SparkSession, root: str) -> DataFrame:
+    """Every clean web event with its campaign name and channel type (defaults without a known campaign)."""
     return reports.web_campaign_enrich(spark, root)
 
 
 def campaign_dim_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The campaign dimension with every type 1 change applied: the latest change wins."""
     return reports.campaign_dim_upsert(spark, root)
 
 
 def web_visitor_pseudonymize(spark: SparkSession, root: str) -> DataFrame:
+    """Row-level web extract with visitor and session ids replaced by salted SHA-256 hashes."""
     return reports.web_visitor_pseudonymize(spark, root, DEFAULT_SALT)
 
 
 def won_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Won deal revenue and count per campaign and day."""
     return reports.won_revenue_daily(spark, root)
 
 
 def campaign_spend_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Ad spend, impressions, clicks and conversions per campaign, channel and day."""
     return reports.campaign_spend_daily(spark, root)
 
 
 def campaign_roi_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily return on ad spend, cost per acquisition and click-through per campaign and channel."""
     return reports.campaign_roi_daily(spark, root)
 
 
 def funnel_by_stage_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct leads entering each funnel stage per day, with the stage's position."""
     return reports.funnel_by_stage_daily(spark, root)
 
 
 def funnel_stage_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Stage-to-stage conversion of the daily funnel, empty stages filled with zero."""
     return reports.funnel_stage_conversion(spark, root)
 
 
 def channel_attribution_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily visitors, sessions, goal completions and conversion rate per channel type."""
     return reports.channel_attribution_daily(spark, root)
 
 
 def channel_attribution_with_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Channel performance on the site beside ad spend for the same channel type and day."""
     return reports.channel_attribution_with_spend(spark, root)
 
 
 def email_engagement_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily counts of email sends, opens, clicks, unsubscribes and bounces with the derived rates."""
     return reports.email_engagement_daily(spark, root)
 
 
 def campaign_full_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """One row per campaign and day across ad spend, site visits, leads, won revenue and email clicks."""
     return reports.campaign_full_funnel(spark, root)
 
 
 def campaign_budget_pacing(spark: SparkSession, root: str) -> DataFrame:
+    """Daily and cumulative ad spend per campaign against its budget, with an over-budget flag."""
     return reports.campaign_budget_pacing(spark, root)
 
 
 def web_visitors_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate daily visitors and sessions per channel type (mergeable sketches)."""
     return reports.web_visitors_approx(spark, root)
 
 
 def campaign_reach_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Events and approximate distinct visitors per campaign over the whole period."""
     return reports.campaign_reach_approx(spark, root)
 
 
 def ad_spend_range_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Clean ad records whose spend lies outside 0 to 1,000,000, flagged and kept."""
     return reports.ad_spend_range_flags(spark, root)
 
 
 def crm_stage_value_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Clean CRM records with a stage outside the six known stages."""
     return reports.crm_stage_value_flags(spark, root)
 
 
 def email_event_type_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Clean email rows with an event type outside the five known types."""
     return reports.email_event_type_flags(spark, root)
 
 
 def crm_campaign_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign ids used by clean CRM records but missing from the dimension, with their usage."""
     return reports.crm_campaign_orphans(spark, root)
 
 
@@ -177,6 +210,7 @@ def web_freshness_alert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_rule_report(spark: SparkSession, root: str) -> DataFrame:
+    """Violations per catalog rule and feed, zero counts included."""
     return reports.feed_rule_report(spark, root)
 
 
@@ -203,18 +237,22 @@ def crm_incremental_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crm_stage_normalize(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy CRM rows with stage codes mapped to stage names and notes trimmed."""
     return reports.crm_stage_normalize(spark, root)
 
 
 def crm_lead_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy CRM rows without a lead id or with an unknown stage code, with the reason."""
     return reports.crm_lead_rejects(spark, root)
 
 
 def crm_apply_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The legacy stage history after applying every insert and update: one row per lead, stage and time."""
     return reports.crm_apply_changes(spark, root)
 
 
 def crm_legacy_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy stage history against silver CRM per day and stage."""
     return reports.crm_legacy_reconcile(spark, root)
 
 
