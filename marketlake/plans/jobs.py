@@ -26,7 +26,6 @@ from marketlake.contracts import (
 )
 from marketlake.functions import landing_day, utc_date
 from marketlake.operators import history, marts
-from marketlake.operators.dedupe import keep_latest
 from marketlake.operators.quality import any_null, quarantine_alerts, run_metrics
 from marketlake.plans import layers
 from marketlake.sinks import tables

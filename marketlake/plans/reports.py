@@ -8,14 +8,14 @@ a snapshot time) are explicit arguments; the ``*_latest`` helpers in
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.contracts import (
-    ADS, CRM, CRM_STAGES, EMAIL, EMAIL_EVENT_TYPES, LANDING_COLUMNS, WEB, FeedContract, get_contract,
+    ADS, CRM, CRM_STAGES, EMAIL, EMAIL_EVENT_TYPES, LANDING_COLUMNS, WEB, get_contract,
 )
 from marketlake.functions import landing_day
 from marketlake.operators import history, legacy, marts
