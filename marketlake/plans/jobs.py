@@ -324,15 +324,28 @@ def gold_refresh(spark: SparkSession, wh: Warehouse, start: dt.date, end: dt.dat
     return refresh_marts(spark, wh, date_range(start, end))
 
 
+def touched_pairs(spark: SparkSession, landed_root: str, day: dt.date | str,
+                  feeds: Sequence[FeedContract] | None = None) -> list[tuple[str, dt.date]]:
+    """(feed, business date) pairs that clean records landed on ``day`` fall on.
+
+    One pass over each feed's records of the day; the result is bounded by
+    feeds times calendar dates, so it is brought back to plan the refresh.
+    """
+    frames = [
+        layers.clean_records(spark, landed_root, c, [day]).select(
+            F.lit(c.name).alias("source"), layers.business_date(c).alias("d"))
+        for c in feeds or [ADS, WEB, CRM, EMAIL]
+    ]
+    if not frames:
+        return []
+    rows = reduce(DataFrame.unionByName, frames).distinct().collect()
+    return sorted((r["source"], r["d"]) for r in rows if r["d"] is not None)
+
+
 def touched_dates(spark: SparkSession, landed_root: str, day: dt.date | str,
                   feeds: Sequence[FeedContract] | None = None) -> list[dt.date]:
     """Business dates that clean records landed on ``day`` fall on, over the given feeds."""
-    frames = []
-    for c in feeds or [ADS, WEB, CRM, EMAIL]:
-        clean = layers.clean_records(spark, landed_root, c, [day])
-        frames.append(clean.select(layers.business_date(c).alias("d")))
-    rows = reduce(DataFrame.unionByName, frames).distinct().collect()
-    return sorted(r[0] for r in rows if r[0] is not None)
+    return sorted({d for _, d in touched_pairs(spark, landed_root, day, feeds)})
 
 
 def late_data_refresh(spark: SparkSession, landed_root: str, wh: Warehouse, day: dt.date | str) -> DataFrame:
@@ -393,18 +406,18 @@ def run_daily(spark: SparkSession, landed_root: str, wh: Warehouse, day: dt.date
         audit(spark, wh, "daily", f"run {day}", "failed", None, str(exc)[:500])
         raise
     contracts = [get_contract(f) for f in feeds]
-    refresh_marts(spark, wh, touched_dates(spark, landed_root, day, contracts))
+    pairs = touched_pairs(spark, landed_root, day, contracts)
+    refresh_marts(spark, wh, sorted({d for _, d in pairs}))
     audit(spark, wh, "daily", f"run {day}", "succeeded")
 
+    columns = ["source", "ingest_date", "rows_in", "rows_clean", "rows_quarantined", "malformed", "business_dates"]
+    if not results:
+        return spark.createDataFrame([], "source string, ingest_date date, rows_in long, rows_clean long, "
+                                         "rows_quarantined long, malformed long, business_dates long")
     metrics = reduce(DataFrame.unionByName, [r.metrics for r in results])
-    touched = []
-    for c in contracts:
-        clean = layers.clean_records(spark, landed_root, c, [day])
-        touched.append(clean.agg(F.count_distinct(layers.business_date(c)).alias("business_dates"))
-                       .select(F.lit(c.name).alias("source"), "business_dates"))
-    per_feed = reduce(DataFrame.unionByName, touched)
-    return metrics.join(per_feed, "source", "left").select(
-        "source", "ingest_date", "rows_in", "rows_clean", "rows_quarantined", "malformed", "business_dates")
+    per_feed = spark.createDataFrame(
+        [(c.name, len({d for s, d in pairs if s == c.name})) for c in contracts], "source string, business_dates long")
+    return metrics.join(per_feed, "source", "left").select(*columns)
 
 
 def replay_day(spark: SparkSession, landed_root: str, wh: Warehouse, feed: str, day: dt.date | str) -> DataFrame:
