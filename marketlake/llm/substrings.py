@@ -6,7 +6,8 @@ cross documents and overlapping copies count. What counts is the input, not what
 1. Every string of 100 bytes picks an anchor among its 24-byte pieces, the one with the
    least hash. Equal strings pick the same anchor, and neighbours mostly share theirs, so
    a text becomes a few segments: runs of strings with one anchor.
-2. Only segments whose anchor occurs more than once go on, with their bytes.
+2. A segment that equals an earlier one (anchor and content, two 64-bit hashes) is removed
+   whole. Of the others, those whose anchor occurs with other content go on with their bytes.
 3. Segments with equal anchors meet in a task. There all suffixes are sorted by merging:
    two suffixes are compared by a binary search for their common extension on prefix
    polynomial hashes. Neighbours that agree in 100 bytes are copies; their bytes are
@@ -48,11 +49,11 @@ class PrefixHashes:
         return (self._sums[start + length] - self._sums[start]) * self._shift[start]
 
 
-def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of string starts with one anchor: text number, first and last start in the buffer, anchor hash."""
+def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of string starts with one anchor: text number, first and last start in the buffer, hashes of anchor and content."""
     piece = min(PIECE, length)
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
     places = np.arange(len(data) - piece + 1)
     hashes = mix(PrefixHashes(data, _BASES[0]).of(places, piece))
     least = (hashes >> _PLACE_BITS << _PLACE_BITS) | places.astype(np.uint64)
@@ -65,12 +66,14 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np
     anchor = (least & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
     starts = np.concatenate([np.arange(a, b - length + 1) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)])
     if not len(starts):
-        return (starts,) * 3 + (np.zeros(0, np.uint64),)
+        return (starts,) * 3 + (np.zeros(0, np.uint64),) * 2
     text = np.searchsorted(bounds, starts, "right") - 1
     new = np.append(True, (anchor[starts][1:] != anchor[starts][:-1]) | (text[1:] != text[:-1]))
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(starts)) - 1
-    return text[first], starts[first], starts[last], hashes[anchor[starts[first]]]
+    begin, end = starts[first], starts[last]
+    content = PrefixHashes(data, _BASES[1]).of(begin, end - begin + length) + (end - begin).astype(np.uint64)
+    return text[first], begin, end, hashes[anchor[begin]], mix(content)
 
 
 def common_extension(hashes: PrefixHashes, x: np.ndarray, y: np.ndarray, length: int) -> np.ndarray:
@@ -163,8 +166,12 @@ def _judge(rows: list[tuple], length: int, last: bool) -> pa.RecordBatch:
         out += [(start + a, doc, tie, start + a, start + b, None) for a, b in _runs(marks)]
         if not last:
             out += [(key, doc, tie, start + a, start + b, content[a : b + length]) for a, b in _runs(~marks)]
+    return _batch(out)
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
     kinds = [pa.int64()] * 3 + [pa.int32()] * 2 + [pa.binary()]
-    columns = list(zip(*out, strict=True)) or [[]] * 6
+    columns = list(zip(*rows, strict=True)) or [[]] * 6
     return pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["key", "doc", "tie", "start", "stop", "content"])
 
 
@@ -176,7 +183,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     lowest = -(1 << 63)
-    texts = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(lowest)).alias("doc"), F.xxhash64(text).alias("tie"), text.alias("text"))
+    doc = F.coalesce(F.col(id_col).cast("bigint"), F.lit(lowest))
+    unique = docs.groupBy(doc.alias("doc")).count().where("count > 1").isEmpty()
+    texts = docs.select(doc.alias("doc"), (F.lit(0).cast("bigint") if unique else F.xxhash64(text)).alias("tie"), text.alias("text"))
 
     def find_runs(batches):
         for batch in batches:
@@ -184,24 +193,30 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
             for data, bounds in text_chunks(batch.column(2)):
                 own = batch.slice(done, len(bounds) - 1)
                 done += len(bounds) - 1
-                number, first, last, anchor = anchored_runs(data, bounds, length)
+                number, first, last, anchor, content = anchored_runs(data, bounds, length)
                 begin = bounds[number]
                 yield pa.record_batch({
-                    "key": pa.array(anchor.view(np.int64)), "doc": own.column(0).take(pa.array(number)), "tie": own.column(1).take(pa.array(number)),
+                    "key": pa.array(anchor.view(np.int64)), "content": pa.array(content.view(np.int64)), "doc": own.column(0).take(pa.array(number)), "tie": own.column(1).take(pa.array(number)),
                     "start": pa.array((first - begin).astype(np.int32)), "stop": pa.array((last - begin).astype(np.int32)),
                 })
 
     def cut(batches):
         rows, size = [], 0
         for batch in batches:
+            copied = []
             for row in batch.to_pylist():
-                data = row["text"].encode()
+                data, marks = row["text"].encode(), np.zeros(len(row["text"].encode()), bool)
                 for x in row["runs"]:
+                    if x["copy"]:
+                        marks[x["start"] : x["stop"] + 1] = True
+                        continue
                     rows.append((x["key"], row["doc"], row["tie"], x["start"], data[x["start"] : x["stop"] + length]))
                     size += len(rows[-1][4])
+                copied += [(row["doc"] ^ a, row["doc"], row["tie"], a, b, None) for a, b in _runs(marks)]
                 if size >= SORT_BYTES:
                     yield _judge(rows, length, last=False)
                     rows, size = [], 0
+            yield _batch(copied)
         yield _judge(rows, length, last=False)
 
     def compare(batches):
@@ -219,9 +234,13 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
                 size += len(row["content"])
         yield _judge(rows, length, last=True)
 
-    runs = texts.mapInArrow(find_runs, "key bigint, doc bigint, tie bigint, start int, stop int")
-    shared = runs.withColumn("uses", F.expr("count(*) over (partition by key)")).where("uses > 1")
-    listed = shared.groupBy("doc", "tie").agg(F.collect_set(F.struct("key", "start", "stop")).alias("runs"))
+    runs = texts.mapInArrow(find_runs, "key bigint, content bigint, doc bigint, tie bigint, start int, stop int")
+    order = "partition by key order by content, doc, tie, start"
+    judged = runs.selectExpr(
+        "*", f"coalesce(lag(content) over ({order}) = content, false) as copy",
+        f"first(content) over ({order} rows between unbounded preceding and unbounded following) <> last(content) over ({order} rows between unbounded preceding and unbounded following) as mixed",
+    ).where("copy or mixed")
+    listed = judged.groupBy("doc", "tie").agg(F.collect_set(F.struct("key", "start", "stop", "copy")).alias("runs"))
     pieces = texts.join(listed, ["doc", "tie"]).dropDuplicates(["doc", "tie"]).mapInArrow(cut, _SEGMENTS)
     copies = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(compare, _SEGMENTS)
     found = copies.groupBy("doc", "tie").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("runs"))
