@@ -1,10 +1,11 @@
 """BPE encoding and decoding through a table of distinct words.
 
-White space separates words for the tokenizer, so a text's ids are the ids of its words
-joined in order. Texts are packed: a pack holds the distinct words of some documents and,
-for each position, the number of its word. Only distinct words are encoded, once each;
-their ids come back to the packs by a join. Decoding joins ids to the pieces of the
-vocabulary in the same way.
+White space separates words for the tokenizer, and so does the step from a letter or digit
+to the punctuation behind it, so a text's ids are the ids of these units joined in order.
+Texts are packed: a pack holds the distinct units of some documents and, for each place,
+the number of its unit. The units of all packs are brought together by value, so each
+distinct one is encoded once, and their ids are joined back to the packs by number.
+Decoding joins ids to the pieces of the vocabulary.
 
 A null or empty text has no ids and decodes to an empty text. Repeated rows and ids are
 kept as they are.
@@ -21,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlake.llm.staging import staged
-
-PACK_CHARS = 1 << 20
+PACK_CHARS = 1 << 23
+KNOWN_UNITS = 1 << 18
 _PLAIN_SPACE = re.compile(r"[ \t\n\v\f\r]+")
 _CONTROL_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def split_words(text: str) -> list[str]:
@@ -51,45 +52,81 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
+def word_units(word: str) -> tuple[str, ...]:
+    """The word without its closing punctuation, and that; ASCII letters lower-cased.
+
+    A word that may hold a special token's string stays whole.
+    """
+    if "<|" in word:
+        return (word,)
+    stem = word.rstrip(_PUNCTUATION)
+    tail = word[len(stem) :]
+    if stem and not stem[-1].isalnum():
+        return (word,)
+    stem = stem.lower() if stem.isascii() else stem
+    return (stem, tail) if stem and tail else (stem or tail,)
+
+
+class UnitEncoder:
+    """Ids of single units as little-endian unsigned 32-bit integers."""
+
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = load_tokenizer(definition)
+        # Byte-level vocabularies write each byte as a printable character, the others from 256 on.
+        plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        others = iter(range(256, 512))
+        self._bytes = {b: b if b in plain else next(others) for b in range(256)}
+        self._direct = all(self._model(w) == self._whole(w) for w in ("word", "tést", "日本", "ß"))
+
+    def _whole(self, unit: str) -> list[int]:
+        return self._tokenizer.encode(unit, add_special_tokens=False).ids
+
+    def _model(self, unit: str) -> list[int]:
+        return [t.id for t in self._tokenizer.model.tokenize(unit.encode().decode("latin-1").translate(self._bytes))]
+
+    def __call__(self, unit: str) -> bytes:
+        if self._direct and unit.isalpha():
+            plain = unit.lower() if unit.isascii() else self._tokenizer.normalizer.normalize_str(unit)
+            # Letters alone are one piece for the model; no need to go through the whole tokenizer.
+            if plain.isalpha():
+                return np.array(self._model(plain), "<u4").tobytes()
+        return np.array(self._whole(unit), "<u4").tobytes()
+
+
 def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def close():
-        names = list(numbers)
-        kind = np.uint16 if len(names) <= 1 << 16 else np.uint32
+        flat = np.concatenate([np.zeros(0, np.uint32), *places])
+        # Low halves and high halves apart: frequent units come early, so high halves are mostly zero.
+        planes = np.concatenate([flat.astype("<u2"), (flat >> 16).astype("<u2")]).tobytes()
         return pa.record_batch({
             "ids": pa.array([ids]), "lengths": pa.array([[len(p) for p in places]], pa.list_(pa.int64())),
-            "places": pa.array([np.array([n for p in places for n in p], kind).tobytes()], pa.binary()),
-            "wide": pa.array([kind is np.uint32]), "words": pa.array([names], pa.list_(pa.string())),
+            "places": pa.array([pa.compress(planes, "zstd", asbytes=True)], pa.binary()), "units": pa.array([list(numbers)], pa.list_(pa.string())),
         })
 
     numbers: dict[str, int] = {}
+    words: dict[str, tuple[int, ...]] = {}
     ids: list = []
-    places: list[list[int]] = []
+    places: list[np.ndarray] = []
     chars = 0
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             text = text.as_py() or ""
-            places.append([numbers.setdefault(w, len(numbers)) for w in split_words(text)])
+            own: list[int] = []
+            for word in split_words(text):
+                found = words.get(word)
+                if found is None:
+                    found = words[word] = tuple([numbers.setdefault(u, len(numbers)) for u in word_units(word)])
+                own += found
+            places.append(np.array(own, np.uint32))
             ids.append(doc_id)
             chars += len(text) + 64
             if chars >= PACK_CHARS:
                 yield close()
-                numbers, ids, places, chars = {}, [], [], 0
+                numbers, words, ids, places, chars = {}, {}, [], [], 0
     if ids:
         yield close()
 
 
-def word_table(words: DataFrame, definition: str) -> DataFrame:
-    """``word, ids``: each distinct word with the ids that the tokenizer gives it."""
-
-    def encode(batches):
-        tokenizer = load_tokenizer(definition)
-        for batch in batches:
-            encoded = tokenizer.encode_batch(batch.column(0).to_pylist(), add_special_tokens=False)
-            yield pa.record_batch({"word": batch.column(0), "ids": pa.array([e.ids for e in encoded], pa.list_(pa.int32()))})
-
-    return words.select("word").distinct().mapInArrow(encode, "word string, ids array<int>")
-
-
 def piece_table(spark: SparkSession, definition: str) -> DataFrame:
     """``id, piece`` of the whole vocabulary, added tokens included; its size is the vocabulary's."""
     vocabulary = load_tokenizer(definition).get_vocab(with_added_tokens=True)
@@ -105,33 +142,44 @@ def decode_ids(rows: DataFrame, pieces: DataFrame, key: str, ids: str = "ids") -
 
 def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, ids binary, decoded string`` for each row; ids are little-endian unsigned 32-bit integers."""
-    spark = docs.sparkSession
-    shape = "ids array<bigint>, lengths array<bigint>, places binary, wide boolean, words array<string>"
+    shape = "ids array<bigint>, lengths array<bigint>, places binary, units array<string>"
     packs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string")).mapInArrow(_packs, shape)
-    packs = staged(packs.withColumn("pack", F.xxhash64("ids", "lengths", "places", "words")), "word-packs")
-    words = packs.select("pack", F.posexplode("words").alias("at", "word"))
-    table = word_table(words, definition).checkpoint()
-    texts = decode_ids(table, piece_table(spark, definition), "word")
-    table = table.join(texts, "word", "left").select("word", "ids", F.coalesce("text", F.lit("")).alias("text"))
-    found = words.join(table, "word").groupBy("pack").agg(F.array_sort(F.collect_set(F.struct("at", "ids", "text"))).alias("found"))
-    matched = packs.drop("words").join(found, "pack", "left")
+    packs = packs.withColumn("pack", F.xxhash64("ids", "lengths", "places")).withColumn("n_units", F.size("units"))
+    pieces = docs.sparkSession.sparkContext.broadcast({r["id"]: r["piece"] for r in piece_table(docs.sparkSession, definition).collect()})
+
+    def encode(batches):
+        encoder = UnitEncoder(definition)
+        for batch in batches:
+            # Equal units are neighbours.
+            units = batch.column(2).dictionary_encode()
+            ids = pa.array([encoder(u) for u in units.dictionary.to_pylist()], pa.binary())
+            yield pa.record_batch({"pack": batch.column(0), "at": batch.column(1), "unit_ids": ids.take(units.indices)})
+
+    units = packs.select("pack", F.posexplode("units").alias("at", "unit")).repartition("unit").sortWithinPartitions("unit")
+    table = units.mapInArrow(encode, "pack bigint, at int, unit_ids binary")
+    found = table.groupBy("pack").agg(F.array_sort(F.collect_set(F.struct("at", "unit_ids"))).alias("found"))
 
     def assemble(batches):
         for batch in batches:
-            for row in batch.to_pylist():
-                found = row["found"] or []
-                ids = [np.array(w["ids"], "<u4").tobytes() for w in found]
-                texts = [w["text"] for w in found]
-                places = np.frombuffer(row["places"], np.uint32 if row["wide"] else np.uint16).tolist()
-                ends = np.cumsum([0, *row["lengths"]]).tolist()
-                own = [places[a:b] for a, b in zip(ends, ends[1:], strict=False)]
-                yield pa.record_batch({
-                    id_col: pa.array(row["ids"], pa.int64()),
-                    "ids": pa.array([b"".join([ids[p] for p in o]) for o in own], pa.binary()),
-                    "decoded": pa.array([" ".join([texts[p] for p in o if texts[p]]) for o in own], pa.string()),
-                })
-
-    return matched.select("ids", "lengths", "places", "wide", "found").mapInArrow(assemble, f"{id_col} bigint, ids binary, decoded string")
+            for row in range(len(batch)):
+                ids, lengths, places, size, found = (batch.column(k)[row] for k in range(5))
+                coded = found.values.field("unit_ids").to_pylist() if found.is_valid else []
+                if len(coded) != size.as_py():
+                    raise ValueError("the documents changed while they were read; write them to a table first")
+                texts = [" ".join([pieces.value[i] for i in np.frombuffer(c, "<u4").tolist()]) for c in coded]
+                lengths = lengths.as_py()
+                planes = np.frombuffer(pa.decompress(places.as_py(), 4 * sum(lengths), "zstd", asbytes=True), "<u2").astype(np.uint32)
+                flat = planes[: len(planes) // 2] | planes[len(planes) // 2 :] << 16
+                ends = np.cumsum([0, *lengths]).tolist()
+                for first in range(0, len(lengths), 1000):
+                    own = [flat[a:b].tolist() for a, b in zip(ends[first : first + 1000], ends[first + 1 : first + 1001], strict=False)]
+                    yield pa.record_batch({
+                        id_col: ids.values[first : first + 1000], "ids": pa.array([b"".join([coded[p] for p in o]) for o in own], pa.binary()),
+                        "decoded": pa.array([" ".join([texts[p] for p in o if texts[p]]) for o in own], pa.string()),
+                    })
+
+    matched = packs.select("pack", "ids", "lengths", "places", "n_units").join(found, "pack", "left")
+    return matched.select("ids", "lengths", "places", "n_units", "found").mapInArrow(assemble, f"{id_col} bigint, ids binary, decoded string")
 
 
 def summarize(encoded: DataFrame, id_col: str = "doc_id") -> DataFrame:

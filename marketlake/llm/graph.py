@@ -54,7 +54,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with very many neighbours is no burden to one task before its join.
     """
     edges = edges.where("a <> b").selectExpr("cast(a as bigint) a", "cast(b as bigint) b")
-    edges = edges.mapInArrow(_contract_partition, "a bigint, b bigint").distinct().checkpoint()
+    # Dealt by node, a node's edges are reduced once and not in every partition that made some.
+    edges = edges.distinct().repartition("a").mapInArrow(_contract_partition, "a bigint, b bigint").distinct().checkpoint()
 
     def state(rows: DataFrame) -> tuple:
         return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())

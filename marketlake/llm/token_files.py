@@ -19,10 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.bpe import load_tokenizer, split_words
+from marketlake.llm.bpe import KNOWN_UNITS, UnitEncoder, split_words, word_units
 
 BLOCK_IDS = 1 << 20
-KNOWN_WORDS = 1 << 18
 SELECT_STEP = 64
 BLOCKS = (
     "part int, part_start bigint, doc_ids array<bigint>, n_docs int, n_ids bigint, low_bits int, "
@@ -85,7 +84,9 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        tokenizer, known, part = load_tokenizer(definition), {}, TaskContext.get().partitionId()
+        encoder, part = UnitEncoder(definition), TaskContext.get().partitionId()
+        units: dict[str, bytes] = {}
+        known: dict[str, bytes] = {}
         end, start, doc_ids, ids, ends = np.array([end_id], "<u4").tobytes(), 0, [], [], [0]
 
         def close():
@@ -94,14 +95,21 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                words = split_words(text.as_py() or "")
-                new = list({w for w in words if w not in known})
-                if len(known) + len(new) > KNOWN_WORDS:
+                parts = []
+                for word in split_words(text.as_py() or ""):
+                    coded = known.get(word)
+                    if coded is None:
+                        own_units = word_units(word)
+                        for unit in own_units:
+                            if unit not in units:
+                                units[unit] = encoder(unit)
+                        coded = known[word] = b"".join([units[u] for u in own_units])
+                    parts.append(coded)
+                if len(known) > KNOWN_UNITS:
                     known.clear()
-                    new = list(set(words))
-                for word, coded in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                    known[word] = np.array(coded.ids, "<u4").tobytes()
-                own = b"".join([known[w] for w in words]) + end
+                if len(units) > KNOWN_UNITS:
+                    units.clear()
+                own = b"".join(parts) + end
                 doc_ids.append(doc_id)
                 ids.append(own)
                 ends.append(ends[-1] + len(own) // 4)

@@ -16,6 +16,7 @@ def odd_texts() -> list[str | None]:
     """Null, empty, blank, one word, control characters, special token strings, capitals, a long text."""
     return [
         None, "", " \n\t ", "one", "Two words", "a\x1cb \x85c\xa0d", "x<|endoftext|>y <|STARTOFTEXT|> z's 12.5", "ÀÉ Σας ΣΑΣ ́e",
+        "Dogs' it's, İstanbul. 12.5!! x² «quoted»... ½-½ e\u0301, A<|x ...'s _a_ THE###",
         "日本語 テキスト 🎉🎉", "same line\nsame line\nsame line " * 40, " ".join(words(random.Random(5), 4000)),
     ]
 

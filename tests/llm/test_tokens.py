@@ -23,6 +23,14 @@ def test_ids_and_decoded_text_equal_the_tokenizer(spark, definition):
         assert got[k]["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_ids_decode_through_the_vocabulary(spark, definition):
+    tokenizer = bpe.load_tokenizer(definition)
+    ids = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in odd_texts()]
+    rows = spark.createDataFrame(list(enumerate(ids)), "doc_id long, ids array<int>")
+    got = dict(map(tuple, bpe.decode_ids(rows, bpe.piece_table(spark, definition), "doc_id").collect()))
+    assert got == {k: tokenizer.decode(own, skip_special_tokens=False) for k, own in enumerate(ids) if own}
+
+
 def test_empty_table_has_no_ids(spark, definition):
     assert bpe.encode_documents(documents(spark, ["x"]).where("false"), definition).count() == 0
 
