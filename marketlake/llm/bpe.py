@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 PACK_CHARS = 1 << 23
-KNOWN_UNITS = 1 << 18
+KNOWN_UNITS = 1 << 17
+FLUSH_UNITS = 1 << 19
 _PLAIN_SPACE = re.compile(r"[ \t\n\v\f\r]+")
 _CONTROL_SEPARATORS = "\x1c\x1d\x1e\x1f"
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -93,6 +95,12 @@ class UnitEncoder:
         return np.array(self._whole(unit), "<u4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def unit_encoder(definition: str) -> UnitEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return UnitEncoder(definition)
+
+
 def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def close():
         flat = np.concatenate([np.zeros(0, np.uint32), *places])
@@ -100,7 +108,7 @@ def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes = np.concatenate([flat.astype("<u2"), (flat >> 16).astype("<u2")]).tobytes()
         return pa.record_batch({
             "ids": pa.array([ids]), "lengths": pa.array([[len(p) for p in places]], pa.list_(pa.int64())),
-            "places": pa.array([pa.compress(planes, "zstd", asbytes=True)], pa.binary()), "units": pa.array([list(numbers)], pa.list_(pa.string())),
+            "places": pa.array([pa.Codec("zstd", compression_level=9).compress(planes, asbytes=True)], pa.binary()), "units": pa.array([list(numbers)], pa.list_(pa.string())),
         })
 
     numbers: dict[str, int] = {}
@@ -148,23 +156,55 @@ def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", t
     pieces = docs.sparkSession.sparkContext.broadcast({r["id"]: r["piece"] for r in piece_table(docs.sparkSession, definition).collect()})
 
     def encode(batches):
-        encoder = UnitEncoder(definition)
+        # Equal units are neighbours. Their ids go back in one row for each pack and half a million units.
+        encoder, parts, rows = unit_encoder(definition), [], 0
+
+        def close():
+            pack, at = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
+            ids = pa.concat_arrays([p[2] for p in parts])
+            order = np.lexsort((at, pack))
+            cuts = np.flatnonzero(np.append(True, np.diff(pack[order]) != 0)).tolist() + [len(order)]
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                own = order[a:b]
+                coded = ids.take(pa.array(own)).to_pylist()
+                sizes = np.array([len(c) // 4 for c in coded], "<u4").tobytes()
+                body = at[own].astype("<u4").tobytes() + sizes + b"".join(coded)
+                yield pa.record_batch({
+                    "pack": pa.array([pack[own[0]]]), "n": pa.array([b - a], pa.int32()), "bytes": pa.array([len(body)], pa.int32()),
+                    "coded": pa.array([pa.compress(body, "zstd", asbytes=True)], pa.binary()),
+                })
+
         for batch in batches:
-            # Equal units are neighbours.
             units = batch.column(2).dictionary_encode()
             ids = pa.array([encoder(u) for u in units.dictionary.to_pylist()], pa.binary())
-            yield pa.record_batch({"pack": batch.column(0), "at": batch.column(1), "unit_ids": ids.take(units.indices)})
+            parts.append((batch.column(0).to_numpy(), batch.column(1).to_numpy(), ids.take(units.indices)))
+            rows += len(batch)
+            if rows >= FLUSH_UNITS:
+                yield from close()
+                parts, rows = [], 0
+        if rows:
+            yield from close()
 
     units = packs.select("pack", F.posexplode("units").alias("at", "unit")).repartition("unit").sortWithinPartitions("unit")
-    table = units.mapInArrow(encode, "pack bigint, at int, unit_ids binary")
-    found = table.groupBy("pack").agg(F.array_sort(F.collect_set(F.struct("at", "unit_ids"))).alias("found"))
+    table = units.mapInArrow(encode, "pack bigint, n int, bytes int, coded binary")
+    found = table.groupBy("pack").agg(F.collect_list(F.struct("n", "bytes", "coded")).alias("found"))
+
+    def unit_ids(found: list[dict], size: int) -> list[bytes | None]:
+        out: list[bytes | None] = [None] * size
+        for part in found:
+            body, n = pa.decompress(part["coded"], part["bytes"], "zstd", asbytes=True), part["n"]
+            at, sizes = np.frombuffer(body, "<u4", n).tolist(), np.frombuffer(body, "<u4", n, 4 * n)
+            ends = (8 * n + 4 * np.cumsum(np.append(0, sizes.astype(np.int64)))).tolist()
+            for k, start, stop in zip(at, ends, ends[1:], strict=False):
+                out[k] = body[start:stop]
+        return out
 
     def assemble(batches):
         for batch in batches:
             for row in range(len(batch)):
                 ids, lengths, places, size, found = (batch.column(k)[row] for k in range(5))
-                coded = found.values.field("unit_ids").to_pylist() if found.is_valid else []
-                if len(coded) != size.as_py():
+                coded = unit_ids(found.as_py() or [], size.as_py())
+                if None in coded:
                     raise ValueError("the documents changed while they were read; write them to a table first")
                 texts = [" ".join([pieces.value[i] for i in np.frombuffer(c, "<u4").tolist()]) for c in coded]
                 lengths = lengths.as_py()

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.bpe import KNOWN_UNITS, UnitEncoder, split_words, word_units
+from marketlake.llm.bpe import KNOWN_UNITS, split_words, unit_encoder, word_units
 
 BLOCK_IDS = 1 << 20
 SELECT_STEP = 64
@@ -84,7 +84,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part = UnitEncoder(definition), TaskContext.get().partitionId()
+        encoder, part = unit_encoder(definition), TaskContext.get().partitionId()
         units: dict[str, bytes] = {}
         known: dict[str, bytes] = {}
         end, start, doc_ids, ids, ends = np.array([end_id], "<u4").tobytes(), 0, [], [], [0]
