@@ -269,7 +269,8 @@ def approx_distinct(c: str | Column, lg_k: int = HLL_LG_K) -> Column:
     coupon lists.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("long")
+    # Sketches leave out empty strings; an empty id is a value like any other.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(col == "", "\0").otherwise(col), lg_k)).cast("long")
 
 
 def channel_visitors_approx(web: DataFrame) -> DataFrame:

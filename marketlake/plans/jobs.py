@@ -99,7 +99,7 @@ class Warehouse:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def audit(spark: SparkSession, wh: Warehouse, pipeline: str, activity: str, status: str,
@@ -142,6 +142,12 @@ def check_schema(df: DataFrame, expected: T.StructType, table: str) -> None:
     want = [(f.name, f.dataType) for f in expected.fields]
     if got != want:
         raise ValueError(f"schema drift writing {table}: expected {want}, got {got}")
+    if tables.partition_values(df.sparkSession, table, "_ingest_date"):
+        # Partition columns come last in a stored table, so only names and types count.
+        stored = {f.name: f.dataType for f in df.sparkSession.read.parquet(table).schema.fields}
+        if stored != dict(want):
+            odd = sorted(set(stored.items()) ^ set(want), key=str)
+            raise ValueError(f"schema drift: {table} is stored with other columns or types: {odd}")
 
 
 @dataclass
@@ -390,12 +396,19 @@ def run_daily(spark: SparkSession, landed_root: str, wh: Warehouse, day: dt.date
     active feed with its run metrics and how many business dates it touched.
     """
     day = dt.date.fromisoformat(str(day))
-    feeds = [f for f in active_feeds(spark, landed_root) if f in FEEDS]
+    feeds = active_feeds(spark, landed_root)
+    if unknown := [f for f in feeds if f not in FEEDS]:
+        audit(spark, wh, "daily", f"run {day}", "failed", None, f"active feeds without a contract: {unknown}")
+        raise ValueError(f"active feeds without a contract: {', '.join(unknown)}")
     dim = layers.campaigns(spark, landed_root)
 
     def load(feed: str) -> BronzeResult:
-        result = run_bronze(spark, landed_root, wh, feed, [day])
-        run_silver(spark, wh, feed, [day], dim)
+        try:
+            result = run_bronze(spark, landed_root, wh, feed, [day])
+            run_silver(spark, wh, feed, [day], dim)
+        except Exception as exc:
+            audit(spark, wh, "daily", f"load {feed}", "failed", None, str(exc)[:500])
+            raise
         return result
 
     audit(spark, wh, "daily", f"run {day}", "started")
@@ -472,6 +485,8 @@ def weekly_upkeep(spark: SparkSession, wh: Warehouse, as_of: dt.datetime, retain
     were kept or expired.
     """
     def upkeep_feed(c: FeedContract) -> DataFrame:
+        if not tables.exists(spark, wh.bronze(c.name)):
+            return spark.createDataFrame([(c.name, 0, 0, 0)], "source string, records long, kept long, expired long")
         counts = expire_bronze(spark, wh, c.name, as_of, retain_hours)
         tables.compact(spark, wh.bronze(c.name), "_ingest_date", rows_per_file, bronze_schema(c),
                        log=wh.write_log, table=f"bronze.{c.name}")
@@ -487,19 +502,16 @@ def weekly_upkeep(spark: SparkSession, wh: Warehouse, as_of: dt.datetime, retain
         tables.compact(spark, wh.mart(name), "metric_date", rows_per_file, mart.schema,
                        log=wh.write_log, table=f"gold.{name}")
 
-    feeds = [c for c in (ADS, WEB, CRM, EMAIL) if tables.exists(spark, wh.bronze(c.name))]
-    counts = in_parallel(upkeep_feed, feeds)
+    counts = in_parallel(upkeep_feed, (ADS, WEB, CRM, EMAIL))
     in_parallel(upkeep_mart, [m for m in MART_NAMES if tables.exists(spark, wh.mart(m))])
     if tables.exists(spark, wh.write_log):
         export_history(spark, wh, as_of.date())
     audit(spark, wh, "upkeep", "weekly upkeep", "succeeded")
-    if not counts:
-        return spark.createDataFrame([], "source string, records long, kept long, expired long")
     return reduce(DataFrame.unionByName, counts)
 
 
-def land_active_feeds(spark: SparkSession, landed_root: str, target_root: str) -> DataFrame:
-    """Copy every active registered feed's records into ``target_root`` in the landing layout.
+def land_feeds(spark: SparkSession, landed_root: str, target_root: str) -> DataFrame:
+    """Copy the records of every feed with a contract, active or not, into ``target_root`` in the landing layout.
 
     Each feed is written in its contract's format (NDJSON, or CSV with its
     header line) to ``<target>/<feed>/dt=<day>/...``.  Returns, read back from
@@ -507,18 +519,16 @@ def land_active_feeds(spark: SparkSession, landed_root: str, target_root: str) -
     """
     if target_root.rstrip("/") == landed_root.rstrip("/"):
         raise ValueError("the landing copy needs a target folder distinct from its source")
-    control = read_table(spark, landed_root, "feed_control").where(F.col("is_active") == 1)
+    listed = read_table(spark, landed_root, "feed_control").select("source_name", "file_format")
+    formats = {r["source_name"]: r["file_format"] for r in listed.collect()}
     frames = []
-    for name, fmt in control.select("source_name", "file_format").collect():
-        if name not in FEEDS:
-            continue
+    for name in FEEDS:
         contract = get_contract(name)
+        fmt = formats.get(name, contract.file_format)
         if fmt != contract.file_format:
             raise ValueError(f"feed {name}: control says {fmt}, contract says {contract.file_format}")
         landed = read_table(spark, landed_root, contract.landed_table)
         written = files.land_files(files.record_lines(landed, contract), target_root, contract)
         written.write.format("noop").mode("overwrite").save()
         frames.append(files.landed_file_counts(spark, target_root, contract))
-    if not frames:
-        return spark.createDataFrame([], "source string, ingest_date date, files long, records long")
     return reduce(DataFrame.unionByName, frames)

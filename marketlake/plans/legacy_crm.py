@@ -49,13 +49,15 @@ def run_legacy_load(spark: SparkSession, extract: DataFrame, wh: Warehouse, sinc
     are appended with their reason; applied rows carry the load time.
     Source and target row counts are recorded in the audit trail.
     """
-    loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    loaded_at = dt.datetime.now(dt.timezone.utc)
     pulled = extract if since is None else legacy.extract_incremental(extract, "last_updated_ts", since)
     if until is not None:
         pulled = pulled.where(F.col("last_updated_ts") < F.lit(until).cast("timestamp"))
     valid, rejects = legacy.split_valid_leads(legacy.normalize_stages(pulled))
-    rejects.withColumn("_loaded_at", F.lit(loaded_at).cast("timestamp")).write.mode("append").parquet(
-        _rejects_path(wh))
+    # Rejects are kept by the pulled period, so repeating a load replaces its own.
+    period = f"{since.isoformat() if since else 'start'} to {until.isoformat() if until else 'now'}"
+    rejects = rejects.withColumn("_loaded_at", F.lit(loaded_at).cast("timestamp")).withColumn("_period", F.lit(period))
+    tables.replace_partitions(rejects, _rejects_path(wh), "_period", [period], log=wh.write_log, table="legacy.crm_rejects")
     rows = valid.select(
         *legacy.HISTORY_COLUMNS, "cdc_flag", F.lit(loaded_at).cast("timestamp").alias("_loaded_at"),
         utc_date("stage_change_ts").alias("_stage_date"),
@@ -108,14 +110,15 @@ def extract_bronze_rows(extract: DataFrame, since: dt.datetime, day: dt.date,
 def run_extract_to_bronze(spark: SparkSession, extract: DataFrame, wh: Warehouse, since: dt.datetime,
                           day: dt.date) -> DataFrame:
     """Copy a legacy pull into the legacy bronze table; a rerun for ``day`` replaces its own load."""
-    loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    loaded_at = dt.datetime.now(dt.timezone.utc)
     clean, quarantined = extract_bronze_rows(extract, since, day, loaded_at)
     path = f"{wh.root}/bronze/crm_legacy_extract"
     tables.replace_partitions(clean, path, "_ingest_date", [day], log=wh.write_log,
                               table="bronze.crm_legacy_extract")
     tables.replace_partitions(quarantined, f"{wh.root}/quarantine/crm_legacy_extract", "_ingest_date", [day],
                               log=wh.write_log, table="quarantine.crm_legacy_extract")
-    back = spark.read.parquet(path).where(F.col("_ingest_date") == F.lit(day.isoformat()).cast("date"))
+    stored = spark.read.parquet(path) if tables.exists(spark, path) else clean.limit(0)
+    back = stored.where(F.col("_ingest_date") == F.lit(day.isoformat()).cast("date"))
     tagged = clean.select("_ingest_date", F.lit(False).alias("_bad")).unionByName(
         quarantined.select("_ingest_date", F.lit(True).alias("_bad")))
     day_row = spark.createDataFrame([(day,)], "_ingest_date date").select("_ingest_date", F.lit(None).cast("boolean").alias("_bad"))

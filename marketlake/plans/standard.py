@@ -19,24 +19,38 @@ from marketlake.session import new_workspace
 DEFAULT_SALT = "marketlake-extract-salt"
 
 
+def _stored_bronze(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """Load every landing day into a fresh lake, with quarantine, metrics and alerts, and read bronze back."""
+    wh = _warehouse(spark, f"bronze-{feed}")
+    jobs.run_bronze(spark, root, wh, feed)
+    return jobs.read_bronze(spark, wh, feed)
+
+
+def _stored_mart(rows: DataFrame, name: str) -> DataFrame:
+    """Write a mart partitioned by ``metric_date`` and read it back."""
+    path = _warehouse(rows.sparkSession, f"mart-{name}").mart(name)
+    rows.write.partitionBy("metric_date").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
 def bronze_ads(spark: SparkSession, root: str) -> DataFrame:
     """Bronze ad rows of every landing day."""
-    return reports.bronze(spark, root, ADS.name)
+    return _stored_bronze(spark, root, ADS.name)
 
 
 def bronze_web(spark: SparkSession, root: str) -> DataFrame:
     """Bronze web rows of every landing day."""
-    return reports.bronze(spark, root, WEB.name)
+    return _stored_bronze(spark, root, WEB.name)
 
 
 def bronze_crm(spark: SparkSession, root: str) -> DataFrame:
     """Bronze CRM rows of every landing day."""
-    return reports.bronze(spark, root, CRM.name)
+    return _stored_bronze(spark, root, CRM.name)
 
 
 def bronze_email(spark: SparkSession, root: str) -> DataFrame:
     """Bronze email rows of every landing day."""
-    return reports.bronze(spark, root, EMAIL.name)
+    return _stored_bronze(spark, root, EMAIL.name)
 
 
 def email_csv_parse(spark: SparkSession, root: str) -> DataFrame:
@@ -136,12 +150,13 @@ def campaign_spend_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def campaign_roi_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily return on ad spend, cost per acquisition and click-through per campaign and channel."""
-    return reports.campaign_roi_daily(spark, root)
+    return _stored_mart(reports.campaign_roi_daily(spark, root), "campaign_roi_daily")
 
 
 def funnel_by_stage_daily(spark: SparkSession, root: str) -> DataFrame:
     """Distinct leads entering each funnel stage per day, with the stage's position."""
-    return reports.funnel_by_stage_daily(spark, root)
+    mart = _stored_mart(reports.funnel_by_stage_daily(spark, root), "funnel_conversion_by_stage")
+    return mart.orderBy("metric_date", "stage_order")
 
 
 def funnel_stage_conversion(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +166,7 @@ def funnel_stage_conversion(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_attribution_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily visitors, sessions, goal completions and conversion rate per channel type."""
-    return reports.channel_attribution_daily(spark, root)
+    return _stored_mart(reports.channel_attribution_daily(spark, root), "attribution_channel_performance")
 
 
 def channel_attribution_with_spend(spark: SparkSession, root: str) -> DataFrame:
@@ -161,7 +176,7 @@ def channel_attribution_with_spend(spark: SparkSession, root: str) -> DataFrame:
 
 def email_engagement_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily counts of email sends, opens, clicks, unsubscribes and bounces with the derived rates."""
-    return reports.email_engagement_daily(spark, root)
+    return _stored_mart(reports.email_engagement_daily(spark, root), "email_engagement_summary")
 
 
 def campaign_full_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -359,6 +374,6 @@ def crm_extract_to_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landing_copy(spark: SparkSession, root: str) -> DataFrame:
-    """Copy every active feed's records into a fresh landing folder and count what landed."""
+    """Copy every feed's records into a fresh landing folder and count what landed."""
     target = new_workspace(spark, "landing")
-    return jobs.land_active_feeds(spark, root, target)
+    return jobs.land_feeds(spark, root, target)

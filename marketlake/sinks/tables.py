@@ -133,7 +133,7 @@ def log_write(spark: SparkSession, log_path: str | None, table: str, operation:
                     F.max("version")).first()[0]
             _LOG_VERSIONS[key] = -1 if last is None else last
         version = _LOG_VERSIONS[key] + 1
-        row = [(table, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), operation,
+        row = [(table, version, dt.datetime.now(dt.timezone.utc), operation,
                 getpass.getuser(), partitions)]
         append_small(spark.createDataFrame(row, WRITE_LOG_SCHEMA), log_path)
         _LOG_VERSIONS[key] = version

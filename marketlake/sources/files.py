@@ -94,7 +94,7 @@ def landing_line_stream(spark: SparkSession, root: str, contract: FeedContract,
     """The same numbered lines as a stream: each newly landed file once, oldest first."""
     reader = (
         spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
-        .option("maxFileAge", "3650d").option("latestFirst", False)
+        .option("maxFileAge", "36500000d").option("latestFirst", False)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
