@@ -55,13 +55,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.where("a <> b").selectExpr("cast(a as bigint) a", "cast(b as bigint) b")
     # Dealt by node, a node's edges are reduced once and not in every partition that made some.
-    edges = edges.distinct().repartition("a").mapInArrow(_contract_partition, "a bigint, b bigint").distinct().checkpoint()
+    # The second time, the stars of different partitions meet.
+    for _ in range(2):
+        edges = edges.distinct().repartition("a").mapInArrow(_contract_partition, "a bigint, b bigint")
+    edges = edges.distinct().checkpoint()
 
-    def state(rows: DataFrame) -> tuple:
-        return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+    def finished(rows: DataFrame) -> bool:
+        """Whether every node has one edge, and that to a node without one."""
+        several = rows.groupBy("a").agg((F.min("b") < F.max("b")).alias("several")).where("several")
+        return several.isEmpty() and rows.join(rows.selectExpr("a as b"), "b", "left_semi").isEmpty()
 
-    before = state(edges)
-    while before[0]:
+    while not finished(edges):
         # a > b holds for every edge. Larger neighbours move to the least neighbour of each node.
         both = edges.unionByName(edges.selectExpr("b as a", "a as b"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).selectExpr("a", "least(a, m) as m")
@@ -70,8 +74,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").selectExpr("b as a", "m as b").where("a <> b").unionByName(least.selectExpr("a", "m as b"))
         edges = small.distinct().checkpoint()
-        after = state(edges)
-        if after == before:
-            break
-        before = after
     return edges.selectExpr("a as node", "b as component").unionByName(edges.selectExpr("b as node", "b as component").distinct())
