@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.contracts import CAMPAIGN_SCHEMA
+from marketlake.functions import utc_date
 from marketlake.operators.dedupe import keep_latest
 
 ATTRIBUTES = ["campaign_name", "channel_type", "budget_usd", "start_date", "end_date"]
@@ -27,3 +28,20 @@ def upsert_dimension(dim: DataFrame, changes: DataFrame, key: str = "campaign_id
         F.col(c).desc_nulls_last() for c in ATTRIBUTES
     ]
     return keep_latest(current.unionByName(updates), [key], order).select(*cols)
+
+
+def dimension_history(dim: DataFrame, changes: DataFrame) -> DataFrame:
+    """The campaigns' attributes with the dates on which they held, both ends inclusive.
+
+    The rows of ``dim`` hold from the beginning (``valid_from`` null).  The
+    last change of a campaign on a UTC date holds from that date on, ties as
+    in :func:`upsert_dimension`.  The rows without ``valid_to`` are the
+    current dimension.
+    """
+    first = dim.select("campaign_id", F.lit(None).cast("date").alias("valid_from"), *ATTRIBUTES,
+                       F.lit(None).cast("timestamp").alias("_at"))
+    later = changes.select("campaign_id", utc_date("changed_at").alias("valid_from"), *ATTRIBUTES,
+                           F.col("changed_at").alias("_at"))
+    states = keep_latest(first.unionByName(later), ["campaign_id", "valid_from"], ["_at", *ATTRIBUTES])
+    following = F.lead("valid_from").over(Window.partitionBy("campaign_id").orderBy(F.col("valid_from").asc_nulls_first()))
+    return states.select("campaign_id", "valid_from", F.date_sub(following, 1).alias("valid_to"), *ATTRIBUTES)

@@ -258,6 +258,30 @@ def campaign_full_funnel(ads: DataFrame, web: DataFrame, crm: DataFrame, email:
     )
 
 
+def mart_drift(stored: DataFrame, current: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``metric_date``, the rows of a stored mart and of its recomputation, and whether they differ.
+
+    ``keys`` identify a row within its date.  Nulls equal nulls and doubles
+    may differ by one part in a billion.
+    """
+    keys = ["metric_date", *keys]
+    values = [f for f in current.schema.fields if f.name not in keys]
+    row = F.struct(*[f.name for f in values])
+    both = stored.select(*keys, row.alias("_old"), F.lit(None).cast(current.select(row).schema[0].dataType).alias("_new")).unionByName(
+        current.select(*keys, F.lit(None).cast(current.select(row).schema[0].dataType).alias("_old"), row.alias("_new")))
+    rows = both.groupBy(*keys).agg(
+        F.count("_old").alias("_stored"), F.count("_new").alias("_current"), F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+    same = F.col("_stored") == F.col("_current")
+    for field in values:
+        old, new = F.col(f"_old.{field.name}"), F.col(f"_new.{field.name}")
+        equal = old.eqNullSafe(new)
+        if field.dataType.typeName() == "double":
+            equal = equal | F.coalesce(F.abs(old - new) <= F.greatest(F.abs(old), F.abs(new)) * 1e-9, F.lit(False))
+        same = same & equal
+    return rows.groupBy("metric_date").agg(
+        F.sum("_stored").alias("stored_rows"), F.sum("_current").alias("current_rows"), F.max(~same).alias("stale"))
+
+
 HLL_LG_K = 12
 
 

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.contracts import (
-    ADS, CRM, EMAIL, FEEDS, LANDING_FIELDS, WEB, FeedContract, get_contract,
+    ADS, CAMPAIGN_SCHEMA, CRM, EMAIL, FEEDS, LANDING_FIELDS, WEB, FeedContract, get_contract,
 )
 from marketlake.functions import landing_day, utc_date
 from marketlake.operators import history, marts
+from marketlake.operators.dimension import upsert_dimension
 from marketlake.operators.quality import any_null, quarantine_alerts, run_metrics
 from marketlake.plans import layers
 from marketlake.sinks import tables
@@ -58,7 +59,13 @@ MART_NAMES = [
     "email_engagement_summary",
 ]
 
-_SHORT = {ADS.name: "ads", WEB.name: "web", CRM.name: "crm", EMAIL.name: "email"}
+# What identifies a mart row within its date.
+MART_KEYS = {
+    "campaign_roi_daily": ["campaign_id", "channel"],
+    "funnel_conversion_by_stage": ["stage"],
+    "attribution_channel_performance": ["channel_type"],
+    "email_engagement_summary": ["email_campaign_id"],
+}
 
 
 @dataclass(frozen=True)
@@ -82,6 +89,10 @@ class Warehouse:
     def mart(self, name: str) -> str:
         return f"{self.root}/gold/{name}"
 
+    @property
+    def campaigns(self) -> str:
+        return f"{self.root}/silver/campaigns"
+
     @property
     def run_metrics(self) -> str:
         return f"{self.root}/governance/pipeline_run_metrics"
@@ -259,6 +270,30 @@ def read_silver(spark: SparkSession, wh: Warehouse, feed: str) -> DataFrame:
     return tables.read(spark, wh.silver(feed), silver_schema(contract))
 
 
+def read_campaigns(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The stored campaign dimension, empty before its first load."""
+    if not tables.exists(spark, wh.campaigns):
+        return spark.createDataFrame([], CAMPAIGN_SCHEMA)
+    return tables.read(spark, wh.campaigns, CAMPAIGN_SCHEMA)
+
+
+def update_campaigns(spark: SparkSession, wh: Warehouse, changes: DataFrame) -> None:
+    """Apply type 1 changes to the stored campaign dimension, in place; repeating them changes nothing."""
+    rows = upsert_dimension(read_campaigns(spark, wh), changes)
+    tables.overwrite(rows, wh.campaigns, log=wh.write_log, table="silver.campaigns")
+    audit(spark, wh, "silver", "update campaigns", "succeeded", read_campaigns(spark, wh).count())
+
+
+def mart_drift(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Per mart and date, whether the stored rows still equal a recomputation from current silver."""
+    frames = []
+    for name, current in build_marts(spark, wh).items():
+        stored = tables.read(spark, wh.mart(name), current.schema) if tables.exists(spark, wh.mart(name)) else current.limit(0)
+        drift = marts.mart_drift(stored, current, MART_KEYS[name])
+        frames.append(drift.select(F.lit(name).alias("mart"), "metric_date", "stored_rows", "current_rows", "stale"))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def build_marts(spark: SparkSession, wh: Warehouse, dates: Sequence[dt.date] | None = None) -> dict[str, DataFrame]:
     """The four marts from current silver, restricted to ``dates`` when given."""
     ads, web, crm, email = (read_silver(spark, wh, f.name) for f in (ADS, WEB, CRM, EMAIL))

@@ -157,10 +157,6 @@ def feed_metrics(spark: SparkSession, root: str, feed: str | FeedContract,
     return run_metrics(tagged, "bronze", contract.name)
 
 
-def all_feeds() -> list[FeedContract]:
-    return [ADS, WEB, CRM, EMAIL]
-
-
 def business_date(contract: FeedContract) -> Column:
     from marketlake.functions import utc_date
 
@@ -174,7 +170,7 @@ def tagged_survivors(spark: SparkSession, root: str, contract: FeedContract) ->
 
 
 __all__ = [
-    "AUDIT_COLUMNS", "BronzeSplit", "FEEDS", "all_feeds", "bronze_columns", "bronze_split", "business_date",
+    "AUDIT_COLUMNS", "BronzeSplit", "FEEDS", "bronze_columns", "bronze_split", "business_date",
     "campaigns", "clean_records", "email_parse", "feed_metrics", "quarantined_records", "records", "silver",
     "silver_columns", "silver_rows", "stamp_audit", "tagged_survivors",
 ]

@@ -115,20 +115,12 @@ def dedupe_latest(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return keep_latest(clean, contract.natural_key).select(*contract.columns, *LANDING_COLUMNS)
 
 
-def silver(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    return layers.silver(spark, root, feed)
-
-
 def web_campaign_enrich(spark: SparkSession, root: str) -> DataFrame:
     clean = layers.clean_records(spark, root, WEB)
     return enrich_campaign(clean, layers.campaigns(spark, root), WEB.campaign_key).select(
         "event_id", "source_file", "line_no", "utm_campaign_id", "campaign_name", "channel_type")
 
 
-def campaign_dim_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return upsert_dimension(read_table(spark, root, "campaigns"), read_table(spark, root, "campaign_changes"))
-
-
 def web_visitor_pseudonymize(spark: SparkSession, root: str, salt: str) -> DataFrame:
     web = pseudonymize(layers.silver(spark, root, WEB), ["visitor_id", "session_id"], salt)
     return web.select(
@@ -287,18 +279,6 @@ def ads_expire_versions(spark: SparkSession, root: str, as_of: datetime, retain_
     return flagged.where(~F.col("_expired")).drop("_expired")
 
 
-def version_expiry_counts(spark: SparkSession, root: str, as_of: datetime, retain_hours: float = 720) -> DataFrame:
-    """Per feed: clean records, and how many are kept or expire at ``as_of``."""
-    frames = []
-    for c in FEED_ORDER:
-        flagged = history.expire_versions(layers.clean_records(spark, root, c), c.natural_key, as_of, retain_hours)
-        frames.append(flagged.agg(
-            F.count(F.lit(1)).alias("records"), F.count_if(~F.col("_expired")).alias("kept"),
-            F.count_if(F.col("_expired")).alias("expired"),
-        ).select(F.lit(c.name).alias("source"), "records", "kept", "expired"))
-    return _union(frames)
-
-
 # ------------------------------------------------------------ legacy CRM ---
 
 def crm_extract(spark: SparkSession, root: str) -> DataFrame:

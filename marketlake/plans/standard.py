@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.contracts import ADS, CRM, EMAIL, WEB
+from marketlake.contracts import ADS, CRM, EMAIL, WEB, FeedContract
+from marketlake.operators import journeys
+from marketlake.operators.dimension import dimension_history
 from marketlake.plans import defaults, jobs, layers, legacy_crm, reports
 from marketlake.session import new_workspace
+from marketlake.sinks import tables
+from marketlake.sources.landed import read_table
 
 # Salt for the standard pseudonymized extract.  Deployments pass their own
 # secret salt to reports.web_visitor_pseudonymize.
@@ -26,6 +30,12 @@ def _stored_bronze(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return jobs.read_bronze(spark, wh, feed)
 
 
+def _stored_silver(spark: SparkSession, root: str, feed: FeedContract) -> DataFrame:
+    """Load every landing day through bronze into silver in a fresh lake and read silver back."""
+    wh = _loaded_lake(spark, root, f"silver-{feed.name}", [feed])
+    return jobs.read_silver(spark, wh, feed.name)
+
+
 def _stored_mart(rows: DataFrame, name: str) -> DataFrame:
     """Write a mart partitioned by ``metric_date`` and read it back."""
     path = _warehouse(rows.sparkSession, f"mart-{name}").mart(name)
@@ -105,22 +115,22 @@ def web_dedupe_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_ads(spark: SparkSession, root: str) -> DataFrame:
     """The silver ad table after loading every landing day."""
-    return reports.silver(spark, root, ADS.name)
+    return _stored_silver(spark, root, ADS)
 
 
 def silver_web(spark: SparkSession, root: str) -> DataFrame:
     """The silver web event table after loading every landing day."""
-    return reports.silver(spark, root, WEB.name)
+    return _stored_silver(spark, root, WEB)
 
 
 def silver_crm(spark: SparkSession, root: str) -> DataFrame:
     """The silver lead stage history after loading every landing day."""
-    return reports.silver(spark, root, CRM.name)
+    return _stored_silver(spark, root, CRM)
 
 
 def silver_email(spark: SparkSession, root: str) -> DataFrame:
     """The silver email engagement table after loading every landing day."""
-    return reports.silver(spark, root, EMAIL.name)
+    return _stored_silver(spark, root, EMAIL)
 
 
 def web_campaign_enrich(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +140,25 @@ def web_campaign_enrich(spark: SparkSession, root: str) -> DataFrame:
 
 def campaign_dim_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The campaign dimension with every type 1 change applied: the latest change wins."""
-    return reports.campaign_dim_upsert(spark, root)
+    wh = _warehouse(spark, "campaigns")
+    tables.overwrite(layers.campaigns(spark, root), wh.campaigns, log=wh.write_log, table="silver.campaigns")
+    jobs.update_campaigns(spark, wh, read_table(spark, root, "campaign_changes"))
+    return jobs.read_campaigns(spark, wh)
+
+
+def campaign_dim_history(spark: SparkSession, root: str) -> DataFrame:
+    """The campaigns' attributes with the dates on which they held."""
+    return dimension_history(layers.campaigns(spark, root), read_table(spark, root, "campaign_changes"))
+
+
+def email_to_site_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per email campaign and day, the share of clicking visitors who reach a site goal within seven days."""
+    return journeys.email_to_site_conversion(layers.silver(spark, root, EMAIL), layers.silver(spark, root, WEB))
+
+
+def lead_cohort_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How far the leads of each week get through the funnel, and how fast."""
+    return journeys.lead_cohort_funnel(layers.silver(spark, root, CRM))
 
 
 def web_visitor_pseudonymize(spark: SparkSession, root: str) -> DataFrame:
@@ -313,6 +341,23 @@ def late_data_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     return jobs.late_data_refresh(spark, root, wh, defaults.busiest_landing_day(spark, root))
 
 
+def mart_refresh_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Marts built up to the busiest landing day, compared with silver after all later days."""
+    wh = _warehouse(spark, "mart-drift")
+    day, dim = defaults.busiest_landing_day(spark, root), layers.campaigns(spark, root)
+
+    def load(feed: FeedContract) -> tuple[str, list]:
+        days = jobs.run_bronze(spark, root, wh, feed.name).days
+        jobs.run_silver(spark, wh, feed.name, [d for d in days if d <= day], dim)
+        return feed.name, [d for d in days if d > day]
+
+    later = jobs.in_parallel(load, [ADS, WEB, CRM, EMAIL])
+    if span := jobs.business_span(spark, wh):
+        jobs.gold_refresh(spark, wh, *span)
+    jobs.in_parallel(lambda rest: rest[1] and jobs.run_silver(spark, wh, *rest, dim), later)
+    return jobs.mart_drift(spark, wh)
+
+
 def daily_feed_run(spark: SparkSession, root: str) -> DataFrame:
     """The daily run of every active feed for the busiest landing day."""
     wh = _warehouse(spark, "daily-run")

@@ -206,6 +206,16 @@ def replace_partitions(df: DataFrame, path: str, part_col: str, values: Iterable
     log_write(spark, log, table or path, "WRITE (replace partitions)", len(wanted))
 
 
+def overwrite(df: DataFrame, path: str, log: str | None = None, table: str | None = None) -> None:
+    """Make the unpartitioned table at ``path`` hold exactly ``df``, which may read from it."""
+    spark = df.sparkSession
+    staging = staging_folder(spark, "overwrite")
+    df.write.parquet(staging)
+    read(spark, staging, df.schema).write.mode("overwrite").parquet(path)
+    drop_staging(spark, staging)
+    log_write(spark, log, table or path, "WRITE (overwrite)")
+
+
 def merge_latest(batch: DataFrame, path: str, keys: Sequence[str], part_col: str,
                  order_by: Sequence[str | Column] = LATEST_FIRST, log: str | None = None,
                  table: str | None = None) -> None:

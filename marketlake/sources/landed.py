@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.contracts import FeedContract
-from marketlake.functions import landing_day
 
 RECORD_KEY = ["source_file", "line_no"]
 
@@ -56,7 +55,3 @@ def feed_records(spark: SparkSession, root: str, contract: FeedContract,
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in contract.landed_schema.fields]
     typed = for_landing_days(landed.select(*cols), days)
     return distinct_records(typed) if distinct else typed
-
-
-def with_landing_day(df: DataFrame, name: str = "_ingest_date") -> DataFrame:
-    return df.withColumn(name, landing_day("source_file"))
