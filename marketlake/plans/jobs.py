@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -294,15 +294,29 @@ def mart_drift(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def on_dates(column: str, dates: Sequence[dt.date]) -> Column:
+    """Rows whose time lies on one of the UTC dates.
+
+    The plain bounds on the column reach the Parquet scan, which skips row
+    groups outside them; the exact test on the date follows.
+    """
+    if not dates:
+        return F.lit(False)
+    midnight = dt.datetime.combine(min(dates), dt.time(), dt.timezone.utc)
+    end = dt.datetime.combine(max(dates), dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
+    ts = F.col(column)
+    return (ts >= F.lit(midnight)) & (ts < F.lit(end)) & utc_date(column).isin(list(dates))
+
+
 def build_marts(spark: SparkSession, wh: Warehouse, dates: Sequence[dt.date] | None = None) -> dict[str, DataFrame]:
     """The four marts from current silver, restricted to ``dates`` when given."""
     ads, web, crm, email = (read_silver(spark, wh, f.name) for f in (ADS, WEB, CRM, EMAIL))
     if dates is not None:
         wanted = list(dates)
         ads = ads.where(F.col("report_date").isin(wanted))
-        web = web.where(utc_date("event_ts").isin(wanted))
-        crm = crm.where(utc_date("stage_change_ts").isin(wanted))
-        email = email.where(utc_date("event_ts").isin(wanted))
+        web = web.where(on_dates("event_ts", wanted))
+        crm = crm.where(on_dates("stage_change_ts", wanted))
+        email = email.where(on_dates("event_ts", wanted))
     roi = marts.campaign_roi(marts.campaign_spend(ads), marts.won_revenue(crm))
     return {
         "campaign_roi_daily": roi,

@@ -73,3 +73,14 @@ def test_mart_drift_finds_changed_missing_and_new_rows(spark):
     current = spark.createDataFrame([(None, None, 1.0 + 1e-12, days[0]), ("a", 1, 2.0, days[1]), ("b", 1, 1.0, days[3])], shape)
     rows = sorted(map(tuple, mart_drift(stored, current, ["k"]).collect()))
     assert rows == [(days[0], 1, 1, False), (days[1], 1, 1, True), (days[2], 1, 0, True), (days[3], 0, 1, True)]
+
+
+def test_mart_dates_reach_the_scan_and_keep_exactly_those_dates(spark):
+    path = new_workspace(spark, "mart-dates-test")
+    times = [NOON - 13 * HOUR, NOON - 12 * HOUR, NOON + 12 * HOUR, NOON + 59 * HOUR, NOON + 60 * HOUR]
+    spark.createDataFrame([(t,) for t in times] + [(None,)], "ts timestamp").write.parquet(path)
+    kept = spark.read.parquet(path).where(jobs.on_dates("ts", [DAY, DAY + dt.timedelta(days=2)]))
+    assert sorted(r[0] for r in kept.collect()) == [times[1], times[3]]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(ts" in plan and "LessThan(ts" in plan
+    assert kept.where(jobs.on_dates("ts", [])).isEmpty()
