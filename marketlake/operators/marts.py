@@ -13,6 +13,8 @@ stage entries per day rather than cohorts, and email counts of zero are null.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -214,46 +216,35 @@ FULL_FUNNEL_COLUMNS = [
 def campaign_full_funnel(ads: DataFrame, web: DataFrame, crm: DataFrame, email: DataFrame) -> DataFrame:
     """One row per day and campaign across all four feeds.
 
-    The feeds are projected to a common shape and unioned, then aggregated
-    once, so the four sources meet in a single shuffle rather than three
-    outer joins.
+    Each feed is aggregated by itself, so only one row per feed, day and
+    campaign goes into the union that brings the feeds together.
     """
-    null_s, null_l, null_d = F.lit(None).cast("string"), F.lit(None).cast("long"), F.lit(None).cast("double")
-
-    def shape(df, date, campaign, feed, spend=null_d, clicks=null_l, visitor=null_s, lead=null_s,
-              stage=null_s, event=null_s, deal=null_d):
-        return df.select(
-            date.alias("metric_date"), F.col(campaign).alias("campaign_id"), F.lit(feed).alias("_feed"),
-            spend.alias("_spend"), clicks.alias("_clicks"), visitor.alias("_visitor"), lead.alias("_lead"),
-            stage.alias("_stage"), event.alias("_event"), deal.alias("_deal"),
+    def daily(df: DataFrame, date: Column, campaign: str, **measures: Column) -> DataFrame:
+        return (
+            df.where(F.col(campaign) != "")
+            .groupBy(date.alias("metric_date"), F.col(campaign).alias("campaign_id"))
+            .agg(*[measure.alias(name) for name, measure in measures.items()])
         )
 
-    rows = (
-        shape(ads, F.col("report_date"), "campaign_id", "ads", spend=F.col("spend_usd"),
-              clicks=F.col("clicks").cast("long"))
-        .unionByName(shape(web, utc_date("event_ts"), "utm_campaign_id", "web", visitor=F.col("visitor_id"),
-                           event=F.col("event_type")))
-        .unionByName(shape(crm, utc_date("stage_change_ts"), "campaign_id", "crm", lead=F.col("lead_id"),
-                           stage=F.col("stage"), deal=F.col("deal_value_usd")))
-        .unionByName(shape(email, utc_date("event_ts"), "linked_ad_campaign_id", "email",
-                           event=F.col("event_type")))
-        .where(F.col("campaign_id").isNotNull() & (F.col("campaign_id") != ""))
-    )
-    is_ads, is_web = F.col("_feed") == "ads", F.col("_feed") == "web"
-    is_crm, is_email = F.col("_feed") == "crm", F.col("_feed") == "email"
-    won = is_crm & (F.col("_stage") == "closed_won")
+    won = F.col("stage") == "closed_won"
+    feeds = [
+        daily(ads, F.col("report_date"), "campaign_id", spend_usd=money_sum("spend_usd"),
+              clicks=F.sum(F.col("clicks").cast("long"))),
+        daily(web, utc_date("event_ts"), "utm_campaign_id", visitors=F.count_distinct("visitor_id"),
+              goal_completions=F.count_if(F.col("event_type") == "goal_completion")),
+        daily(crm, utc_date("stage_change_ts"), "campaign_id",
+              new_leads=F.count_distinct(F.when(F.col("stage") == "new", F.col("lead_id"))),
+              deals_won=F.count_if(won), revenue_usd=money_sum(F.when(won, F.col("deal_value_usd")))),
+        daily(email, utc_date("event_ts"), "linked_ad_campaign_id",
+              email_clicks=F.count_if(F.col("event_type") == "click")),
+    ]
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), feeds)
+    # Each measure comes from one feed, so its maximum is that feed's value.
+    counts = ["visitors", "goal_completions", "new_leads", "deals_won", "email_clicks"]
     return (
         rows.groupBy("metric_date", "campaign_id")
-        .agg(
-            money_sum(F.when(is_ads, F.col("_spend"))).alias("spend_usd"),
-            F.sum(F.when(is_ads, F.col("_clicks"))).alias("clicks"),
-            F.count_distinct(F.when(is_web, F.col("_visitor"))).alias("visitors"),
-            F.count_if(is_web & (F.col("_event") == "goal_completion")).alias("goal_completions"),
-            F.count_distinct(F.when(is_crm & (F.col("_stage") == "new"), F.col("_lead"))).alias("new_leads"),
-            F.count_if(won).alias("deals_won"),
-            money_sum(F.when(won, F.col("_deal"))).alias("revenue_usd"),
-            F.count_if(is_email & (F.col("_event") == "click")).alias("email_clicks"),
-        )
+        .agg(*[F.max(c).alias(c) for c in FULL_FUNNEL_COLUMNS[2:]])
+        .fillna(0, counts)
         .select(*FULL_FUNNEL_COLUMNS)
     )
 
@@ -283,18 +274,23 @@ def mart_drift(stored: DataFrame, current: DataFrame, keys: list[str]) -> DataFr
 
 
 HLL_LG_K = 12
+FEW = 150
+"""Up to this estimate a sketch still lists its values' hashes, so it only errs when two of them collide."""
 
 
 def approx_distinct(c: str | Column, lg_k: int = HLL_LG_K) -> Column:
     """Mergeable HyperLogLog estimate of the distinct count.
 
-    The sketch is built map-side and merged, so no per-value shuffle is
-    needed; small cardinalities are counted exactly by the sketch's
-    coupon lists.
+    The sketches are built map-side and merged, so no per-value shuffle is
+    needed.  Among many groups of some 100 values, a few lose a value to a
+    hash collision.  Three sketches with different salts do not lose it
+    together, so small counts take the greatest of the three.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    # Sketches leave out empty strings; an empty id is a value like any other.
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(col == "", "\0").otherwise(col), lg_k)).cast("long")
+    col = (F.col(c) if isinstance(c, str) else c).cast("string")
+    # The salt also makes an empty id a value like any other; sketches leave out empty strings.
+    counts = [F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit(salt), col), lg_k)) for salt in "abc"]
+    most = F.greatest(*counts)
+    return F.when(most < FEW, most).otherwise(counts[0]).cast("long")
 
 
 def channel_visitors_approx(web: DataFrame) -> DataFrame:

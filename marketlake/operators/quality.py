@@ -51,19 +51,19 @@ def quarantine_invalid_records(df: DataFrame, feed: str) -> tuple[DataFrame, Dat
     return split_required(df, contract.required)
 
 
-def check_range(df: DataFrame, column: str, lo: float, hi: float) -> Column:
+def check_range(column: str, lo: float, hi: float) -> Column:
     """True when ``column`` lies outside the inclusive range; a null passes."""
     return F.coalesce(~F.col(column).between(lo, hi), F.lit(False))
 
 
-def check_allowed_values(df: DataFrame, column: str, values: Sequence[str]) -> Column:
+def check_allowed_values(column: str, values: Sequence[str]) -> Column:
     """True when ``column`` is not one of ``values`` (exact match); a null passes."""
     return F.coalesce(~F.col(column).isin(list(values)), F.lit(False))
 
 
-def flag_rows(df: DataFrame, violated: Column, rule: str, columns: Sequence[str]) -> DataFrame:
-    """The rows that violate a flag rule, with the rule name; nothing is removed."""
-    return df.where(violated).select(*columns, F.lit(rule).alias("rule"))
+def flag_rows(violating: DataFrame, rule: str, columns: Sequence[str]) -> DataFrame:
+    """The report of rows that violate a flag rule, with the rule name."""
+    return violating.select(*columns, F.lit(rule).alias("rule"))
 
 
 def orphan_references(facts: DataFrame, column: str, dim: DataFrame, dim_key: str,
@@ -199,9 +199,9 @@ def apply_rules(df: DataFrame, rules: Sequence[dict], references: dict[str, Data
     for i, rule in enumerate(rules):
         kind = rule["rule"]
         if kind == "range_check":
-            flag_exprs[kind] = check_range(tagged, rule["column"], rule["min"], rule["max"])
+            flag_exprs[kind] = check_range(rule["column"], rule["min"], rule["max"])
         elif kind == "allowed_values":
-            flag_exprs[kind] = check_allowed_values(tagged, rule["column"], rule["values"])
+            flag_exprs[kind] = check_allowed_values(rule["column"], rule["values"])
         elif kind == "referential_integrity":
             keys = references[rule["reference"]].select(F.col(rule.get("key", rule["column"])).alias(f"_ref{i}"))
             keys = broadcast_if_small(keys.where(F.col(f"_ref{i}").isNotNull()).distinct())

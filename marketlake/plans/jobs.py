@@ -26,6 +26,7 @@ from marketlake.contracts import (
 )
 from marketlake.functions import landing_day, utc_date
 from marketlake.operators import history, marts
+from marketlake.operators.dedupe import keep_latest
 from marketlake.operators.dimension import upsert_dimension
 from marketlake.operators.quality import any_null, quarantine_alerts, run_metrics
 from marketlake.plans import layers
@@ -83,6 +84,11 @@ class Warehouse:
     def malformed(self, feed: str) -> str:
         return f"{self.root}/malformed/{feed}"
 
+    @property
+    def legacy_extract(self) -> str:
+        """The part of the CRM feed's bronze rows that the legacy database delivers."""
+        return f"{self.root}/bronze/crm_legacy_extract"
+
     def silver(self, feed: str) -> str:
         return f"{self.root}/silver/{feed}"
 
@@ -246,15 +252,49 @@ def read_bronze(spark: SparkSession, wh: Warehouse, feed: str,
     return df
 
 
+LEGACY_EXTRACT_SCHEMA = T.StructType([
+    T.StructField("lead_id", T.StringType()), T.StructField("stage", T.StringType()),
+    T.StructField("stage_change_ts", T.TimestampType()), T.StructField("campaign_id", T.StringType()),
+    T.StructField("deal_value_usd", T.DoubleType()), T.StructField("owner_region", T.StringType()),
+    T.StructField("last_updated_ts", T.TimestampType()), T.StructField("cdc_flag", T.StringType()),
+    T.StructField("_ingest_ts", T.TimestampType()), T.StructField("_ingest_date", T.DateType()),
+    T.StructField("_pipeline_run_id", T.StringType()),
+])
+
+
+def legacy_deliveries(spark: SparkSession, wh: Warehouse, days: Iterable[dt.date | str] | None = None) -> DataFrame:
+    """The legacy database's CRM rows in the shape of the feed's bronze table.
+
+    A row counts as delivered when it was last updated.  Of several rows with
+    one key the latest update stays, then an update over an insert.
+    """
+    schema = bronze_schema(CRM)
+    if not tables.partition_values(spark, wh.legacy_extract, "_ingest_date"):
+        return spark.createDataFrame([], schema)
+    rows = tables.read(spark, wh.legacy_extract, LEGACY_EXTRACT_SCHEMA)
+    if days is not None:
+        rows = rows.where(F.col("_ingest_date").isin([dt.date.fromisoformat(str(d)) for d in days]))
+    order = ["last_updated_ts", "cdc_flag", "deal_value_usd", "campaign_id", "owner_region", "_ingest_date"]
+    shaped = keep_latest(rows, CRM.natural_key, order).withColumns({
+        "source_file": F.concat(F.lit("crm_legacy_extract/dt="), F.col("_ingest_date").cast("string")),
+        "landed_at": F.col("last_updated_ts"),
+    })
+    known = [F.col(f.name) if f.name in shaped.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+    return shaped.select(*known)
+
+
 def run_silver(spark: SparkSession, wh: Warehouse, feed: str, days: Iterable[dt.date | str] | None,
                dimension: DataFrame) -> None:
     """Upsert bronze landing days into silver: newest delivery per key, enriched.
 
     ``days=None`` loads every bronze day in one batch; the result is the
-    same as loading them one at a time in any order.
+    same as loading them one at a time in any order.  The CRM feed includes
+    what the legacy database delivered on those days.
     """
     contract = get_contract(feed)
     clean = read_bronze(spark, wh, feed, days)
+    if contract is CRM:
+        clean = clean.unionByName(legacy_deliveries(spark, wh, days))
     rows = layers.silver_rows(clean, contract, dimension)
     check_schema(rows, silver_schema(contract), wh.silver(feed))
     tables.merge_latest(rows, wh.silver(feed), contract.natural_key, "_ingest_date", log=wh.write_log,

@@ -46,16 +46,19 @@ def email_parse(spark: SparkSession, root: str, days: Iterable[date | str] | Non
 
 
 def records(spark: SparkSession, root: str, feed: str | FeedContract,
-            days: Iterable[date | str] | None = None, distinct: bool = True) -> DataFrame:
+            days: Iterable[date | str] | None = None, distinct: bool = True,
+            where: Column | None = None) -> DataFrame:
     """One typed row per landed record of a feed (email: well-formed lines of accepted files).
 
     ``distinct=False`` may keep exact copies of a record (a file listed
-    twice); it suits callers that keep one row per key.
+    twice); it suits callers that keep one row per key.  ``where`` picks
+    records before copies are removed.
     """
     contract = feed if isinstance(feed, FeedContract) else get_contract(feed)
     if contract is EMAIL:
-        return email_parse(spark, root, days).rows
-    return feed_records(spark, root, contract, days, distinct)
+        rows = email_parse(spark, root, days).rows
+        return rows if where is None else rows.where(where)
+    return feed_records(spark, root, contract, days, distinct, where)
 
 
 def stamp_audit(df: DataFrame, contract: FeedContract, loaded_at: datetime | Column | None = None,
@@ -91,17 +94,18 @@ def bronze_split(recs: DataFrame, contract: FeedContract,
 
 
 def clean_records(spark: SparkSession, root: str, feed: str | FeedContract,
-                  days: Iterable[date | str] | None = None, distinct: bool = True) -> DataFrame:
-    """Records that fill every required column, without audit columns."""
+                  days: Iterable[date | str] | None = None, distinct: bool = True,
+                  where: Column | None = None) -> DataFrame:
+    """Records that fill every required column (and meet ``where``), without audit columns."""
     contract = feed if isinstance(feed, FeedContract) else get_contract(feed)
-    return records(spark, root, contract, days, distinct).where(~any_null(contract.required))
+    filled = ~any_null(contract.required)
+    return records(spark, root, contract, days, distinct, filled if where is None else filled & where)
 
 
 def quarantined_records(spark: SparkSession, root: str, feed: str | FeedContract) -> DataFrame:
     """Records with a null required column: feed, location, reason and which columns are missing."""
     contract = feed if isinstance(feed, FeedContract) else get_contract(feed)
-    recs = records(spark, root, contract)
-    return recs.where(any_null(contract.required)).select(
+    return records(spark, root, contract, where=any_null(contract.required)).select(
         F.lit(contract.name).alias("source"), "source_file", "line_no",
         F.lit("missing_required_field").alias("_quarantine_reason"),
         missing_columns(contract.required).alias("missing_columns"),

@@ -109,10 +109,14 @@ def extract_bronze_rows(extract: DataFrame, since: dt.datetime, day: dt.date,
 
 def run_extract_to_bronze(spark: SparkSession, extract: DataFrame, wh: Warehouse, since: dt.datetime,
                           day: dt.date) -> DataFrame:
-    """Copy a legacy pull into the legacy bronze table; a rerun for ``day`` replaces its own load."""
+    """Copy a legacy pull into the legacy part of bronze CRM; a rerun for ``day`` replaces its own load.
+
+    The feed's own landing days lie beside it, so neither load touches the
+    other's rows; the silver job reads both.
+    """
     loaded_at = dt.datetime.now(dt.timezone.utc)
     clean, quarantined = extract_bronze_rows(extract, since, day, loaded_at)
-    path = f"{wh.root}/bronze/crm_legacy_extract"
+    path = wh.legacy_extract
     tables.replace_partitions(clean, path, "_ingest_date", [day], log=wh.write_log,
                               table="bronze.crm_legacy_extract")
     tables.replace_partitions(quarantined, f"{wh.root}/quarantine/crm_legacy_extract", "_ingest_date", [day],

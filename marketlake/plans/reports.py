@@ -191,34 +191,34 @@ def campaign_reach_approx(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------- quality ---
 
 def ad_spend_range_flags(spark: SparkSession, root: str) -> DataFrame:
-    clean = layers.clean_records(spark, root, ADS)
     rule = ADS.rules[2]
-    return flag_rows(clean, check_range(clean, rule["column"], rule["min"], rule["max"]), "range_check",
+    outside = check_range(rule["column"], rule["min"], rule["max"])
+    return flag_rows(layers.clean_records(spark, root, ADS, where=outside), "range_check",
                      ["campaign_id", "channel", "report_date", "spend_usd", "source_file", "line_no"])
 
 
 def crm_stage_value_flags(spark: SparkSession, root: str) -> DataFrame:
-    clean = layers.clean_records(spark, root, CRM)
-    return flag_rows(clean, check_allowed_values(clean, "stage", CRM_STAGES), "allowed_values",
+    unknown = check_allowed_values("stage", CRM_STAGES)
+    return flag_rows(layers.clean_records(spark, root, CRM, where=unknown), "allowed_values",
                      ["lead_id", "stage", "stage_change_ts", "source_file", "line_no"])
 
 
 def email_event_type_flags(spark: SparkSession, root: str) -> DataFrame:
-    clean = layers.clean_records(spark, root, EMAIL)
-    return flag_rows(clean, check_allowed_values(clean, "event_type", EMAIL_EVENT_TYPES), "allowed_values",
+    unknown = check_allowed_values("event_type", EMAIL_EVENT_TYPES)
+    return flag_rows(layers.clean_records(spark, root, EMAIL, where=unknown), "allowed_values",
                      ["engagement_id", "email_campaign_id", "event_type", "source_file", "line_no"])
 
 
 def crm_campaign_orphans(spark: SparkSession, root: str) -> DataFrame:
-    clean = layers.clean_records(spark, root, CRM)
+    clean = layers.clean_records(spark, root, CRM, where=F.col("campaign_id").isNotNull())
     orphans = orphan_references(clean, "campaign_id", layers.campaigns(spark, root), "campaign_id",
                                 count_distinct="lead_id")
     return orphans.select("campaign_id", "records", "leads", F.lit("referential_integrity").alias("rule"))
 
 
 def web_freshness_alert(spark: SparkSession, root: str, as_of: datetime) -> DataFrame:
-    clean = layers.clean_records(spark, root, WEB)
-    landed = clean.where(F.col("landed_at") <= F.lit(as_of).cast("timestamp"))
+    # Copies of a record do not change the newest time.
+    landed = layers.clean_records(spark, root, WEB, distinct=False, where=F.col("landed_at") <= F.lit(as_of).cast("timestamp"))
     return check_freshness(landed, "event_ts", 3, as_of)
 
 
@@ -239,9 +239,9 @@ def feed_rule_report(spark: SparkSession, root: str) -> DataFrame:
             elif rule["rule"] == "uniqueness":
                 aggs["uniqueness"] = F.count_if(~bad) - F.count_distinct(F.when(~bad, F.struct(*rule["columns"])))
             elif rule["rule"] == "range_check":
-                aggs["range_check"] = F.count_if(~bad & check_range(recs, rule["column"], rule["min"], rule["max"]))
+                aggs["range_check"] = F.count_if(~bad & check_range(rule["column"], rule["min"], rule["max"]))
             elif rule["rule"] == "allowed_values":
-                aggs["allowed_values"] = F.count_if(~bad & check_allowed_values(recs, rule["column"], rule["values"]))
+                aggs["allowed_values"] = F.count_if(~bad & check_allowed_values(rule["column"], rule["values"]))
         counted = recs.agg(*[v.cast("long").alias(k) for k, v in aggs.items()])
         actions = {r["rule"]: r["action"] for r in c.rules}
         rows = [

@@ -159,9 +159,17 @@ def partition_values(spark: SparkSession, path: str, part_col: str) -> set[str]:
     return {unquote(n[len(prefix):]) for n in names if n.startswith(prefix)}
 
 
+def _spread(rows: DataFrame, part_col: str, files: dict[str, int]) -> DataFrame:
+    """Deal each partition value's rows over its number of tasks, by a hash of the whole row."""
+    numbers = F.create_map(*[F.lit(x) for item in files.items() for x in item])
+    value = F.coalesce(F.col(part_col).cast("string"), F.lit(NULL_PARTITION))
+    slot = F.pmod(F.xxhash64(*rows.columns), numbers[value])
+    return rows.repartition(sum(files.values()), part_col, slot)
+
+
 def replace_partitions(df: DataFrame, path: str, part_col: str, values: Iterable, log: str | None = None,
                        table: str | None = None, max_records_per_file: int | None = None,
-                       staged: bool = True) -> None:
+                       staged: bool = True, files: dict[str, int] | None = None) -> None:
     """Make the partitions ``values`` of ``path`` hold exactly the rows of ``df`` for them.
 
     Rows of ``df`` outside ``values`` are ignored; partitions outside
@@ -172,7 +180,8 @@ def replace_partitions(df: DataFrame, path: str, part_col: str, values: Iterable
 
     Rows are written through a ``rebalance`` on the partition column:
     adaptive execution gathers each value's rows into few tasks (few files
-    per partition) and splits a value too large for one task.
+    per partition) and splits a value too large for one task.  ``files``
+    instead fixes over how many files each value's rows are spread.
     """
     spark = df.sparkSession
     wanted = sorted({_partition_literal(v) for v in values})
@@ -191,7 +200,7 @@ def replace_partitions(df: DataFrame, path: str, part_col: str, values: Iterable
     else:
         # Nothing to clear: the write alone decides which partitions appear.
         present = None
-    rows = rows.hint("rebalance", part_col)
+    rows = _spread(rows, part_col, files) if files else rows.hint("rebalance", part_col)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part_col)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
@@ -250,23 +259,24 @@ def compact(spark: SparkSession, path: str, part_col: str, rows_per_file: int, s
             log: str | None = None, table: str | None = None) -> None:
     """Rewrite partitions into files of at most ``rows_per_file`` rows, changing no row.
 
-    Only partitions that need it are rewritten: those with more than one
-    data file or a file above the bound.  Per-file row counts come from a
-    scan that reads no column data (Parquet footers hold the counts).
-    ``rebalance`` keeps each partition's rows together while letting
-    adaptive execution split a very large partition over several tasks.
+    Only partitions that need it are rewritten: those with over twice as
+    many files as their rows fill, or with a file above the bound.  What a
+    run has written meets both, so the next run leaves it alone.  Per-file
+    row counts come from a scan that reads no column data (Parquet footers
+    hold the counts).
     """
     df = read(spark, path, schema)
     per_file = df.groupBy(part_col, F.input_file_name().alias("_file")).agg(F.count(F.lit(1)).alias("_rows"))
+    full_files = F.ceil(F.sum("_rows") / rows_per_file).cast("int")
     needs = (
         per_file.groupBy(part_col)
-        .agg(F.count(F.lit(1)).alias("_files"), F.max("_rows").alias("_max_rows"))
-        .where((F.col("_files") > 1) | (F.col("_max_rows") > rows_per_file))
+        .agg(F.count(F.lit(1)).alias("_files"), F.max("_rows").alias("_max_rows"), full_files.alias("_full_files"))
+        .where((F.col("_files") > 2 * F.col("_full_files")) | (F.col("_max_rows") > rows_per_file))
     )
-    parts = [r[0] for r in needs.select(part_col).collect()]
-    if parts:
-        replace_partitions(df, path, part_col, parts, max_records_per_file=rows_per_file)
-    log_write(spark, log, table or path, "OPTIMIZE", len(parts))
+    files = {_partition_literal(r[part_col]): r["_full_files"] for r in needs.collect()}
+    if files:
+        replace_partitions(df, path, part_col, files, max_records_per_file=rows_per_file, files=files)
+    log_write(spark, log, table or path, "OPTIMIZE", len(files))
 
 
 def cluster_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.contracts import FeedContract
@@ -43,15 +43,19 @@ def for_landing_days(records: DataFrame, days: Iterable[date | str] | None) -> D
 
 
 def feed_records(spark: SparkSession, root: str, contract: FeedContract,
-                 days: Iterable[date | str] | None = None, distinct: bool = True) -> DataFrame:
+                 days: Iterable[date | str] | None = None, distinct: bool = True,
+                 where: Column | None = None) -> DataFrame:
     """Typed records of a JSON feed's landed table, one row per record.
 
     Columns are selected in contract order, so anything beyond the contract
     is dropped and Parquet reads only the columns the feed declares.  With
     ``distinct=False`` a file listed twice keeps its copies; callers that
     keep one row per key anyway (copies are identical) skip that shuffle.
+    ``where`` picks records before copies are removed, so only those are
+    shuffled and the condition can reach the scan.
     """
     landed = read_table(spark, root, contract.landed_table)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in contract.landed_schema.fields]
     typed = for_landing_days(landed.select(*cols), days)
+    typed = typed if where is None else typed.where(where)
     return distinct_records(typed) if distinct else typed

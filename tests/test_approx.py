@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.operators.marts import approx_distinct
 from marketlake.plans import standard
 
 
@@ -42,3 +43,11 @@ def test_campaign_reach_approx(spark, data_dir, dataset):
     joined = approx.join(exact, "utm_campaign_id", "full_outer").collect()
     assert all(r["events"] == r["exact_events"] for r in joined)
     _check([(r["reach_approx"], r["exact_reach"]) for r in joined])
+
+
+def test_many_groups_of_99_ids_are_counted_exactly(spark):
+    # One of the ids is the empty string; a null is no id.
+    ids = F.when(F.col("id") % 100 == 0, "").when(F.col("id") % 100 != 1, F.col("id").cast("string"))
+    rows = spark.range(20_000 * 100).select(F.floor(F.col("id") / 100).alias("g"), ids.alias("visitor"))
+    counts = rows.groupBy("g").agg(approx_distinct("visitor").alias("n")).groupBy("n").count().collect()
+    assert [tuple(r) for r in counts] == [(99, 20_000)]
