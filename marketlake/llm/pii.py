@@ -35,9 +35,10 @@ _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
-_SPACES = re.compile(r"\S+")
 _MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
-_VALUE = re.compile(r"[A-Za-z0-9_+/-]+")
+_SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_+/-"
+_VALUE = re.compile(r"[A-Za-z0-9_+/-]*")
+_AROUND_VALUE = " \t\r\n\"'`=:,;&?<>()[]{}"
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -74,7 +75,7 @@ def find_patterns(text: str) -> list[tuple[str, int, int]]:
 
 
 def labelled_examples(count: int = 1500, seed: int = 1) -> list[tuple[str, list[tuple[int, int]]]]:
-    """Short texts made up for training, half of them with one made-up credential, and its span."""
+    """Short texts made up for training, half of them with made-up credentials, and their spans."""
     rng = random.Random(seed)
     letters, hexes = "abcdefghijklmnopqrstuvwxyz", "0123456789abcdef"
     mixed = letters + letters.upper() + "0123456789" * 2 + "_-"
@@ -88,15 +89,29 @@ def labelled_examples(count: int = 1500, seed: int = 1) -> list[tuple[str, list[
         lambda: draw(letters, 15, 35) + str(rng.randint(0, 99)),
     ]
     names = ["token", "api_key", "secret", "password", "access_token", "API-KEY", "client_secret", "Authorization: Bearer"]
+    bodies = [lambda: draw(hexes, 24, 64), lambda: draw(hexes, 32, 40), lambda: draw(mixed, 20, 44), lambda: ".".join(draw(mixed, 12, 24) for _ in range(3))]
+    # How fields are written without blanks: before all, after a name, after its value, between fields, after all.
+    packed = [('{"', '":"', '"', ',"', "}"), ("?", "=", "", "&", ""), ("", "='", "'", ";", ";"), ("{", ':"', '"', ",", "}")]
+    plain = [lambda: draw(letters, 2, 9), lambda: str(rng.randint(0, 99999)), lambda: draw(letters, 2, 6) + "-" + draw(letters, 2, 6)]
     out = []
     for k in range(count):
         before = " ".join(word() for _ in range(rng.randint(0, 6)))[-rng.randint(1, 40) :]
         after = " ".join(word() for _ in range(rng.randint(0, 6)))
-        if k % 2:
-            body = rng.choice([lambda: draw(hexes, 24, 64), lambda: draw(hexes, 32, 40), lambda: draw(mixed, 20, 44)])()
+        if k % 4 == 1:
+            body = rng.choice(bodies)()
             quote = rng.choice(['"', '"', "'", ""])
             lead = f"{before} {rng.choice(names)}{rng.choice([' = ', '=', ': ', ' '])}{quote}"
             text, spans = f"{lead}{body}{quote} {after}", [(len(lead), len(lead) + len(body))]
+        elif k % 4 == 3:
+            opening, middle, closing, between, last = rng.choice(packed)
+            text, spans = f"{before} {opening}", []
+            for n in range(rng.randint(1, 4)):
+                secret = rng.random() < 0.6
+                body = rng.choice(bodies if secret else plain)()
+                text += (between if n else "") + (rng.choice(names[:-1]) if secret else draw(letters, 2, 9)) + middle
+                spans += [(len(text), len(text) + len(body))] if secret else []
+                text += body + closing
+            text += f"{last} {after}"
         else:
             text, spans = f"{before} {rng.choice(harmless)()} {after} {rng.choice(harmless)()}", []
         out.append((text, spans))
@@ -137,6 +152,52 @@ def _stretches(text: str) -> list[tuple[int, int]]:
     return out
 
 
+def _values(text: str, tags: np.ndarray, offset: int) -> list[tuple[int, int]]:
+    """The value under each run of tags. The tagger may miss an edge by a few characters; a value ends where its symbols end."""
+    inside = np.concatenate([[0], tags, [0]])
+    starts = np.flatnonzero((inside[1:-1] == 1) | (inside[1:-1] > 0) & (inside[:-2] == 0))
+    stops = np.flatnonzero((inside[1:-1] > 0) & (inside[2:] != 2)) + 1
+    out: list[tuple[int, int]] = []
+    for start, stop in zip((starts + offset).tolist(), (stops + offset).tolist(), strict=True):
+        while start < stop and text[start] in _AROUND_VALUE:
+            start += 1
+        while start < stop and text[stop - 1] in _AROUND_VALUE:
+            stop -= 1
+        free = out[-1][1] if out else 0
+        if start == stop or stop <= free:
+            continue
+        while start > free and text[start] in _SYMBOLS and text[start - 1] in _SYMBOLS:
+            start -= 1
+        if text[stop - 1] in _SYMBOLS:
+            stop = _VALUE.match(text, stop).end()
+        if out and start <= free:
+            start = out.pop()[0]
+        out.append((start, stop))
+    return out
+
+
+def _values(text: str, tags: np.ndarray, offset: int) -> list[tuple[int, int]]:
+    """The value under each run of tags. The tagger may miss an edge by a few characters; a value ends where its symbols end."""
+    inside = np.concatenate([[0], tags, [0]])
+    starts = np.flatnonzero((inside[1:-1] == 1) | (inside[1:-1] > 0) & (inside[:-2] == 0))
+    stops = np.flatnonzero((inside[1:-1] > 0) & (inside[2:] != 2)) + 1
+    out: list[tuple[int, int]] = []
+    for start, stop in zip((starts + offset).tolist(), (stops + offset).tolist(), strict=True):
+        while start < stop and text[start] in _AROUND_VALUE:
+            start += 1
+        while start < stop and text[stop - 1] in _AROUND_VALUE:
+            stop -= 1
+        if start == stop:
+            continue
+        while start and text[start] in _SYMBOLS and text[start - 1] in _SYMBOLS:
+            start -= 1
+        stop = _VALUE.match(text, stop).end() if text[stop - 1] in _SYMBOLS else stop
+        if out and start < out[-1][1]:
+            start, stop = out[-1][0], max(stop, out.pop()[1])
+        out.append((start, stop))
+    return out
+
+
 def find_credentials(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int]]]:
     """``secret`` spans of each text."""
     found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
@@ -155,15 +216,9 @@ def find_credentials(texts: list[str], tagger: Tagger) -> list[list[tuple[str, i
             tags = tagger.decode(total[: b - a, :3] / total[: b - a, 3:])
             if not tags.any():
                 continue
-            for m in _SPACES.finditer(texts[k], a, b):
-                own = np.flatnonzero(tags[m.start() - a : m.end() - a])
-                if len(own) < LEAST_SECRET:
-                    continue
-                # The tagger may miss an edge by a few characters; a value ends where its symbols end.
-                middle = m.start() + int(own[len(own) // 2])
-                for body in _VALUE.finditer(texts[k], m.start(), m.end()):
-                    if body.start() <= middle < body.end() and len(body[0]) >= LEAST_SECRET and _MIXED.search(body[0]):
-                        found[k].append(("secret", *body.span()))
+            for start, stop in _values(texts[k], tags, a):
+                if stop - start >= LEAST_SECRET and _MIXED.search(texts[k], start, stop):
+                    found[k].append(("secret", start, stop))
 
     part, size = [], 0
     for k, text in enumerate(texts):

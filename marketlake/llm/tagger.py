@@ -56,9 +56,31 @@ class Tagger:
         return states, tape
 
     def emissions(self, codes: np.ndarray) -> np.ndarray:
-        """Tag scores (batch, time, tags)."""
-        states, _ = self._run(codes)
-        return np.concatenate([states[0], states[1][:, ::-1]], axis=2) @ self.weights["output"] + self.weights["bias"]
+        """Tag scores (batch, time, tags). Each gate lies in one piece, and one ``tanh`` serves all four."""
+        h, (n, time), w = self.hidden, codes.shape, self.weights
+        # sigmoid(x) = (tanh(x / 2) + 1) / 2
+        half = np.array([0.5, 0.5, 0.5, 1], np.float32)[:, None, None]
+        steps = np.ascontiguousarray(codes.T)
+        total = np.tile(w["bias"], (time, n, 1))
+        gates, inputs = np.empty((2, 4, n, h), np.float32)
+        for d in (0, 1):
+            table, recurrent = (np.ascontiguousarray(w[k][d].reshape(-1, 4, h).transpose(1, 0, 2) * half) for k in ("input", "recurrent"))
+            state, cell = np.zeros((2, n, h), np.float32)
+            for t in range(time) if d == 0 else reversed(range(time)):
+                np.matmul(state, recurrent, out=gates)
+                table.take(steps[t], axis=1, out=inputs, mode="clip")
+                gates += inputs
+                np.tanh(gates, out=gates)
+                gates[:3] *= 0.5
+                gates[:3] += 0.5
+                keep, write, show, new = gates
+                cell *= keep
+                new *= write
+                cell += new
+                np.tanh(cell, out=state)
+                state *= show
+                total[t] += state @ w["output"][d * h : (d + 1) * h]
+        return total.transpose(1, 0, 2)
 
     def _gradients(self, codes: np.ndarray, tags: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean negative log-likelihood of ``tags``."""
@@ -81,7 +103,7 @@ class Tagger:
         d_joined = d_scores @ w["output"].T
         d_states = np.stack([d_joined[..., :h], d_joined[:, ::-1, h:]])
         both = np.stack([codes, codes[:, ::-1]])
-        out |= {"input": np.zeros_like(w["input"]), "recurrent": np.zeros_like(w["recurrent"])}
+        out["recurrent"], by_step = np.zeros_like(w["recurrent"]), np.empty((2, n, time, 4 * h), np.float32)
         d_state = d_cell = np.zeros((2, n, h), np.float32)
         for t in reversed(range(time)):
             state, cell, keep, write, show, new, squashed = tape[t]
@@ -91,10 +113,11 @@ class Tagger:
                 d_cell * cell * keep * (1 - keep), d_cell * new * write * (1 - write),
                 d_state * squashed * show * (1 - show), d_cell * write * (1 - new**2),
             ], axis=2)
-            for d in (0, 1):
-                np.add.at(out["input"][d], both[d, :, t], d_gates[d])
+            by_step[:, :, t] = d_gates
             out["recurrent"] += state.transpose(0, 2, 1) @ d_gates
             d_state, d_cell = d_gates @ w["recurrent"].transpose(0, 2, 1), d_cell * keep
+        seen = (both.reshape(2, 1, -1) == np.arange(SYMBOLS)[:, None]).astype(np.float32)
+        out["input"] = seen @ by_step.reshape(2, n * time, -1)
         return out
 
     def fit(self, codes: np.ndarray, tags: np.ndarray, steps: int = 160, batch: int = 64, rate: float = 0.03, seed: int = 0) -> None:

@@ -68,6 +68,19 @@ def test_tagger_finds_unseen_credentials():
     assert right >= 0.97 * len(examples)
 
 
+def test_every_credential_in_text_without_blanks_is_found():
+    # Credentials made up for the test.
+    one, two, parts = "9f8e7d6c5b4a39281706f5e4d3c2b1a0", "Zk3vQ8mLx2Pw7RtYb5NcJ4Hd", "eyJh4bGciOiJ9.Q1w2E3r4T5y6U7i8.z9X8c7V6b5N4m3"
+    texts = {
+        f'{{"token":"{one}","api_key":"{two}"}}': [one, two],
+        f"https://www.example.com/a?token={one}&lang=en&api_key={two}": [one, two],
+        f"token='{two}';secret='{one}';": [two, one],
+        f'{{"access_token":"{parts}","id":"12"}}': [parts],
+    }
+    found = pii.find_credentials(list(texts), pii.default_tagger())
+    assert [[t[a:b] for _, a, b in own] for t, own in zip(texts, found, strict=True)] == list(texts.values())
+
+
 def test_spans_cross_window_edges_and_redaction_keeps_the_rest(spark):
     secret = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567"  # made up
     texts = [*odd_texts(), *(f"{'word ' * k}token = \"{secret}\" then mail me.{k}@example.com {'12 ' * k}" for k in range(30))]
