@@ -2,10 +2,10 @@
 
 Mail addresses, IPv4 addresses, card numbers and international phone numbers have fixed
 forms and are found by pattern. Credentials (tokens, keys, passwords) have none: a
-character tagger, trained from labelled spans, finds them. It looks at every stretch of
-text around a digit, as a credential without one is not claimed. The stretch is scored in
-overlapping windows; their scores are blended, windows weighing most in their middle, and
-decoded once over the whole stretch, so no span breaks at a window's edge.
+character tagger, trained from labelled spans, finds them by what they look like and what
+stands around them. Every text is scored whole, in overlapping windows; their scores are
+blended, windows weighing most in their middle, and decoded once over the whole text, so
+no span breaks at a window's edge.
 
 A null or empty text holds nothing. Each row is judged by itself. Offsets count characters.
 """
@@ -25,17 +25,15 @@ from pyspark.sql import functions as F
 from marketlake.llm.tagger import Tagger, encode
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-WINDOW, STRIDE, AROUND = 64, 32, 40
+WINDOW, STRIDE = 64, 32
 WINDOWS_AT_ONCE = 1024
-LEAST_SECRET = 16
+CHARS_AT_ONCE = 16 * WINDOWS_AT_ONCE * STRIDE
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # No match can begin inside a run of digits whose beginning has none.
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_DIGITS = re.compile(r"[0-9]+")
-_MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
 _SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_+/-"
 _VALUE = re.compile(r"[A-Za-z0-9_+/-]*")
 _AROUND_VALUE = " \t\r\n\"'`=:,;&?<>()[]{}"
@@ -74,40 +72,56 @@ def find_patterns(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def labelled_examples(count: int = 1500, seed: int = 1) -> list[tuple[str, list[tuple[int, int]]]]:
+def labelled_examples(count: int = 6000, seed: int = 1) -> list[tuple[str, list[tuple[int, int]]]]:
     """Short texts made up for training, half of them with made-up credentials, and their spans."""
     rng = random.Random(seed)
     letters, hexes = "abcdefghijklmnopqrstuvwxyz", "0123456789abcdef"
-    mixed = letters + letters.upper() + "0123456789" * 2 + "_-"
+    cased = letters + letters.upper()
+    mixed = cased + "0123456789" * 2 + "_-"
     draw = lambda symbols, low, high: "".join(rng.choices(symbols, k=rng.randint(low, high)))
-    word = lambda: draw("eeeaaooiiunrstldmhcgpbvzß" + "éñüè", 1, 12) + rng.choice(["", "", "", ",", ".", "###", "!!"])
+    ends = ["", "", "", "", ",", ".", "###", "!!", "***", "$$$", "%%%", "&&&", ":", "?", ")", "\n", "'s"]
+    names = ["token", "api_key", "secret", "password", "access_token", "API-KEY", "client_secret", "Authorization: Bearer"]
+
+    def word() -> str:
+        own = draw(rng.choice(["eeeaaooiiunrstldmhcgpbvzß" + "éñüè", "eeeaonrstdhl", letters]), 1, 12)
+        kind = rng.random()
+        own = own.capitalize() if kind < 0.1 else own.upper() if kind < 0.15 else draw("日本語テキスト🎉«»–", 1, 8) if kind < 0.18 else own
+        if kind > 0.94:
+            # Prose also speaks of passwords, and has words that look much like the names above.
+            own = rng.choice(names[:4])
+            own = own if kind > 0.98 else own[: rng.randint(1, 5)] + draw("eaonrstdh", 1, 5)
+        return own + rng.choice(ends)
+
+    prose = lambda low, high: " ".join(word() for _ in range(rng.randint(low, high)))
     harmless = [
         lambda: str(rng.randint(0, 99999)), lambda: f"{rng.randint(1, 31)}.{rng.randint(1, 12)}.{rng.randint(1900, 2100)}",
         lambda: ".".join(str(rng.randint(0, 255)) for _ in range(4)), lambda: draw("0123456789", 12, 19),
         lambda: f"+1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}", lambda: f"{draw(letters, 3, 9)}{rng.randint(1, 99)}@{draw(letters, 3, 9)}.example.com",
         lambda: f"https://{draw(letters, 3, 12)}.example.com/{draw(letters, 2, 9)}/{rng.randint(1, 9999)}", lambda: f"Version {rng.randint(1, 9)}.{rng.randint(0, 9)}",
-        lambda: draw(letters, 15, 35) + str(rng.randint(0, 99)),
+        lambda: draw(letters, 15, 35) + str(rng.randint(0, 99)), lambda: prose(8, 14), lambda: prose(8, 14), lambda: draw(letters, 12, 40),
+        lambda: f"{draw(letters, 2, 9)}{rng.choice([' = ', '=', ': '])}{draw(letters, 2, 12)}", lambda: f'{draw(letters, 2, 9)} = "{draw(letters, 2, 12)}"',
+        lambda: f"<|{draw(cased, 4, 12)}|>", lambda: draw("#*%$&!-=.", 3, 30),
     ]
-    names = ["token", "api_key", "secret", "password", "access_token", "API-KEY", "client_secret", "Authorization: Bearer"]
-    bodies = [lambda: draw(hexes, 24, 64), lambda: draw(hexes, 32, 40), lambda: draw(mixed, 20, 44), lambda: ".".join(draw(mixed, 12, 24) for _ in range(3))]
+    long = [lambda: draw(hexes, 24, 64), lambda: draw(hexes, 32, 40), lambda: draw(mixed, 20, 44), lambda: ".".join(draw(mixed, 12, 24) for _ in range(3))]
+    short = [lambda: draw(mixed[:-2], 6, 14), lambda: draw(letters, 6, 14), lambda: draw(cased, 8, 40), lambda: draw(letters, 4, 9) + str(rng.randint(0, 9999))]
     # How fields are written without blanks: before all, after a name, after its value, between fields, after all.
     packed = [('{"', '":"', '"', ',"', "}"), ("?", "=", "", "&", ""), ("", "='", "'", ";", ";"), ("{", ':"', '"', ",", "}")]
     plain = [lambda: draw(letters, 2, 9), lambda: str(rng.randint(0, 99999)), lambda: draw(letters, 2, 6) + "-" + draw(letters, 2, 6)]
     out = []
     for k in range(count):
-        before = " ".join(word() for _ in range(rng.randint(0, 6)))[-rng.randint(1, 40) :]
-        after = " ".join(word() for _ in range(rng.randint(0, 6)))
+        before, after = prose(0, 6)[-rng.randint(1, 40) :], prose(0, 6)
         if k % 4 == 1:
-            body = rng.choice(bodies)()
-            quote = rng.choice(['"', '"', "'", ""])
-            lead = f"{before} {rng.choice(names)}{rng.choice([' = ', '=', ': ', ' '])}{quote}"
+            # Only a long value is told from prose when no sign of assignment leads to it.
+            kinds, signs = rng.choice([(long, [" = ", "=", ": ", " "]), (short, [" = ", "=", ": "])])
+            body, quote = rng.choice(kinds)(), rng.choice(['"', '"', "'", ""])
+            lead = f"{before} {rng.choice(names)}{rng.choice(signs)}{quote}"
             text, spans = f"{lead}{body}{quote} {after}", [(len(lead), len(lead) + len(body))]
         elif k % 4 == 3:
             opening, middle, closing, between, last = rng.choice(packed)
             text, spans = f"{before} {opening}", []
             for n in range(rng.randint(1, 4)):
                 secret = rng.random() < 0.6
-                body = rng.choice(bodies if secret else plain)()
+                body = rng.choice(long + short if secret else plain)()
                 text += (between if n else "") + (rng.choice(names[:-1]) if secret else draw(letters, 2, 9)) + middle
                 spans += [(len(text), len(text) + len(body))] if secret else []
                 text += body + closing
@@ -118,17 +132,23 @@ def labelled_examples(count: int = 1500, seed: int = 1) -> list[tuple[str, list[
     return out
 
 
-def train(examples: list[tuple[str, list[tuple[int, int]]]], steps: int = 160) -> Tagger:
+def _padded(texts: list[str]) -> np.ndarray:
+    """The symbols of all texts, each filled up to whole strides, with a stride of padding before, between and after them."""
+    return np.concatenate([encode("", STRIDE)] + [encode(t, (-(-len(t) // STRIDE) + 1) * STRIDE) for t in texts])
+
+
+def train(examples: list[tuple[str, list[tuple[int, int]]]], steps: int = 900) -> Tagger:
     """Fit a tagger on windows cut at random from labelled texts."""
     rng = random.Random(0)
     codes, tags = [], []
     for text, spans in examples:
-        own = np.zeros(max(len(text), WINDOW), np.int64)
+        row = _padded([text])
+        own = np.zeros(len(row), np.int64)
         for start, stop in spans:
-            own[start:stop] = 2
-            own[start] = 1
+            own[STRIDE + start : STRIDE + stop] = 2
+            own[STRIDE + start] = 1
         at = rng.randint(0, len(own) - WINDOW)
-        codes.append(encode(text, len(own))[at : at + WINDOW])
+        codes.append(row[at : at + WINDOW])
         tags.append(own[at : at + WINDOW])
     tagger = Tagger()
     tagger.fit(np.array(codes), np.array(tags), steps)
@@ -140,25 +160,13 @@ def default_tagger() -> Tagger:
     return train(labelled_examples())
 
 
-def _stretches(text: str) -> list[tuple[int, int]]:
-    """What lies near a digit, overlapping parts joined."""
-    out: list[tuple[int, int]] = []
-    for m in _DIGITS.finditer(text):
-        start, stop = max(0, m.start() - AROUND), min(len(text), m.end() + AROUND)
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], stop)
-        else:
-            out.append((start, stop))
-    return out
-
-
-def _values(text: str, tags: np.ndarray, offset: int) -> list[tuple[int, int]]:
+def _values(text: str, tags: np.ndarray) -> list[tuple[int, int]]:
     """The value under each run of tags. The tagger may miss an edge by a few characters; a value ends where its symbols end."""
     inside = np.concatenate([[0], tags, [0]])
     starts = np.flatnonzero((inside[1:-1] == 1) | (inside[1:-1] > 0) & (inside[:-2] == 0))
     stops = np.flatnonzero((inside[1:-1] > 0) & (inside[2:] != 2)) + 1
     out: list[tuple[int, int]] = []
-    for start, stop in zip((starts + offset).tolist(), (stops + offset).tolist(), strict=True):
+    for start, stop in zip(starts.tolist(), stops.tolist(), strict=True):
         while start < stop and text[start] in _AROUND_VALUE:
             start += 1
         while start < stop and text[stop - 1] in _AROUND_VALUE:
@@ -176,13 +184,13 @@ def _values(text: str, tags: np.ndarray, offset: int) -> list[tuple[int, int]]:
     return out
 
 
-def _values(text: str, tags: np.ndarray, offset: int) -> list[tuple[int, int]]:
+def _values(text: str, tags: np.ndarray) -> list[tuple[int, int]]:
     """The value under each run of tags. The tagger may miss an edge by a few characters; a value ends where its symbols end."""
     inside = np.concatenate([[0], tags, [0]])
     starts = np.flatnonzero((inside[1:-1] == 1) | (inside[1:-1] > 0) & (inside[:-2] == 0))
     stops = np.flatnonzero((inside[1:-1] > 0) & (inside[2:] != 2)) + 1
     out: list[tuple[int, int]] = []
-    for start, stop in zip((starts + offset).tolist(), (stops + offset).tolist(), strict=True):
+    for start, stop in zip(starts.tolist(), stops.tolist(), strict=True):
         while start < stop and text[start] in _AROUND_VALUE:
             start += 1
         while start < stop and text[stop - 1] in _AROUND_VALUE:
@@ -201,47 +209,43 @@ def _values(text: str, tags: np.ndarray, offset: int) -> list[tuple[int, int]]:
 def find_credentials(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int]]]:
     """``secret`` spans of each text."""
     found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-    weight = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1)).astype(np.float32)[:, None]
-
-    def settle(part: list[tuple[int, int, int]]) -> None:
-        codes = [encode(texts[k][a:b], max(b - a, WINDOW)) for k, a, b in part]
-        places = [(n, at) for n, c in enumerate(codes) for at in [*range(0, len(c) - WINDOW, STRIDE), len(c) - WINDOW]]
-        blended = [np.zeros((len(c), 4), np.float32) for c in codes]
-        for first in range(0, len(places), WINDOWS_AT_ONCE):
-            own = places[first : first + WINDOWS_AT_ONCE]
-            scores = tagger.emissions(np.stack([codes[n][at : at + WINDOW] for n, at in own]))
-            for (n, at), s in zip(own, scores, strict=True):
-                blended[n][at : at + WINDOW] += np.concatenate([s * weight, weight], axis=1)
-        for (k, a, b), total in zip(part, blended, strict=True):
-            tags = tagger.decode(total[: b - a, :3] / total[: b - a, 3:])
-            if not tags.any():
-                continue
-            for start, stop in _values(texts[k], tags, a):
-                if stop - start >= LEAST_SECRET and _MIXED.search(texts[k], start, stop):
-                    found[k].append(("secret", start, stop))
+    weight = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1)).astype(np.float32)[:, None] / (STRIDE + 1)
+
+    def settle(part: list[int]) -> None:
+        codes = _padded([texts[k] for k in part]).reshape(-1, STRIDE)
+        blended = np.zeros((len(codes), STRIDE, 3), np.float32)
+        # A window is two strides side by side, so each stride of a text lies in two windows.
+        for first in range(0, len(codes) - 1, WINDOWS_AT_ONCE):
+            last = min(first + WINDOWS_AT_ONCE, len(codes) - 1)
+            scores = tagger.emissions(np.concatenate([codes[first:last], codes[first + 1 : last + 1]], axis=1)) * weight
+            blended[first:last] += scores[:, :STRIDE]
+            blended[first + 1 : last + 1] += scores[:, STRIDE:]
+        at, flat = STRIDE, blended.reshape(-1, 3)
+        for k in part:
+            tags = tagger.decode(flat[at : at + len(texts[k])])
+            if tags.any():
+                found[k] = [("secret", *span) for span in _values(texts[k], tags)]
+            at += (-(-len(texts[k]) // STRIDE) + 1) * STRIDE
 
     part, size = [], 0
     for k, text in enumerate(texts):
-        for a, b in _stretches(text):
-            part.append((k, a, b))
-            size += b - a + WINDOW
-            if size >= WINDOWS_AT_ONCE * STRIDE:
-                settle(part)
-                part, size = [], 0
+        if text:
+            part.append(k)
+            size += len(text)
+        if size >= CHARS_AT_ONCE:
+            settle(part)
+            part, size = [], 0
     if part:
         settle(part)
     return found
 
 
 def _spans(texts: pa.Array, tagger: Tagger) -> list[list[tuple[str, int, int]]]:
-    """All spans of each text, patterns first. Only texts with a digit or ``@`` become Python strings."""
+    """All spans of each text, patterns first. Every pattern has a digit or ``@``."""
     texts = pc.fill_null(texts, "")
-    marked = np.flatnonzero(pc.match_substring_regex(texts, "[0-9@]").to_numpy(zero_copy_only=False))
-    out: list[list[tuple[str, int, int]]] = [[] for _ in range(len(texts))]
-    own = texts.take(pa.array(marked)).to_pylist()
-    for k, text, more in zip(marked.tolist(), own, find_credentials(own, tagger), strict=True):
-        out[k] = find_patterns(text) + more
-    return out
+    marked = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
+    own = texts.to_pylist()
+    return [(find_patterns(text) if m else []) + more for text, m, more in zip(own, marked, find_credentials(own, tagger), strict=True)]
 
 
 def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tagger: Tagger | None = None) -> DataFrame:

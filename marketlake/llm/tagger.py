@@ -58,28 +58,29 @@ class Tagger:
     def emissions(self, codes: np.ndarray) -> np.ndarray:
         """Tag scores (batch, time, tags). Each gate lies in one piece, and one ``tanh`` serves all four."""
         h, (n, time), w = self.hidden, codes.shape, self.weights
-        # sigmoid(x) = (tanh(x / 2) + 1) / 2
+        # sigmoid(x) = (tanh(x / 2) + 1) / 2. The outer halves are taken once: on the cell and on what reads the state.
         half = np.array([0.5, 0.5, 0.5, 1], np.float32)[:, None, None]
         steps = np.ascontiguousarray(codes.T)
         total = np.tile(w["bias"], (time, n, 1))
         gates, inputs = np.empty((2, 4, n, h), np.float32)
         for d in (0, 1):
             table, recurrent = (np.ascontiguousarray(w[k][d].reshape(-1, 4, h).transpose(1, 0, 2) * half) for k in ("input", "recurrent"))
+            recurrent, output = recurrent / 2, w["output"][d * h : (d + 1) * h] / 2
             state, cell = np.zeros((2, n, h), np.float32)
             for t in range(time) if d == 0 else reversed(range(time)):
                 np.matmul(state, recurrent, out=gates)
                 table.take(steps[t], axis=1, out=inputs, mode="clip")
                 gates += inputs
                 np.tanh(gates, out=gates)
-                gates[:3] *= 0.5
-                gates[:3] += 0.5
+                gates[:3] += 1
                 keep, write, show, new = gates
                 cell *= keep
                 new *= write
                 cell += new
+                cell *= 0.5
                 np.tanh(cell, out=state)
                 state *= show
-                total[t] += state @ w["output"][d * h : (d + 1) * h]
+                total[t] += state @ output
         return total.transpose(1, 0, 2)
 
     def _gradients(self, codes: np.ndarray, tags: np.ndarray) -> dict[str, np.ndarray]:
@@ -135,14 +136,39 @@ class Tagger:
                 self.weights[k] = (self.weights[k] - rate * (1 - (step - 1) / steps) * move).astype(np.float32)
 
     def decode(self, scores: np.ndarray) -> np.ndarray:
-        """The best tag sequence (Viterbi) for the scores (time, tags) of one stretch."""
-        moves, back = self.weights["transitions"], np.zeros(scores.shape, np.int64)
-        best = scores[0]
-        for t in range(1, len(scores)):
-            ways = best[:, None] + moves
-            back[t] = ways.argmax(axis=0)
-            best = ways.max(axis=0) + scores[t]
-        tags = [int(best.argmax())]
-        for t in range(len(scores) - 1, 0, -1):
-            tags.append(int(back[t][tags[-1]]))
-        return np.array(tags[::-1])
+        """The best tag sequence (Viterbi) for the scores (time, tags) of one text.
+
+        A run of tags is in the best sequence only if it gains more than it costs to enter
+        and leave it. Where no run can, the tag is outside, and only the rest is searched.
+        """
+        moves = self.weights["transitions"].astype(np.float64)
+        enter, leave, stay = (m.max() - moves[0, 0] for m in (moves[0, 1:], moves[1:, 0], moves[1:, 1:]))
+        gain = (np.maximum(scores[:, 1], scores[:, 2]) - scores[:, 0]).astype(np.float64) + stay
+        gain[0] += max(0, -enter)
+        gain[-1] += max(0, -leave)
+        total = np.cumsum(gain)
+        before = total - gain
+        most = np.maximum.accumulate(total[::-1])[::-1] - np.minimum.accumulate(before)
+        open_ = np.concatenate([[False], most + enter + leave - stay > -1e-3, [False]])
+        tags = np.zeros(len(scores), np.int64)
+        edges = np.flatnonzero(open_[1:] != open_[:-1])
+        for start, stop in edges.reshape(-1, 2).tolist():
+            first, last = max(start - 1, 0), min(stop + 1, len(scores))
+            own = scores[first:last].astype(np.float64)
+            own[: start - first, 1:] = own[len(own) - (last - stop) :, 1:] = -np.inf
+            tags[first:last] = self._search(own, moves)
+        return tags
+
+    def _search(self, scores: np.ndarray, moves: np.ndarray) -> list[int]:
+        (a, b, c), (d, e, f), (g, h, i) = moves.T.tolist()
+        rows = scores.tolist()
+        (x, y, z), back = rows[0], []
+        for p, q, r in rows[1:]:
+            ways = (x + a, y + b, z + c), (x + d, y + e, z + f), (x + g, y + h, z + i)
+            x, y, z = map(max, ways)
+            back.append((ways[0].index(x), ways[1].index(y), ways[2].index(z)))
+            x, y, z = x + p, y + q, z + r
+        tags = [(x, y, z).index(max(x, y, z))]
+        for step in reversed(back):
+            tags.append(step[tags[-1]])
+        return tags[::-1]

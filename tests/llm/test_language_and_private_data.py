@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from marketlake.llm import language, pii
@@ -81,6 +82,23 @@ def test_every_credential_in_text_without_blanks_is_found():
     assert [[t[a:b] for _, a, b in own] for t, own in zip(texts, found, strict=True)] == list(texts.values())
 
 
+def test_short_and_letter_only_credentials_are_found_anywhere():
+    # Credentials made up for the test.
+    long = "a1" + "bQwErTyUiOpAsDfGhJkL" * 4
+    values = ["sunflower", "kX9mQ2", "QwErTyUiOpAsDfGhJkLzXcVbNm", long]
+    texts = [f'{"some words of prose " * n}password = "{v}" and {"more of them " * n}' for v in values for n in (0, 3, 40)]
+    found = pii.find_credentials(texts, pii.default_tagger())
+    assert [[t[a:b] for _, a, b in own] for t, own in zip(texts, found, strict=True)] == [[v] for v in values for _ in range(3)]
+
+
+def test_decoding_equals_searching_the_whole_text():
+    rng, tagger = np.random.default_rng(4), pii.default_tagger()
+    for length in (1, 2, 50, 400):
+        for shift in (0, 3, 8):
+            scores = rng.normal(0, 4, (length, 3)) + [shift, 0, 0]
+            assert tagger.decode(scores).tolist() == tagger._search(scores, tagger.weights["transitions"].astype(float))
+
+
 def test_spans_cross_window_edges_and_redaction_keeps_the_rest(spark):
     secret = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567"  # made up
     texts = [*odd_texts(), *(f"{'word ' * k}token = \"{secret}\" then mail me.{k}@example.com {'12 ' * k}" for k in range(30))]
