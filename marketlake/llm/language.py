@@ -56,9 +56,9 @@ def _trigrams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 def train(labelled: DataFrame, per_language: int = 2000) -> LanguageModel:
     """Fit on ``text, lang`` rows: about ``per_language`` texts of each language, picked by hash."""
     rows = labelled.select(F.lower("lang").alias("lang"), F.col("text").cast("string").alias("text")).where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()}
-    share = F.coalesce(*[F.when(F.col("lang") == k, min(1.0, per_language / n)) for k, n in sizes.items()], F.lit(0.0))
-    picked = rows.where(F.pmod(F.xxhash64(F.lit("train"), "text"), F.lit(1 << 20)) < share * (1 << 20))
+    sizes = rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    chosen = F.pmod(F.xxhash64(F.lit("train"), "text"), F.lit(1 << 20)) < F.col("share") * (1 << 20)
+    picked = rows.join(F.broadcast(sizes), "lang").where(chosen).select("lang", "text")
 
     def count(batches):
         for batch in batches:
@@ -130,34 +130,35 @@ def identify(
 
     # Each text votes for its likeliest language.
     best = F.array_position(F.slice("scores", 1, width - 1), F.array_max(F.slice("scores", 1, width - 1)))
-    votes = scored.where(F.element_at("scores", 1) < 0).select("host", best.alias("best"))
-    tallies = [F.sum((F.col("best") == k + 1).cast("double")).alias(f"n{k}") for k in range(width - 1)]
-    hosts = votes.groupBy("host").agg(*tallies).withColumn("domain", _domain(F.col("host")))
-    sums = [F.sum(f"n{k}").alias(f"d{k}") for k in range(width - 1)]
-    domains = hosts.groupBy("domain").agg(*sums)
-    overall = [x or 0.0 for x in domains.agg(*[F.sum(f"d{k}") for k in range(width - 1)]).first()]
-    total = sum(overall)
-    wide = [(n + 1) / (total + width - 1) for n in overall]
-
-    def smoothed(prefix: str, prior: list) -> list[Column]:
-        own = [F.coalesce(F.col(f"{prefix}{k}"), F.lit(0.0)) for k in range(width - 1)]
-        return [(n + smoothing * p) / (sum(own, F.lit(0.0)) + smoothing) for n, p in zip(own, prior, strict=True)]
-
-    priors = hosts.join(domains, "domain").select("host", F.array(*smoothed("n", smoothed("d", wide))).alias("prior"))
-
-    def agreement(evidence: Column, language: str) -> Column:
+    votes = scored.where(F.element_at("scores", 1) < 0).select("host", best.cast("int").alias("best"))
+    by_host = votes.groupBy("host", "best").agg(F.count("*").cast("double").alias("n"))
+    by_domain = by_host.groupBy(_domain(F.col("host")).alias("domain"), "best").agg(F.sum("n").alias("n"))
+    overall = {r["best"]: r["n"] for r in by_domain.groupBy("best").agg(F.sum("n").alias("n")).collect()}
+    total = sum(overall.values())
+    wide = F.array(*[F.lit((overall.get(k + 1, 0.0) + 1) / (total + width - 1)) for k in range(width - 1)])
+
+    def counted(votes: DataFrame, key: str) -> DataFrame:
+        return votes.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("best", "n"))).alias("counts"), F.sum("n").alias("total"))
+
+    def smoothed(prior: Column) -> Column:
+        own = lambda k: F.coalesce(F.try_element_at("counts", k + 1), F.lit(0.0))
+        return F.transform(prior, lambda p, k: (own(k) + smoothing * p) / (F.col("total") + smoothing))
+
+    domains = counted(by_domain, "domain").select("domain", smoothed(wide).alias("wider"))
+    priors = counted(by_host, "host").withColumn("domain", _domain(F.col("host"))).join(domains, "domain").select("host", smoothed(F.col("wider")).alias("prior"))
+
+    def agreement(evidence: Column, language: Column) -> Column:
         known = evidence.isin(languages)
         other = (1 - trust) / max(len(languages) - 1, 1)
         return F.when(known & (evidence == language), math.log(trust)).when(known, math.log(other)).otherwise(0.0)
 
     by_suffix = F.coalesce(*[F.when(F.col("suffix") == s, x) for s, x in SUFFIX_LANGUAGES.items()])
-    joined = scored.join(priors, "host", "left")
-    fused = [
-        F.struct((F.col("scores")[k] + F.log(F.coalesce(F.col("prior")[k], F.lit(wide[k]))) + agreement(F.col("declared"), x) + agreement(by_suffix, x)).alias("score"), F.lit(x).alias("language"))
-        for k, x in enumerate(languages)
-    ]
+    joined = scored.join(priors, "host", "left").withColumn("prior", F.coalesce("prior", wide))
+    fused = F.transform(F.array(*map(F.lit, languages)), lambda x, k: F.struct(
+        (F.col("scores")[k] + F.log(F.col("prior")[k]) + agreement(F.col("declared"), x) + agreement(by_suffix, x)).alias("score"), x.alias("language"),
+    ))
     noise = F.struct((F.col("scores")[width - 1] + math.log(1e-3)).alias("score"), F.lit(UNKNOWN).alias("language"))
-    judged = joined.withColumn("all", F.array(*fused, noise)).withColumn("top", F.array_max("all"))
+    judged = joined.withColumn("all", F.concat(fused, F.array(noise))).withColumn("top", F.array_max("all"))
     language = F.when(F.element_at("scores", 1) < 0, F.col("top.language")).otherwise(UNKNOWN)
     weight = F.aggregate("all", F.lit(0.0), lambda total, x: total + F.exp(x["score"] - F.col("top.score")))
     return judged.select(

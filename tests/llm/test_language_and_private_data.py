@@ -49,6 +49,16 @@ def test_declared_language_and_host_decide_on_a_shared_word(spark, model):
     assert found[100] == "es" and found[101] == "fr" and found[102] in SAMPLES
 
 
+def test_every_labelled_language_is_learned(spark):
+    rng = random.Random(9)
+    names = [a + b for a in "abcdefghijklmno" for b in "abcdefghijklmno"]
+    words = {x: ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12)] for x in names}  # made up for the test
+    rows = [(k, x, " ".join(words[x])) for k, x in enumerate(names)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = {r["doc_id"]: r["language"] for r in language.identify(docs, language.train(docs)).collect()}
+    assert found == {k: x for k, x, _ in rows}
+
+
 def test_no_labels_no_languages(spark):
     empty = language.train(spark.createDataFrame([(None, "x")], "lang string, text string"))
     assert [r["kept"] for r in language.identify(documents(spark, ["some text"]), empty).collect()] == [False]
