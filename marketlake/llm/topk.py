@@ -9,8 +9,9 @@ The dimensions are cut into bands; each band is a list of partial scores.
    least ``cutoff / bands`` in one band, so all entries below that in every band are left.
 3. The remaining vectors' whole scores are computed exactly and the best k are kept.
 
-Queries and vectors meet as packed blocks of bounded size: each block of queries passes
-all blocks of vectors, and no row is made for a pair that no phase keeps. Scores are exact
+Queries and vectors meet as packed blocks of bounded size: the blocks of queries are
+broadcast, a bounded group at a time, and pass all blocks of vectors where these lie, so
+vectors are never shuffled. No row is made for a pair that no phase keeps. Scores are exact
 integers. Vectors that are null or hold null or non-finite components take no part. Rows
 with a null id take no part either. A repeated id is judged row by row as a candidate,
 and as one query with its least vector. Other columns are not read.
@@ -18,13 +19,19 @@ and as one query with its least vector. Other columns are not read.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.staging import staged
+
 BLOCK = 4096
 QUERY_BLOCK = 1024
+BLOCKS_AT_ONCE = 16
+"""Query blocks in one broadcast."""
 BANDS = 4
 _FOUND = "query_id bigint, vec_id bigint, score bigint"
 
@@ -108,14 +115,19 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, exclude_self: bool
 
     def meet(asked: DataFrame, columns: list[str]) -> DataFrame:
         def pack(table: pa.Table) -> pa.Table:
-            row = {"block": table["block"][:1].cast(pa.int32()), "query_ids": pa.array([table["query_id"].to_numpy().tobytes()]),
+            row = {"query_ids": pa.array([table["query_id"].to_numpy().tobytes()]),
                    "queries": pa.array([table["vector"].combine_chunks().flatten().to_numpy().tobytes()])}
             return pa.table(row | {f"{c}s": pa.array([table[c].to_numpy().tobytes()]) for c in columns})
 
-        shape = "block int, query_ids binary, queries binary" + "".join(f", {c}s binary" for c in columns)
-        packed = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int")).groupBy("block").applyInArrow(pack, shape)
-        # Every block of vectors goes to every block of the stated queries.
-        return blocks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).join(packed, "block")
+        shape = "query_ids binary, queries binary" + "".join(f", {c}s binary" for c in columns)
+        if groups > BLOCKS_AT_ONCE:
+            asked = staged(asked, "top-k-queries")
+        dealt = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int"))
+        parts = []
+        for first in range(0, groups, BLOCKS_AT_ONCE):
+            own = dealt.where(F.col("block").between(first, first + BLOCKS_AT_ONCE - 1))
+            parts.append(blocks.crossJoin(F.broadcast(own.groupBy("block").applyInArrow(pack, shape))))
+        return reduce(DataFrame.unionAll, parts)
 
     def trimmed(found: DataFrame) -> DataFrame:
         place = F.expr("row_number() over (partition by query_id order by score desc, vec_id)")

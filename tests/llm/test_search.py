@@ -27,6 +27,23 @@ def test_top_k_equals_scanning_every_pair(spark):
     assert sorted(map(tuple, got.collect())) == _nearest(rows, [r for r in rows if r[0] % 50 == 0], 5)
 
 
+def test_many_queries_are_broadcast_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(topk, "QUERY_BLOCK", 8)
+    monkeypatch.setattr(topk, "BLOCKS_AT_ONCE", 2)
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.integers(-200, 200, 6).tolist()) for i in range(40)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = topk.top_k(vectors, vectors, k=3)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, got.collect())) == _nearest(rows, rows, 3)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastNestedLoopJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_top_k_with_fewer_vectors_than_asked(spark):
     vectors = spark.createDataFrame([(1, [1, -5]), (2, [-3, 2]), (3, [0, 0])], "vec_id long, vector array<long>")
     assert sorted(map(tuple, topk.top_k(vectors, vectors.where("vec_id = 1")).collect())) == [(1, 1, 3, 0), (1, 2, 2, -13)]
