@@ -68,6 +68,10 @@ class Boundaries:
         bits = np.unpackbits(self._low[first // 8 : (first + self.low_bits) // 8 + 1], bitorder="little")[first % 8 :][: self.low_bits]
         return (place - k << self.low_bits) | sum(int(b) << n for n, b in enumerate(bits))
 
+    def span(self, k: int) -> tuple[int, int]:
+        """Where document ``k`` starts and ends."""
+        return self.select(k - 1) if k else 0, self.select(k)
+
     def all(self) -> np.ndarray:
         ones = np.flatnonzero(np.unpackbits(self._high, bitorder="little"))[: self.count]
         bits = np.unpackbits(self._low, bitorder="little")[: self.count * self.low_bits].reshape(self.count, self.low_bits)
@@ -140,8 +144,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def read(batches):
         for batch in batches:
             for b in batch.to_pylist():
-                ends = Boundaries(b["n_docs"], b["low_bits"], b["low"], b["high"], b["hints"]).all()
-                starts = np.append(0, ends[:-1])
+                bounds = Boundaries(b["n_docs"], b["low_bits"], b["low"], b["high"], b["hints"])
+                starts, ends = np.array([bounds.span(k) for k in range(b["n_docs"])], np.int64).reshape(-1, 2).T
                 yield pa.record_batch({
                     "doc_id": pa.array(b["doc_ids"], pa.int64()), "start": pa.array(starts + b["part_start"] + b["part_before"]),
                     "n_tokens": pa.array(ends - starts),

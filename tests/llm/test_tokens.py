@@ -55,5 +55,6 @@ def test_boundaries_come_back_one_by_one_and_all_at_once(steps):
     read = token_files.Boundaries(len(ends), **token_files.elias_fano(ends))
     assert read.all().tolist() == ends.tolist()
     assert [read.select(k) for k in range(len(ends))] == ends.tolist()
+    assert [read.span(k) for k in range(len(ends))] == list(zip([0, *ends.tolist()], ends.tolist()))
     with pytest.raises(IndexError):
         read.select(len(ends))
