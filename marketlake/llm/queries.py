@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import bpe, decontaminate, language, ngram_join, pii, sharding, substrings, token_files, topk, url_rules
+from marketlake.llm import bpe, decontaminate, language, ngram_join, pii, sharding, substrings, token_files, topk, toxicity, url_rules
 from marketlake.session import new_workspace
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -106,3 +106,11 @@ def private_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = joined.format("filter(spans, s -> s.kind <> 'secret')")
     counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}')) as bigint)").alias(f"n_{k}") for k in pii.KINDS]
     return found.select("doc_id", *counts[:4], F.sha2(F.expr(base), 256).alias("base_sha256"), F.expr(joined.format("spans")).alias("spans"), counts[4])
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic. A fifth of the labels is held out, so that the scores can be tested."""
+    docs, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
