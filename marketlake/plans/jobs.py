@@ -181,46 +181,40 @@ def _days_of(df: DataFrame) -> list[dt.date]:
 
 def run_bronze(spark: SparkSession, landed_root: str, wh: Warehouse, feed: str,
                days: Iterable[dt.date | str] | None = None, loaded_at: dt.datetime | None = None) -> BronzeResult:
-    """Load landing days of a feed into bronze, quarantine and run metrics.
+    """Load landing days of a feed's landed table into bronze, quarantine and run metrics."""
+    return load_bronze(spark, wh, feed, layers.landed_delivery(spark, landed_root, feed, days), days, loaded_at)
 
-    The days' records are parsed once and persisted, so the clean write, the
-    quarantine write and the counts share one read of the landed data.
-    Bronze and quarantine are partitioned by ``_ingest_date``; a rerun of a
-    day replaces its earlier load.  A day with no records writes no rows and
-    logs zeros.
+
+def load_bronze(spark: SparkSession, wh: Warehouse, feed: str, delivery: layers.Delivery,
+                days: Iterable[dt.date | str] | None = None, loaded_at: dt.datetime | None = None) -> BronzeResult:
+    """Write a delivery to bronze, quarantine, malformed lines and run metrics.
+
+    The delivery is parsed once and persisted, so the writes and the counts
+    share one read of the landed data.  All three tables are partitioned by
+    ``_ingest_date``; a rerun of a day replaces its earlier load.  A day with
+    no records writes no rows and logs zeros.
     """
     contract = get_contract(feed)
     loaded_at = loaded_at or _now()
-    if contract is EMAIL:
-        parse = layers.email_parse(spark, landed_root, days)
-        lines = parse.lines.persist(StorageLevel.MEMORY_AND_DISK)
-        recs = lines.where(F.col("reason").isNull()).select(*contract.columns, "source_file", "line_no", "landed_at")
-        malformed = lines.where(F.col("reason").isNotNull()).select(
-            "source_file", "line_no", "line", "reason", landing_day("source_file").alias("_ingest_date"))
-    else:
-        recs = layers.records(spark, landed_root, contract, days).persist(StorageLevel.MEMORY_AND_DISK)
-        lines, malformed = recs, None
+    lines = delivery.lines.persist(StorageLevel.MEMORY_AND_DISK)
+    delivery = layers.Delivery(lines, delivery.files)
+    recs = lines.where(F.col("reason").isNull()).select(*contract.columns, "source_file", "line_no", "landed_at")
+    malformed = lines.where(F.col("reason").isNotNull()).select(
+        "source_file", "line_no", "line", "reason", landing_day("source_file").alias("_ingest_date"))
     split = layers.bronze_split(recs, contract, loaded_at)
-    load_days = [dt.date.fromisoformat(str(d)) for d in days] if days is not None else _days_of(recs)
-    if contract is EMAIL:
-        load_days = sorted(set(load_days) | set(_days_of(parse.files)))
+    load_days = [dt.date.fromisoformat(str(d)) for d in days] if days is not None else _days_of(lines)
+    if delivery.files is not None:
+        load_days = sorted(set(load_days) | set(_days_of(delivery.files)))
 
     check_schema(split.clean, bronze_schema(contract), wh.bronze(feed))
-    # The landed records are not read from these tables, so no staging copy is needed.
-    tables.replace_partitions(split.clean, wh.bronze(feed), "_ingest_date", load_days, log=wh.write_log,
-                              table=f"bronze.{feed}", staged=False)
-    tables.replace_partitions(split.quarantined, wh.quarantine(feed), "_ingest_date", load_days,
-                              log=wh.write_log, table=f"quarantine.{feed}", staged=False)
-    if malformed is not None:
-        tables.replace_partitions(malformed, wh.malformed(feed), "_ingest_date", load_days, log=wh.write_log,
-                                  table=f"malformed.{feed}", staged=False)
-
-    if contract is EMAIL:
-        metrics = layers.email_metrics(parse)
-    else:
-        tagged = recs.select(landing_day("source_file").alias("_ingest_date"),
-                             any_null(contract.required).alias("_bad"))
-        metrics = run_metrics(tagged, "bronze", contract.name)
+    targets = [(split.clean, wh.bronze(feed), "bronze"), (split.quarantined, wh.quarantine(feed), "quarantine")]
+    if delivery.files is not None:
+        targets.append((malformed, wh.malformed(feed), "malformed"))
+    for rows, path, table in targets:
+        # The landed records are not read from these tables, so no staging copy is needed.
+        tables.replace_partitions(rows, path, "_ingest_date", load_days, log=wh.write_log, table=f"{table}.{feed}", staged=False)
+
+    metrics = layers.delivery_metrics(delivery, contract)
     day_rows = spark.createDataFrame([(d,) for d in load_days], "ingest_date date")
     zeros = day_rows.select(F.lit("bronze").alias("stage"), F.lit(contract.name).alias("source"), "ingest_date",
                             *[F.lit(0).cast("long").alias(c) for c in
@@ -391,9 +385,8 @@ def mart_row_counts(spark: SparkSession, wh: Warehouse, dates: Sequence[dt.date]
     counts = []
     for name in MART_NAMES:
         if tables.exists(spark, wh.mart(name)):
-            df = spark.read.parquet(wh.mart(name))
-            counts.append(df.where(F.col("metric_date").isin(list(dates)))
-                          .groupBy(F.col("metric_date").cast("date").alias("metric_date")).count()
+            df = spark.read.schema("metric_date date").parquet(wh.mart(name))
+            counts.append(df.where(F.col("metric_date").isin(list(dates))).groupBy("metric_date").count()
                           .select(F.lit(name).alias("mart"), "metric_date", F.col("count").alias("row_count")))
     if not counts:
         return grid.withColumn("row_count", F.lit(0).cast("long"))
@@ -410,6 +403,12 @@ def business_span(spark: SparkSession, wh: Warehouse) -> tuple[dt.date, dt.date]
     return None if row[0] is None else (row[0], row[1])
 
 
+def business_dates(spark: SparkSession, wh: Warehouse) -> list[dt.date]:
+    """Every business date that one of the four silver tables holds."""
+    frames = [read_silver(spark, wh, c.name).select(layers.business_date(c).alias("d")) for c in (ADS, WEB, CRM, EMAIL)]
+    return sorted(r[0] for r in reduce(DataFrame.unionByName, frames).distinct().collect() if r[0] is not None)
+
+
 def date_range(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 

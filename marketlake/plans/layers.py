@@ -21,6 +21,7 @@ from marketlake.operators.cleanse import drop_null_keys
 from marketlake.operators.dedupe import keep_latest, mark_latest
 from marketlake.operators.enrich import enrich_campaign
 from marketlake.operators.quality import any_null, missing_columns, run_metrics
+from marketlake.sources import files
 from marketlake.sources.email_csv import parse_email_lines
 from marketlake.sources.landed import feed_records, for_landing_days, read_table
 
@@ -131,23 +132,61 @@ def silver(spark: SparkSession, root: str, feed: str | FeedContract,
     return silver_rows(clean_records(spark, root, contract, days, distinct=False), contract, campaigns(spark, root))
 
 
-def email_metrics(parse) -> DataFrame:
-    """Run accounting of one email parse per landing day.
+@dataclass
+class Delivery:
+    """What a load takes in.
+
+    ``lines`` has a row per landed line or record: the feed's columns, the
+    landing columns, the raw ``line`` where there is one and the ``reason``
+    why it cannot be loaded (null when it can).  ``files`` lists the landed
+    files where some may hold no record or lines that cannot be loaded.
+    """
+
+    lines: DataFrame
+    files: DataFrame | None = None
+
+
+def landed_delivery(spark: SparkSession, root: str, feed: str | FeedContract,
+                    days: Iterable[date | str] | None = None) -> Delivery:
+    """A feed's delivery from its landed table."""
+    contract = feed if isinstance(feed, FeedContract) else get_contract(feed)
+    if contract is EMAIL:
+        parse = email_parse(spark, root, days)
+        return Delivery(parse.lines, parse.files)
+    text = F.lit(None).cast("string")
+    return Delivery(records(spark, root, contract, days).withColumns({"line": text, "reason": text}))
+
+
+def raw_delivery(spark: SparkSession, landing_root: str, feed: str | FeedContract,
+                 days: Iterable[date | str] | None = None, source_prefix: str = "") -> Delivery:
+    """A feed's delivery from the files in its landing folders, in the feed's own format."""
+    contract = feed if isinstance(feed, FeedContract) else get_contract(feed)
+    landed = files.landing_files(spark, landing_root, contract, days, source_prefix)
+    if contract is EMAIL:
+        return Delivery(parse_email_lines(files.landing_lines(spark, landing_root, contract, days, source_prefix)).lines, landed)
+    good, bad = files.read_json_feed(spark, landing_root, contract, days, source_prefix)
+    text = F.lit(None).cast("string")
+    kept = bad.select(*good.columns, F.col("_corrupt_record").alias("line"), F.lit("unparseable").alias("reason"))
+    return Delivery(good.withColumns({"line": text, "reason": text}).unionByName(kept), landed)
+
+
+def delivery_metrics(delivery: Delivery, contract: FeedContract) -> DataFrame:
+    """Run accounting of a delivery per landing day.
 
     Loadable lines count in ``rows_in`` (clean or quarantined), unloadable
     ones in ``malformed``; every landed file, header-only ones included,
     makes its day appear.
     """
-    lines = parse.lines.select(
+    lines = delivery.lines.select(
         landing_day("source_file").alias("_ingest_date"),
-        F.when(F.col("reason").isNull(), any_null(EMAIL.required)).alias("_bad"),
+        F.when(F.col("reason").isNull(), any_null(contract.required)).alias("_bad"),
         F.col("reason").isNotNull().alias("_malformed"),
     )
-    files = parse.files.select(
-        landing_day("source_file").alias("_ingest_date"),
-        F.lit(None).cast("boolean").alias("_bad"), F.lit(None).cast("boolean").alias("_malformed"),
-    )
-    return run_metrics(lines.unionByName(files), "bronze", EMAIL.name, malformed_col="_malformed")
+    if delivery.files is not None:
+        unknown = F.lit(None).cast("boolean")
+        lines = lines.unionByName(delivery.files.select(
+            landing_day("source_file").alias("_ingest_date"), unknown.alias("_bad"), unknown.alias("_malformed")))
+    return run_metrics(lines, "bronze", contract.name, malformed_col="_malformed")
 
 
 def feed_metrics(spark: SparkSession, root: str, feed: str | FeedContract,
@@ -155,7 +194,7 @@ def feed_metrics(spark: SparkSession, root: str, feed: str | FeedContract,
     """Bronze run accounting per landing day of one feed."""
     contract = feed if isinstance(feed, FeedContract) else get_contract(feed)
     if contract is EMAIL:
-        return email_metrics(email_parse(spark, root, days))
+        return delivery_metrics(landed_delivery(spark, root, contract, days), contract)
     tagged = records(spark, root, contract, days).select(
         landing_day("source_file").alias("_ingest_date"), any_null(contract.required).alias("_bad"))
     return run_metrics(tagged, "bronze", contract.name)

@@ -66,17 +66,15 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def classify_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its parsed fields and a ``reason`` (null when loadable).
 
-    Lines are joined to their file's verdict on ``source_file``.  Adaptive
-    execution broadcasts the verdicts when they are small and splits a hot
-    file's lines across tasks when they are not.
+    Line 1 of each file is its verdict, joined to the others on
+    ``source_file``.  Adaptive execution broadcasts the verdicts when they are
+    small and splits a hot file's lines across tasks when they are not.
     """
-    if headers is None:
-        headers = file_headers(lines)
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    verdict = headers.select("source_file", "accepted")
+    verdict = lines.where("line_no = 1").select("source_file", (F.col("line") == F.lit(EMAIL_HEADER)).alias("accepted"))
     fields = F.split(F.col("line"), ",", -1)
     typed = [
         _field(F.col("_fields"), i).alias(f.name) if f.name != "event_ts" else _field(F.col("_fields"), i).alias("_event_ts_text")
@@ -121,5 +119,4 @@ class EmailParse:
 def parse_email_lines(email_lines: DataFrame) -> EmailParse:
     """Parse landed email CSV text (``source_file, line_no, line, landed_at``)."""
     lines = distinct_records(email_lines.select("source_file", "line_no", "line", "landed_at"))
-    files = file_headers(lines)
-    return EmailParse(files=files, lines=classify_lines(lines, files))
+    return EmailParse(files=file_headers(lines), lines=classify_lines(lines))

@@ -1,24 +1,32 @@
 """Raw landing files: one folder per feed and day, NDJSON or headered CSV.
 
-Layout: ``<root>/<feed>/dt=<YYYY-MM-DD>/<file>``.  Files are read whole and
-split into numbered lines, which gives every record the same landing
-columns the landed tables carry: ``source_file`` (the path under the
-landing root, with an optional prefix), ``line_no`` (1-based) and
-``landed_at`` (the file's modification time, i.e. when it landed).  The same
-line parsing then serves batch reads, streams and the landed tables.
+Layout: ``<root>/<feed>/dt=<YYYY-MM-DD>/<file>``.  Reading gives every line the
+landing columns that the landed tables carry: ``source_file`` (the path from
+the feed's folder on, with an optional prefix), ``line_no`` (1-based) and
+``landed_at``.  The same line parsing then serves batch reads and streams.
+
+Large files are read by several tasks.  Spark tells each line's file and
+split; lines are counted per split, and the counts of the splits before give
+each line its number in the file.
+
+Whoever lands a file may state its name and landing time in the feed's
+manifest (``<feed>/_landed``).  File systems lose or change a file's own time
+when it is copied, so that time only counts for files without an entry.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 from datetime import date
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.contracts import EMAIL_HEADER, FeedContract
+from marketlake.session import new_workspace
 
 # How timestamps are written into landed JSON; readers accept it and the
 # raw feeds' 'yyyy-MM-dd HH:mm:ss' alike.
@@ -32,74 +40,112 @@ LINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
     T.StructField("landed_at", T.TimestampType()),
 ])
+MANIFEST_SCHEMA = "path string, source_file string, landed_at timestamp"
 
 
-def _strip_root(path_col, root: str, prefix: str):
-    root = root.rstrip("/")
-    plain = F.regexp_replace(path_col, r"^file:(//)?", "")
-    root_plain = root[len("file:"):] if root.startswith("file:") else root
-    rel = F.when(plain.startswith(root_plain + "/"), F.substring(plain, len(root_plain) + 2, 1 << 30)).otherwise(plain)
-    rel = F.when(path_col.startswith(root + "/"), F.substring(path_col, len(root) + 2, 1 << 30)).otherwise(rel)
-    return F.concat(F.lit(prefix), rel)
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def explode_lines(files: DataFrame, root: str, source_prefix: str = "") -> DataFrame:
-    """Turn whole-file rows (``value`` plus file metadata) into numbered lines.
+def _below_feed(path: Column, contract: FeedContract) -> Column:
+    """The part of a path from the feed's own folder on."""
+    return F.regexp_extract(path, rf"^(?:.*/)?({contract.name}/dt=.*)$", 1)
 
-    A final line break does not start another line.
-    """
-    content = F.regexp_replace(F.col("value"), r"\n$", "")
-    return files.select(
-        _strip_root(F.col("_metadata.file_path"), root, source_prefix).alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.posexplode(F.split(content, "\n", -1)).alias("_pos", "line"),
-    ).select("source_file", (F.col("_pos") + 1).cast("int").alias("line_no"), "line", "landed_at")
+
+def landing_days(spark: SparkSession, root: str, contract: FeedContract) -> dict[date, int]:
+    """The feed's landing days and the bytes that landed on each, from one folder listing."""
+    fs, folder = _file_system(spark, f"{root.rstrip('/')}/{contract.name}")
+    if not fs.exists(folder):
+        return {}
+    days = [s.getPath() for s in fs.listStatus(folder) if s.isDirectory() and s.getPath().getName().startswith("dt=")]
+    return {date.fromisoformat(p.getName()[3:]): fs.getContentSummary(p).getLength() for p in days}
 
 
-def feed_folders(root: str, contract: FeedContract, days: Iterable[date | str] | None = None) -> list[str]:
-    """The feed's folder, or its ``dt=`` folders for the given days.
+def feed_folders(spark: SparkSession, root: str, contract: FeedContract, days: Iterable[date | str] | None = None) -> list[str]:
+    """The feed's folder, or those of its ``dt=`` folders for the given days that exist.
 
     Files are found recursively below them, so a feed may nest further
     folders (hourly web files sit under ``hour=HH``).
     """
     base = f"{root.rstrip('/')}/{contract.name}"
-    if days is None:
-        return [base]
-    return [f"{base}/dt={d}" for d in sorted({str(x) for x in days})]
+    folders = [base] if days is None else [f"{base}/dt={d}" for d in sorted({str(x) for x in days})]
+    return [f for f in folders if (lambda fs, path: fs.exists(path))(*_file_system(spark, f))]
+
+
+def read_manifest(spark: SparkSession, root: str, contract: FeedContract) -> DataFrame:
+    """``path, source_file, landed_at`` of the files whose sender stated them; the latest entry counts."""
+    path = f"{root.rstrip('/')}/{contract.name}/_landed"
+    fs, folder = _file_system(spark, path)
+    entries = spark.read.schema(MANIFEST_SCHEMA).parquet(path) if fs.exists(folder) else spark.createDataFrame([], MANIFEST_SCHEMA)
+    latest = entries.groupBy("path").agg(F.max(F.struct("landed_at", "source_file")).alias("entry"))
+    return latest.select("path", "entry.source_file", "entry.landed_at")
+
+
+def _named(files: DataFrame, manifest: DataFrame, source_prefix: str) -> DataFrame:
+    """``source_file`` and ``landed_at`` of rows with ``path`` and ``modified``."""
+    stated = manifest.select("path", F.col("source_file").alias("_stated"), F.col("landed_at").alias("_landed"))
+    return files.join(stated, "path", "left").withColumns({
+        "source_file": F.coalesce("_stated", F.concat(F.lit(source_prefix), F.col("path"))),
+        "landed_at": F.coalesce("_landed", "modified"),
+    }).drop("_stated", "_landed")
+
+
+def number_lines(lines: DataFrame, manifest: DataFrame, source_prefix: str = "") -> DataFrame:
+    """Give lines read from files their file's name and landing time and their number in it.
+
+    ``lines`` has ``value, path, split, modified``.  A task reads a split's
+    lines in order, so a line's place in its split is its row id less the
+    split's first.  The table of splits has one row for each; it is stored
+    first, so that Spark knows its size and sends it to the lines if small.
+    """
+    rows = lines.withColumn("_row", F.monotonically_increasing_id())
+    splits = rows.groupBy("path", "split", "modified").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = F.expr("sum(_lines) over (partition by path order by split) - _lines")
+    stored = new_workspace(lines.sparkSession, "line-splits")
+    _named(splits.withColumn("_shift", before - F.col("_first") + 1), manifest, source_prefix).select(
+        "path", "split", "_shift", "source_file", "landed_at").write.parquet(stored)
+    known = lines.sparkSession.read.schema("path string, split long, _shift long, source_file string, landed_at timestamp").parquet(stored)
+    return rows.join(known, ["path", "split"]).select(
+        "source_file", (F.col("_row") + F.col("_shift")).cast("int").alias("line_no"), F.col("value").alias("line"), "landed_at")
+
+
+def _lines_of(reader, folders, contract: FeedContract) -> DataFrame:
+    lines = reader.format("text").option("lineSep", "\n").option("recursiveFileLookup", True).load(folders)
+    return lines.select("value", _below_feed(F.col("_metadata.file_path"), contract).alias("path"),
+                        F.col("_metadata.file_block_start").alias("split"), F.col("_metadata.file_modification_time").alias("modified"))
 
 
 def landing_lines(spark: SparkSession, root: str, contract: FeedContract,
                   days: Iterable[date | str] | None = None, source_prefix: str = "") -> DataFrame:
-    """Numbered lines of a feed's landing files (the shape of ``email_lines``).
+    """Numbered lines of a feed's landing files (the shape of ``email_lines``)."""
+    folders = feed_folders(spark, root, contract, days)
+    if not folders:
+        return spark.createDataFrame([], LINE_SCHEMA)
+    return number_lines(_lines_of(spark.read, folders, contract), read_manifest(spark, root, contract), source_prefix)
 
-    Each file is read whole by one task, so line numbers are exact; files
-    are bounded by what the sender lands, and Spark reads many in parallel.
-    """
-    reader = spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True)
-    if days is not None:
-        hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        folders = [f for f in feed_folders(root, contract, days)
-                   if hadoop_path(f).getFileSystem(conf).exists(hadoop_path(f))]
-        if not folders:
-            return spark.createDataFrame([], LINE_SCHEMA)
-    else:
-        folders = feed_folders(root, contract)
-    files = reader.load(folders)
-    return explode_lines(files.select("value", "_metadata"), root, source_prefix)
-
-
-def landing_line_stream(spark: SparkSession, root: str, contract: FeedContract, source_prefix: str = "",
+
+def landing_line_stream(spark: SparkSession, root: str, contract: FeedContract,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same numbered lines as a stream: each newly landed file once, oldest first."""
-    reader = (
-        spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
-        .option("maxFileAge", "36500000d").option("latestFirst", False)
-    )
+    """Lines of each newly landed file once, oldest file first; :func:`number_lines` completes each micro-batch."""
+    reader = spark.readStream.option("maxFileAge", "36500000d").option("latestFirst", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(feed_folders(root, contract)[0])
-    return explode_lines(files.select("value", "_metadata"), root, source_prefix)
+    return _lines_of(reader, f"{root.rstrip('/')}/{contract.name}", contract)
+
+
+def landing_files(spark: SparkSession, root: str, contract: FeedContract,
+                  days: Iterable[date | str] | None = None, source_prefix: str = "") -> DataFrame:
+    """``source_file, landed_at`` of every landed file; no file is opened.
+
+    Spark passes over files without a single byte, here as in every read.
+    """
+    folders = feed_folders(spark, root, contract, days)
+    if not folders:
+        return spark.createDataFrame([], "source_file string, landed_at timestamp")
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
+    found = found.select(_below_feed(F.col("_metadata.file_path"), contract).alias("path"), F.col("modificationTime").alias("modified"))
+    return _named(found, read_manifest(spark, root, contract), source_prefix).select("source_file", "landed_at")
 
 
 def parse_json_lines(lines: DataFrame, contract: FeedContract) -> DataFrame:
@@ -127,12 +173,6 @@ def read_json_feed(spark: SparkSession, root: str, contract: FeedContract, days=
     return split_malformed(parse_json_lines(landing_lines(spark, root, contract, days, source_prefix), contract))
 
 
-def read_csv_feed(spark: SparkSession, root: str, contract: FeedContract, days=None,
-                  source_prefix: str = "") -> DataFrame:
-    """Numbered lines of a CSV feed, ready for :func:`marketlake.sources.email_csv.parse_email_lines`."""
-    return landing_lines(spark, root, contract, days, source_prefix)
-
-
 def record_lines(landed: DataFrame, contract: FeedContract) -> DataFrame:
     """Landed records rendered back to their file text, one row per line, with the landing time."""
     if "line" in landed.columns:
@@ -145,41 +185,31 @@ WRITTEN_SCHEMA = "source_file string, path string, lines long"
 
 
 def _file_writer(target_root: str):
-    """Per task: write each file's lines in order and keep its landing time.
-
-    On a local or mounted file system the written file's modification time
-    is set to the source's ``landed_at``, as a preserving copy would, so a
-    file stream over the target sees the files arrive in their original
-    order and reports the original landing time.
-    """
+    """Per task: write each file's lines in order, under a hidden name until the file is whole."""
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import os
-
         import pyarrow.fs as pafs
 
         fs, base = pafs.FileSystem.from_uri(target_root if "://" in target_root else
                                             "file://" + target_root)
-        local = isinstance(fs, pafs.LocalFileSystem)
-        current, path, stream, count, landed = None, None, None, 0, None
+        current, path, hidden, stream, count = None, None, None, None, 0
         done = []
 
         def finish():
             stream.close()
-            if local and landed is not None:
-                seconds = landed / 1_000_000
-                os.utime(path, (seconds, seconds))
+            fs.move(hidden, path)
             done.append((current, path, count))
 
         for pdf in batches:
-            for sf, rel, line, micros in zip(pdf["source_file"], pdf["_target"], pdf["line"], pdf["_landed_us"]):
+            for sf, rel, line in zip(pdf["source_file"], pdf["_target"], pdf["line"]):
                 if sf != current:
                     if stream is not None:
                         finish()
                     current, path, count = sf, f"{base}/{rel}", 0
-                    landed = None if pd.isna(micros) else int(micros)
-                    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-                    stream = fs.open_output_stream(path)
+                    folder, name = path.rsplit("/", 1)
+                    hidden = f"{folder}/.{name}.{uuid.uuid4().hex}"
+                    fs.create_dir(folder, recursive=True)
+                    stream = fs.open_output_stream(hidden)
                 stream.write(((line or "") + "\n").encode("utf-8"))
                 count += 1
             if done:
@@ -199,20 +229,24 @@ def land_files(lines: DataFrame, target_root: str, contract: FeedContract) -> Da
     sit in ``hour=HH`` folders), so distinct source files never collide.
     Files are distributed over tasks by name; each file is written whole by
     one task through Arrow's file system layer, which reaches local, HDFS
-    and object stores alike.  Returns one row per written file.
+    and object stores alike.  The manifest gets the files' names and landing
+    times first, so that whoever sees a file finds its entry.  Returns one
+    row per written file; evaluating it writes them.
     """
+    target_root = target_root.rstrip("/")
     day = F.regexp_extract("source_file", r"dt=(\d{4}-\d{2}-\d{2})", 1)
     below = F.regexp_extract("source_file", r"dt=\d{4}-\d{2}-\d{2}/(.+)$", 1)
     name = F.when(below != "", below).otherwise(F.regexp_extract("source_file", r"([^/]+)$", 1))
     target = F.concat_ws("/", F.lit(contract.name), F.concat(F.lit("dt="), day), name)
+    entries = lines.groupBy(target.alias("path"), "source_file").agg(F.max("landed_at").alias("landed_at"))
+    entries.write.mode("append").parquet(f"{target_root}/{contract.name}/_landed")
     rows = (
         lines.dropDuplicates(["source_file", "line_no"])
-        .select("source_file", "line_no", "line", target.alias("_target"),
-                F.unix_micros("landed_at").alias("_landed_us"))
+        .select("source_file", "line_no", "line", target.alias("_target"))
         .repartition("source_file")
         .sortWithinPartitions("source_file", "line_no")
     )
-    return rows.mapInPandas(_file_writer(target_root.rstrip("/")), WRITTEN_SCHEMA)
+    return rows.mapInPandas(_file_writer(target_root), WRITTEN_SCHEMA)
 
 
 def landed_file_counts(spark: SparkSession, target_root: str, contract: FeedContract) -> DataFrame:
@@ -230,6 +264,7 @@ def landed_file_counts(spark: SparkSession, target_root: str, contract: FeedCont
 
 
 __all__ = [
-    "EMAIL_HEADER", "LINE_SCHEMA", "explode_lines", "land_files", "landed_file_counts", "landing_line_stream",
-    "landing_lines", "parse_json_lines", "read_csv_feed", "read_json_feed", "record_lines", "split_malformed",
+    "EMAIL_HEADER", "LINE_SCHEMA", "land_files", "landed_file_counts", "landing_days", "landing_files",
+    "landing_line_stream", "landing_lines", "number_lines", "parse_json_lines", "read_json_feed", "read_manifest",
+    "record_lines", "split_malformed",
 ]
