@@ -28,6 +28,7 @@ from marketlake.functions import landing_day, utc_date
 from marketlake.operators import history, marts
 from marketlake.operators.dedupe import keep_latest
 from marketlake.operators.dimension import upsert_dimension
+from marketlake.operators.erasure import without_lines_naming, without_visitors
 from marketlake.operators.quality import any_null, quarantine_alerts, run_metrics
 from marketlake.plans import layers
 from marketlake.sinks import tables
@@ -99,6 +100,11 @@ class Warehouse:
     def campaigns(self) -> str:
         return f"{self.root}/silver/campaigns"
 
+    @property
+    def erased_visitors(self) -> str:
+        """Ids of visitors whose rows no load may bring back."""
+        return f"{self.root}/governance/erased_visitors"
+
     @property
     def run_metrics(self) -> str:
         return f"{self.root}/governance/pipeline_run_metrics"
@@ -143,6 +149,16 @@ def bronze_schema(contract: FeedContract) -> T.StructType:
     )
 
 
+def quarantine_schema(contract: FeedContract) -> T.StructType:
+    return T.StructType(bronze_schema(contract).fields + [T.StructField("_quarantine_reason", T.StringType())])
+
+
+MALFORMED_SCHEMA = T.StructType([
+    T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType()),
+    T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()), T.StructField("_ingest_date", T.DateType()),
+])
+
+
 def silver_schema(contract: FeedContract) -> T.StructType:
     return T.StructType(
         list(contract.schema.fields) + LANDING_FIELDS + [
@@ -179,6 +195,19 @@ def _days_of(df: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in df.select(landing_day("source_file")).distinct().collect() if r[0] is not None)
 
 
+def erased_visitors(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
+    """The stored ids of erased visitors, None before the first erasure."""
+    return spark.read.schema("visitor_id string").parquet(wh.erased_visitors) if tables.exists(spark, wh.erased_visitors) else None
+
+
+def without_erased(lines: DataFrame, ids: DataFrame | None) -> DataFrame:
+    """Leave out what belongs to erased visitors: their records, and unreadable lines that name them."""
+    if ids is None or "visitor_id" not in lines.columns:
+        return lines
+    readable = F.col("reason").isNull()
+    return without_visitors(lines.where(readable), ids).unionByName(without_lines_naming(lines.where(~readable), ids))
+
+
 def run_bronze(spark: SparkSession, landed_root: str, wh: Warehouse, feed: str,
                days: Iterable[dt.date | str] | None = None, loaded_at: dt.datetime | None = None) -> BronzeResult:
     """Load landing days of a feed's landed table into bronze, quarantine and run metrics."""
@@ -196,7 +225,7 @@ def load_bronze(spark: SparkSession, wh: Warehouse, feed: str, delivery: layers.
     """
     contract = get_contract(feed)
     loaded_at = loaded_at or _now()
-    lines = delivery.lines.persist(StorageLevel.MEMORY_AND_DISK)
+    lines = without_erased(delivery.lines, erased_visitors(spark, wh)).persist(StorageLevel.MEMORY_AND_DISK)
     delivery = layers.Delivery(lines, delivery.files)
     recs = lines.where(F.col("reason").isNull()).select(*contract.columns, "source_file", "line_no", "landed_at")
     malformed = lines.where(F.col("reason").isNotNull()).select(

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.contracts import ADS, CRM, EMAIL, WEB, FeedContract
-from marketlake.operators import journeys
+from marketlake.operators import attribution, journeys
 from marketlake.operators.dimension import dimension_history
-from marketlake.plans import defaults, jobs, layers, legacy_crm, reports
+from marketlake.plans import defaults, erasure, jobs, layers, legacy_crm, reports, rollout
 from marketlake.session import new_workspace
 from marketlake.sinks import tables
 from marketlake.sources.landed import read_table
@@ -161,6 +161,14 @@ def lead_cohort_funnel(spark: SparkSession, root: str) -> DataFrame:
     return journeys.lead_cohort_funnel(layers.silver(spark, root, CRM))
 
 
+def campaign_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Goals credited to the campaigns their visitors came through, beside the ad platforms' own conversions."""
+    events = new_workspace(spark, "touch-events")
+    web = layers.silver(spark, root, WEB).select("visitor_id", "event_id", "event_ts", "event_type", "utm_campaign_id")
+    web.where("event_type = 'goal_completion' or utm_campaign_id <> ''").write.parquet(events)
+    return attribution.touch_attribution(spark.read.schema(web.schema).parquet(events), layers.silver(spark, root, ADS))
+
+
 def web_visitor_pseudonymize(spark: SparkSession, root: str) -> DataFrame:
     """Row-level web extract with visitor and session ids replaced by salted SHA-256 hashes."""
     return reports.web_visitor_pseudonymize(spark, root, DEFAULT_SALT)
@@ -400,6 +408,20 @@ def audit_trail_append(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_audit(spark, wh)
 
 
+def campaign_change_rollout(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every campaign change to a loaded lake and relabel its silver rows and marts."""
+    wh = _loaded_lake(spark, root, "change-rollout")
+    tables.overwrite(layers.campaigns(spark, root), wh.campaigns, log=wh.write_log, table="silver.campaigns")
+    return rollout.roll_out_changes(spark, wh, read_table(spark, root, "campaign_changes"))
+
+
+def visitor_erasure(spark: SparkSession, root: str) -> DataFrame:
+    """Erase the visitors who unsubscribed from an email campaign from a loaded lake."""
+    wh = _loaded_lake(spark, root, "visitor-erasure", [WEB, EMAIL])
+    left = jobs.read_bronze(spark, wh, EMAIL.name).where("event_type = 'unsubscribe'").select("visitor_id")
+    return erasure.erase_visitors(spark, wh, left)
+
+
 def crm_legacy_load(spark: SparkSession, root: str) -> DataFrame:
     """The legacy CRM load at the standard cutoff, over a target holding every earlier change."""
     wh = _warehouse(spark, "legacy-load")
