@@ -1,7 +1,8 @@
 """BPE encoding and decoding through a table of distinct words.
 
 White space separates words for the tokenizer, and so does the step from a letter or digit
-to the punctuation behind it, so a text's ids are the ids of these units joined in order.
+(as the tokenizer sees it, in lower case) to the punctuation behind it, so a text's ids are
+the ids of these units joined in order.
 Texts are packed: a pack holds the distinct units of some documents and, for each place,
 the number of its unit. The units of all packs are brought together by value, so each
 distinct one is encoded once, and their ids are joined back to the packs by number.
@@ -16,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-PACK_CHARS = 1 << 23
-KNOWN_UNITS = 1 << 17
+PACK_CHARS = 1 << 24
+KNOWN_WORDS = 1 << 18
 FLUSH_UNITS = 1 << 19
 _PLAIN_SPACE = re.compile(r"[ \t\n\v\f\r]+")
 _CONTROL_SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -63,7 +65,8 @@ def word_units(word: str) -> tuple[str, ...]:
         return (word,)
     stem = word.rstrip(_PUNCTUATION)
     tail = word[len(stem) :]
-    if stem and not stem[-1].isalnum():
+    # In lower case a letter may end in a combining mark, which belongs to the punctuation.
+    if stem and not stem[-1].lower()[-1].isalnum():
         return (word,)
     stem = stem.lower() if stem.isascii() else stem
     return (stem, tail) if stem and tail else (stem or tail,)
@@ -95,6 +98,29 @@ class UnitEncoder:
         return np.array(self._whole(unit), "<u4").tobytes()
 
 
+class KnownWords:
+    """Ids of whole words, kept for the words seen last."""
+
+    def __init__(self, encoder: UnitEncoder, most: int = KNOWN_WORDS) -> None:
+        self.ids: dict[str, bytes] = {}
+        self._encoder, self._most = encoder, most
+
+    def add(self, word: str) -> bytes:
+        """Encode a word that ``ids`` lacks. A full table loses the quarter that came first."""
+        if len(self.ids) >= self._most:
+            for old in list(islice(self.ids, self._most // 4 + 1)):
+                del self.ids[old]
+        units = word_units(word)
+        coded = self.ids[word] = b"".join([self.ids.get(u) or self._encoder(u) for u in units]) if len(units) > 1 else self._encoder(units[0])
+        return coded
+
+
+@lru_cache(maxsize=1)
+def known_words(definition: str) -> KnownWords:
+    """One table for all tasks of a Python worker."""
+    return KnownWords(unit_encoder(definition))
+
+
 @lru_cache(maxsize=1)
 def unit_encoder(definition: str) -> UnitEncoder:
     """One encoder for all tasks of a Python worker."""

@@ -105,8 +105,10 @@ def identify(
     if not languages:
         return rows.select(F.col(key), F.xxhash64(text).alias("text_hash"), F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("confidence"), F.lit(False).alias("kept"))
     given = [F.lower(F.col(c).cast("string")) if c else F.lit(None).cast("string") for c in (declared, host, suffix)]
+    # A declaration is a language of the model, or begins with one, as en-US does.
+    declaration = F.when(given[0].isin(languages), given[0]).otherwise(F.substring_index(F.translate(given[0], "_", "-"), "-", 1))
     slim = rows.select(
-        F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.substring(given[0], 1, 2).alias("declared"),
+        F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), declaration.alias("declared"),
         F.coalesce(given[1], F.lit("")).alias("host"), given[2].alias("suffix"), F.col(text).cast("string").alias("text"),
     )
     width = len(languages) + 1

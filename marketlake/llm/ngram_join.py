@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.graph import connected_components, contract
 from marketlake.llm.staging import staged
-from marketlake.llm.textbytes import mix, powers, shingle_sets
+from marketlake.llm.textbytes import bounded_slices, mix, powers, shingle_sets
 
 BLOCK_DOCS = 512
 COLUMNS = 8192
@@ -90,7 +90,7 @@ def blocking_keys(grams: np.ndarray, common: np.ndarray, threshold: Fraction) ->
 
 def _profiles(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded_slices(batches):
             sets = list(shingle_sets(batch.column(1), words))
             grams, counts = np.unique(np.concatenate(sets), return_counts=True)
             often = counts >= max(3, int(COMMON_SHARE * len(batch)))
@@ -109,7 +109,7 @@ def _keys(words: int, threshold: Fraction, common):
     """Keys with their document. Documents of a batch that share a key are joined here; one of them goes on."""
 
     def run(batches):
-        for batch in batches:
+        for batch in bounded_slices(batches):
             ids = batch.column(0).to_numpy()
             own = [blocking_keys(s, common.value, threshold) for s in shingle_sets(batch.column(1), words)]
             keys = np.concatenate(own)
@@ -127,7 +127,7 @@ def _keys(words: int, threshold: Fraction, common):
 
 def _grams(words: int):
     def run(batches):
-        for batch in batches:
+        for batch in bounded_slices(batches):
             sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(1), words)], pa.binary())
             yield batch.set_column(1, "grams", sets)
 

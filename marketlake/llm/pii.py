@@ -27,6 +27,8 @@ from marketlake.llm.tagger import Tagger, encode
 KINDS = ("email", "ip", "card", "phone", "secret")
 WINDOW, STRIDE = 64, 32
 WINDOWS_AT_ONCE = 1024
+EDGE = 16
+"""How many characters a value may reach beyond its tags."""
 CHARS_AT_ONCE = 16 * WINDOWS_AT_ONCE * STRIDE
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -161,7 +163,11 @@ def default_tagger() -> Tagger:
 
 
 def _values(text: str, tags: np.ndarray) -> list[tuple[int, int]]:
-    """The value under each run of tags. The tagger may miss an edge by a few characters; a value ends where its symbols end."""
+    """The value under each run of tags.
+
+    The tagger may miss an edge by a few characters, so a value ends where its symbols end,
+    if that is near. Runs of tags that then touch are one value.
+    """
     inside = np.concatenate([[0], tags, [0]])
     starts = np.flatnonzero((inside[1:-1] == 1) | (inside[1:-1] > 0) & (inside[:-2] == 0))
     stops = np.flatnonzero((inside[1:-1] > 0) & (inside[2:] != 2)) + 1
@@ -174,38 +180,17 @@ def _values(text: str, tags: np.ndarray) -> list[tuple[int, int]]:
         free = out[-1][1] if out else 0
         if start == stop or stop <= free:
             continue
-        while start > free and text[start] in _SYMBOLS and text[start - 1] in _SYMBOLS:
+        least = max(free, start - EDGE)
+        while start > least and text[start] in _SYMBOLS and text[start - 1] in _SYMBOLS:
             start -= 1
         if text[stop - 1] in _SYMBOLS:
-            stop = _VALUE.match(text, stop).end()
+            stop = _VALUE.match(text, stop, stop + EDGE).end()
         if out and start <= free:
             start = out.pop()[0]
         out.append((start, stop))
     return out
 
 
-def _values(text: str, tags: np.ndarray) -> list[tuple[int, int]]:
-    """The value under each run of tags. The tagger may miss an edge by a few characters; a value ends where its symbols end."""
-    inside = np.concatenate([[0], tags, [0]])
-    starts = np.flatnonzero((inside[1:-1] == 1) | (inside[1:-1] > 0) & (inside[:-2] == 0))
-    stops = np.flatnonzero((inside[1:-1] > 0) & (inside[2:] != 2)) + 1
-    out: list[tuple[int, int]] = []
-    for start, stop in zip(starts.tolist(), stops.tolist(), strict=True):
-        while start < stop and text[start] in _AROUND_VALUE:
-            start += 1
-        while start < stop and text[stop - 1] in _AROUND_VALUE:
-            stop -= 1
-        if start == stop:
-            continue
-        while start and text[start] in _SYMBOLS and text[start - 1] in _SYMBOLS:
-            start -= 1
-        stop = _VALUE.match(text, stop).end() if text[stop - 1] in _SYMBOLS else stop
-        if out and start < out[-1][1]:
-            start, stop = out[-1][0], max(stop, out.pop()[1])
-        out.append((start, stop))
-    return out
-
-
 def find_credentials(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int]]]:
     """``secret`` spans of each text."""
     found: list[list[tuple[str, int, int]]] = [[] for _ in texts]

@@ -2,18 +2,22 @@
 
 Texts stay UTF-8 bytes. Words are runs of non-separator bytes with A-Z lower-cased.
 Every word gets a 64-bit polynomial hash taken from prefix sums, so no Python object
-is made per word. A null text counts as empty.
+is made per word. Such hashes are weak for long words of a regular pattern, so the few long
+words are hashed one by one. A null text counts as empty.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
+SLICE_BYTES = 1 << 23
+LONG_WORD = 128
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _MIX = [np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
@@ -68,6 +72,18 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         first = last
 
 
+def bounded_slices(batches: Iterator[pa.RecordBatch], column: int = 1) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about eight megabytes of text, never a part of one."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        first = 0
+        while first < len(batch):
+            before = int(ends[first - 1]) if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def word_hashes(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word in order, and the number of the text that holds it."""
     inside = ~separators[data]
@@ -81,6 +97,9 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray) ->
     prefix = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_LOWER[data] + np.uint64(1)) * powers(_BASE, len(data)), out=prefix[1:])
     hashes = (prefix[stop] - prefix[begin]) * powers(_INVERSE, len(data))[begin]
+    for k in np.flatnonzero(stop - begin > LONG_WORD).tolist():
+        whole = _LOWER[data[begin[k] : stop[k]]].astype(np.uint8).tobytes()
+        hashes[k] = int.from_bytes(blake2b(whole, digest_size=8).digest(), "little")
     owner = np.searchsorted(bounds, begin, "right") - 1
     return mix(hashes + (stop - begin).astype(np.uint64)), owner
 

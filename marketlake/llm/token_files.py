@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.bpe import KNOWN_UNITS, split_words, unit_encoder, word_units
+from marketlake.llm.bpe import known_words, split_words
 
 BLOCK_IDS = 1 << 20
 SELECT_STEP = 64
@@ -88,9 +88,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part = unit_encoder(definition), TaskContext.get().partitionId()
-        units: dict[str, bytes] = {}
-        known: dict[str, bytes] = {}
+        known, part = known_words(definition), TaskContext.get().partitionId()
         end, start, doc_ids, ids, ends = np.array([end_id], "<u4").tobytes(), 0, [], [], [0]
 
         def close():
@@ -99,20 +97,8 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                parts = []
-                for word in split_words(text.as_py() or ""):
-                    coded = known.get(word)
-                    if coded is None:
-                        own_units = word_units(word)
-                        for unit in own_units:
-                            if unit not in units:
-                                units[unit] = encoder(unit)
-                        coded = known[word] = b"".join([units[u] for u in own_units])
-                    parts.append(coded)
-                if len(known) > KNOWN_UNITS:
-                    known.clear()
-                if len(units) > KNOWN_UNITS:
-                    units.clear()
+                find, add = known.ids.get, known.add
+                parts = [find(word) or add(word) for word in split_words(text.as_py() or "")]
                 own = b"".join(parts) + end
                 doc_ids.append(doc_id)
                 ids.append(own)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -59,6 +60,13 @@ def test_every_labelled_language_is_learned(spark):
     assert found == {k: x for k, x, _ in rows}
 
 
+def test_declared_labels_of_any_length_count(spark):
+    rows = [(k, x, t) for x, t in (("deu", SAMPLES["de"]), ("zh-cn", SAMPLES["fr"]), ("en", SAMPLES["en"])) for k in range(20)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    asked = spark.createDataFrame([(1, "x", "deu"), (2, "x", "zh-CN"), (3, "x", "en_GB")], "doc_id long, text string, lang string")
+    assert {r["doc_id"]: r["language"] for r in language.identify(asked, model, declared="lang").collect()} == {1: "deu", 2: "zh-cn", 3: "en"}
+
+
 def test_no_labels_no_languages(spark):
     empty = language.train(spark.createDataFrame([(None, "x")], "lang string, text string"))
     assert [r["kept"] for r in language.identify(documents(spark, ["some text"]), empty).collect()] == [False]
@@ -101,6 +109,19 @@ def test_short_and_letter_only_credentials_are_found_anywhere():
     assert [[t[a:b] for _, a, b in own] for t, own in zip(texts, found, strict=True)] == [[v] for v in values for _ in range(3)]
 
 
+def test_a_long_path_keeps_its_words():
+    # A path of ordinary words with some made-up hexadecimal names in it.
+    rng = random.Random(3)
+    parts = [rng.choice(["reports", "images", "season", "archive", "summer", "garden"]) for _ in range(8000)]
+    for k in range(0, len(parts), 200):
+        parts[k] = "".join(rng.choices("0123456789abcdef", k=32))
+    text = "/".join(parts)
+    started = time.perf_counter()
+    (found,) = pii.find_credentials([text], pii.default_tagger())
+    assert time.perf_counter() - started < 10
+    assert sum(b - a for _, a, b in found) < 0.1 * len(text)
+
+
 def test_decoding_equals_searching_the_whole_text():
     rng, tagger = np.random.default_rng(4), pii.default_tagger()
     for length in (1, 2, 50, 400):

@@ -64,6 +64,14 @@ def test_linked_sets_share_a_key():
             assert keys[0] & keys[1]
 
 
+def test_long_words_of_a_regular_pattern_differ(spark):
+    # Two words without a common part whose plain polynomial hashes agree; made up for the test.
+    turns = [bin(k).count("1") % 2 for k in range(2048)]
+    texts = ["".join("ab"[x] for x in turns), "".join("ba"[x] for x in turns)]
+    got = ngram_join.link_documents(documents(spark, [*texts, texts[0].upper()]), 4, 0.85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {0: 0, 1: 1, 2: 0}
+
+
 def test_empty_table_has_no_groups(spark):
     assert ngram_join.link_documents(documents(spark, ["x"]).where("false")).count() == 0
 

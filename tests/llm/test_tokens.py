@@ -23,6 +23,16 @@ def test_ids_and_decoded_text_equal_the_tokenizer(spark, definition):
         assert got[k]["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_words_are_cut_only_where_the_tokenizer_cuts(definition):
+    # Words made up for the test: letters whose lower case ends in a mark, before punctuation.
+    tokenizer, known = bpe.load_tokenizer(definition), bpe.KnownWords(bpe.UnitEncoder(definition), most=8)
+    words = ["GELDİ!", "İ.", "İİ...", "Geldi!", "e\u0301!", "ŉ?", "ß!!", "ǰ,", "x²)", "DİKKAT!?", "ΣΑΣ.", "it's!", "!!", "A.B."]
+    for word in words * 3:
+        ids = np.frombuffer(known.ids.get(word) or known.add(word), "<u4").tolist()
+        assert ids == tokenizer.encode(word, add_special_tokens=False).ids, word
+    assert len(known.ids) <= 8
+
+
 def test_ids_decode_through_the_vocabulary(spark, definition):
     tokenizer = bpe.load_tokenizer(definition)
     ids = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in odd_texts()]
