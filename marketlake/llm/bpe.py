@@ -15,6 +15,7 @@ kept as they are.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 PACK_CHARS = 1 << 24
-KNOWN_WORDS = 1 << 18
+KNOWN_WORDS = 1 << 19
 FLUSH_UNITS = 1 << 19
 _PLAIN_SPACE = re.compile(r"[ \t\n\v\f\r]+")
 _CONTROL_SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -72,6 +73,10 @@ def word_units(word: str) -> tuple[str, ...]:
     return (stem, tail) if stem and tail else (stem or tail,)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class UnitEncoder:
     """Ids of single units as little-endian unsigned 32-bit integers."""
 
@@ -94,8 +99,8 @@ class UnitEncoder:
             plain = unit.lower() if unit.isascii() else self._tokenizer.normalizer.normalize_str(unit)
             # Letters alone are one piece for the model; no need to go through the whole tokenizer.
             if plain.isalpha():
-                return np.array(self._model(plain), "<u4").tobytes()
-        return np.array(self._whole(unit), "<u4").tobytes()
+                return _packed(self._model(plain))
+        return _packed(self._whole(unit))
 
 
 class KnownWords:

@@ -105,26 +105,72 @@ def _profiles(words: int):
     return run
 
 
-def _keys(words: int, threshold: Fraction, common):
-    """Keys with their document. Documents of a batch that share a key are joined here; one of them goes on."""
+def _packed(x: np.ndarray, y: np.ndarray) -> bytes:
+    """Two columns of 64-bit values, byte by byte, so that leading bytes take no room."""
+    planes = np.concatenate([x.view(np.uint8).reshape(-1, 8), y.view(np.uint8).reshape(-1, 8)], axis=1).T
+    return pa.Codec("zstd", compression_level=1).compress(np.ascontiguousarray(planes).tobytes(), asbytes=True)
+
+
+def _unpacked(body: bytes, count: int) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(pa.decompress(body, 16 * count, "zstd", asbytes=True), np.uint8).reshape(16, count).T
+    return np.ascontiguousarray(planes[:, :8]).view(np.uint64).ravel(), np.ascontiguousarray(planes[:, 8:]).view(np.int64).ravel()
+
+
+def _led(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each key once with its least document, and edges that join the others that have it."""
+    order = np.lexsort((docs, keys))
+    keys, docs = keys[order], docs[order]
+    first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    leader = docs[first][np.cumsum(first) - 1] if len(keys) else docs
+    return keys[first], docs[first], *contract(docs[~first], leader[~first])
+
+
+def _keys(words: int, threshold: Fraction, common, bits: int):
+    """Packed keys with their documents, dealt by the keys' first ``bits``.
+
+    Documents of a slice that share a key are joined here; one of them goes on with it. The
+    edges that join them are packed as well, with their number below zero.
+    """
 
     def run(batches):
         for batch in bounded_slices(batches):
             ids = batch.column(0).to_numpy()
             own = [blocking_keys(s, common.value, threshold) for s in shingle_sets(batch.column(1), words)]
-            keys = np.concatenate(own)
-            docs = np.repeat(ids, [len(k) for k in own])
-            order = np.lexsort((docs, keys))
-            keys, docs = keys[order], docs[order]
-            first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
-            leader = docs[first][np.cumsum(first) - 1] if len(keys) else docs
-            a, b = contract(docs[~first], leader[~first])
-            yield pa.record_batch({"key": pa.array(keys[first].view(np.int64)), "doc": pa.array(docs[first]), "leader": pa.nulls(int(first.sum()), pa.int64())})
-            yield pa.record_batch({"key": pa.nulls(len(a), pa.int64()), "doc": pa.array(a, pa.int64()), "leader": pa.array(b, pa.int64())})
+            keys, docs, a, b = _led(np.concatenate(own), np.repeat(ids, [len(k) for k in own]))
+            cuts = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+            cuts = np.concatenate([[0], cuts, [len(keys)]])
+            filled = np.flatnonzero(cuts[1:] > cuts[:-1])
+            bodies = [_packed(keys[cuts[k] : cuts[k + 1]], docs[cuts[k] : cuts[k + 1]]) for k in filled.tolist()]
+            part, count = filled.tolist(), (cuts[1:] - cuts[:-1])[filled].tolist()
+            if len(a):
+                part, count, bodies = [*part, int(a[0]) % (1 << bits)], [*count, -len(a)], [*bodies, _packed(a, b)]
+            yield pa.record_batch({"part": pa.array(part, pa.int32()), "count": pa.array(count, pa.int32()), "body": pa.array(bodies, pa.binary())})
 
     return run
 
 
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges between documents that share a key, part by part."""
+    current, keys, edges = None, [], []
+
+    def close() -> pa.RecordBatch:
+        _, _, a, b = _led(*(np.concatenate(x) for x in zip((np.zeros(0, np.uint64), np.zeros(0, np.int64)), *keys, strict=True)))
+        a, b = contract(*(np.concatenate(x) for x in zip((a, b), *edges, strict=True)))
+        return pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    for batch in batches:
+        for part, count, body in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if part != current:
+                yield close()
+                current, keys, edges = part, [], []
+            x, y = _unpacked(body, abs(count))
+            if count > 0:
+                keys.append((x, y))
+            else:
+                edges.append((x.view(np.int64), y))
+    yield close()
+
+
 def _grams(words: int):
     def run(batches):
         for batch in bounded_slices(batches):
@@ -177,7 +223,7 @@ def link_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_c
     shape = "doc_id bigint, n_shingles bigint, print bigint, often array<bigint>, counts array<bigint>"
     profile = staged(texts.mapInArrow(_profiles(words), shape), "ngram-profiles")
 
-    rows = profile.count()
+    rows, shingles = profile.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     often = profile.where("often is not null").select(F.explode(F.arrays_zip("often", "counts")).alias("x")).groupBy("x.often").agg(F.sum("x.counts").alias("n"))
     often = often.where(F.col("n") >= max(COMMON_LEAST, COMMON_SHARE * rows)).orderBy(F.desc("n"), "often").limit(COMMON_MOST)
     common = spark.sparkContext.broadcast(np.sort(np.array([r[0] for r in often.collect()], np.int64).view(np.uint64)))
@@ -186,9 +232,11 @@ def link_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_c
     leaders = filled.groupBy("n_shingles", "print").agg(F.min("doc_id").alias("leader"))
     copies = filled.join(leaders, ["n_shingles", "print"]).selectExpr("doc_id as a", "leader as b").where("a <> b")
 
-    keys = texts.where("doc_id is not null").mapInArrow(_keys(words, limit, common), "key bigint, doc bigint, leader bigint")
-    least = F.expr("if(key is null, leader, min(doc) over (partition by key, if(key is null, doc, 0) order by doc))")
-    near = keys.select(F.col("doc").alias("a"), least.alias("b"))
+    # Parts of some half a million keys, and several for each task.
+    expected = int(shingles * 3 * (1 - limit) / (1 + limit))
+    bits = max((expected >> 19).bit_length(), (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length())
+    keys = texts.where("doc_id is not null").mapInArrow(_keys(words, limit, common, bits), "part int, count int, body binary")
+    near = keys.repartition("part").sortWithinPartitions("part").mapInArrow(_meet, "a bigint, b bigint")
     buckets = connected_components(near)
 
     # Buckets of one distinct set need no product.
@@ -209,10 +257,9 @@ def link_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_c
     sides = sides.selectExpr("bucket", "x", "y", "b.block as block", "b.side as side")
     work = small.unionByName(own.select("doc", "bucket", "block").join(sides, ["bucket", "block"]).select("doc", "bucket", "x", "y", "side"))
 
-    chosen = members.select(F.col("doc").alias("doc_id")).distinct()
-    sets = texts.join(chosen, "doc_id").select("doc_id", "text").mapInArrow(_grams(words), "doc_id bigint, grams binary")
     # A repeated id keeps each of its texts' sets as one more row of the block.
-    linked = work.join(sets, work.doc == sets.doc_id).select("bucket", "x", "y", "side", "doc", "grams")
+    linked = work.join(texts, work.doc == texts.doc_id).select("doc", "text", "bucket", "x", "y", "side")
+    linked = linked.mapInArrow(_grams(words), "doc bigint, grams binary, bucket bigint, x int, y int, side int")
     links = linked.groupBy("bucket", "x", "y").applyInArrow(_links(limit), "a bigint, b bigint")
     groups = connected_components(copies.unionByName(links)).withColumnRenamed("node", "doc_id")
     found = profile.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
