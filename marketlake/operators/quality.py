@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.contracts import FEEDS, LATEST_FIRST, QUARANTINE_REASON, QUARANTINE_RATIO_THRESHOLD
+from marketlake.contracts import LATEST_FIRST, QUARANTINE_REASON, QUARANTINE_RATIO_THRESHOLD
 
 
 def any_null(columns: Sequence[str]) -> Column:
@@ -40,17 +40,6 @@ def split_required(df: DataFrame, columns: Sequence[str],
     return df.where(~bad), df.where(bad).withColumn("_quarantine_reason", F.lit(reason))
 
 
-def quarantine_invalid_records(df: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
-    """:func:`split_required` with the feed's registered required columns.
-
-    A feed without a contract passes through whole, with an empty bad side.
-    """
-    contract = FEEDS.get(feed)
-    if contract is None:
-        return df, df.limit(0)
-    return split_required(df, contract.required)
-
-
 def check_range(column: str, lo: float, hi: float) -> Column:
     """True when ``column`` lies outside the inclusive range; a null passes."""
     return F.coalesce(~F.col(column).between(lo, hi), F.lit(False))
@@ -105,17 +94,6 @@ def check_freshness(df: DataFrame, column: str, max_lag_hours: float,
     )
 
 
-RUN_METRICS_SCHEMA = T.StructType([
-    T.StructField("stage", T.StringType()),
-    T.StructField("source", T.StringType()),
-    T.StructField("ingest_date", T.DateType()),
-    T.StructField("rows_in", T.LongType()),
-    T.StructField("rows_clean", T.LongType()),
-    T.StructField("rows_quarantined", T.LongType()),
-    T.StructField("malformed", T.LongType()),
-])
-
-
 def run_metrics(tagged: DataFrame, stage: str, source: str, day_col: str = "_ingest_date",
                 bad_col: str = "_bad", malformed_col: str | None = None) -> DataFrame:
     """Per landing day: records in, clean, quarantined (and malformed) in one pass.
@@ -159,10 +137,6 @@ def quarantine_alerts(metrics: DataFrame, threshold: float = QUARANTINE_RATIO_TH
     )
 
 
-def empty_metrics(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], RUN_METRICS_SCHEMA)
-
-
 RULE_REPORT_SCHEMA = "rule string, action string, violations bigint"
 
 

@@ -29,7 +29,7 @@ from marketlake.operators import history, marts
 from marketlake.operators.dedupe import keep_latest
 from marketlake.operators.dimension import upsert_dimension
 from marketlake.operators.erasure import without_lines_naming, without_visitors
-from marketlake.operators.quality import any_null, quarantine_alerts, run_metrics
+from marketlake.operators.quality import quarantine_alerts, run_metrics
 from marketlake.plans import layers
 from marketlake.sinks import tables
 from marketlake.sources import files

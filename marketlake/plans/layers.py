@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.contracts import (
-    ADS, CRM, EMAIL, FEEDS, LANDING_COLUMNS, WEB, FeedContract, get_contract,
+    EMAIL, FEEDS, LANDING_COLUMNS, FeedContract, get_contract,
 )
 from marketlake.functions import landing_day, pipeline_run_id
 from marketlake.operators.cleanse import drop_null_keys

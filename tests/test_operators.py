@@ -9,7 +9,7 @@ import pytest
 
 from marketlake.contracts import ADS, CRM, get_contract
 from marketlake.operators.cleanse import day_slice, drop_null_keys, mask_columns, pseudonymize
-from marketlake.operators.quality import apply_rules, quarantine_invalid_records
+from marketlake.operators.quality import apply_rules, split_required
 
 T0 = dt.datetime(2026, 3, 2, 3)
 T1 = dt.datetime(2026, 3, 3, 3)
@@ -59,10 +59,12 @@ def test_freshness_rule_alerts_past_three_hours(spark, newest, alert):
     assert report["freshness"] == alert
 
 
-def test_unregistered_feed_passes_through(spark):
-    df = spark.createDataFrame([("a", None)], "x string, y string")
-    clean, bad = quarantine_invalid_records(df, "social_mentions")
-    assert clean.count() == 1 and bad.count() == 0
+def test_rows_without_a_required_value_are_set_aside(spark):
+    df = spark.createDataFrame([("a", None), ("", "b"), (None, "c"), (None, None)], "x string, y string")
+    clean, bad = split_required(df, ["x"])
+    assert sorted(map(tuple, clean.collect())) == [("", "b"), ("a", None)]
+    assert sorted((r["y"] or "", r["_quarantine_reason"]) for r in bad.collect()) == [("", "missing_required_field"), ("c", "missing_required_field")]
+    assert [part.count() for part in split_required(df, [])] == [4, 0]
 
 
 def test_drop_null_keys_and_day_slice(spark):
