@@ -10,9 +10,9 @@ with its transpose. It is computed only in blocks that can hold a link:
    range's content is a key, and documents that share a key come into one bucket. This
    loses no link. Ranges that hold only n-grams of very many documents are left out as
    long as enough other ranges must agree.
-3. Within a bucket, blocks of documents are multiplied block by block, n-gram columns a
-   slice at a time, adding up overlap counts. Blocks whose set sizes are too far apart are
-   skipped. Only a spanning forest of the links leaves a block.
+3. Within a bucket, blocks of documents are multiplied block by block, adding up overlap
+   counts. Blocks are bounded in documents and in bytes of text, and those whose set sizes
+   are too far apart are skipped. Only a spanning forest of the links leaves a block.
 
 A text without words has an empty set and is linked with nothing. A shorter text than an
 n-gram is one n-gram. Rows that share an id are one record, linked by it; a null id is
@@ -28,6 +28,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +36,11 @@ from marketlake.llm.graph import connected_components, contract
 from marketlake.llm.staging import staged
 from marketlake.llm.textbytes import bounded_slices, mix, powers, shingle_sets
 
-BLOCK_DOCS = 512
-COLUMNS = 8192
+BLOCK_DOCS = 2048
+BLOCK_BYTES = 1 << 22
+COLUMNS = 1024
+FEW_PAIRS = 16
+"""N-grams that join at most this many pairs of a block are counted pair by pair, others by dense products."""
 COMMON_SHARE = 0.002
 """An n-gram in this share of the documents is common; there are at most mean set size / share of them."""
 COMMON_LEAST = 100
@@ -99,6 +103,7 @@ def _profiles(words: int):
             yield pa.record_batch({
                 "doc_id": batch.column(0), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "print": pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
+                "n_bytes": pc.fill_null(pc.binary_length(batch.column(1)), 0).cast(pa.int64()),
                 "often": pa.array([*blank, grams], pa.list_(pa.int64())), "counts": pa.array([*blank, counts], pa.list_(pa.int64())),
             })
 
@@ -125,18 +130,20 @@ def _led(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return keys[first], docs[first], *contract(docs[~first], leader[~first])
 
 
-def _keys(words: int, threshold: Fraction, common, bits: int):
-    """Packed keys with their documents, dealt by the keys' first ``bits``.
+def _keys(words: int, threshold: Fraction, common, bits: int, width: int = 8):
+    """Packed keys of ``width`` bytes with their documents, dealt by the keys' first ``bits``.
 
     Documents of a slice that share a key are joined here; one of them goes on with it. The
     edges that join them are packed as well, with their number below zero.
     """
 
+    unused = np.uint64(64 - 8 * width)
+
     def run(batches):
         for batch in bounded_slices(batches):
             ids = batch.column(0).to_numpy()
             own = [blocking_keys(s, common.value, threshold) for s in shingle_sets(batch.column(1), words)]
-            keys, docs, a, b = _led(np.concatenate(own), np.repeat(ids, [len(k) for k in own]))
+            keys, docs, a, b = _led(np.concatenate(own) >> unused << unused, np.repeat(ids, [len(k) for k in own]))
             cuts = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
             cuts = np.concatenate([[0], cuts, [len(keys)]])
             filled = np.flatnonzero(cuts[1:] > cuts[:-1])
@@ -171,45 +178,50 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield close()
 
 
-def _grams(words: int):
-    def run(batches):
-        for batch in bounded_slices(batches):
-            sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(1), words)], pa.binary())
-            yield batch.set_column(1, "grams", sets)
-
-    return run
-
-
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """How many n-grams each left set shares with each right set: a product of two incidence matrices."""
-    flat = np.concatenate(left + right)
-    grams, column, uses = np.unique(flat, return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(left) + len(right)), [len(s) for s in left + right])
-    shared = uses[column] > 1
-    number = np.cumsum(uses > 1) - 1
-    row, column = row[shared], number[column[shared]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    total = np.zeros((len(left), len(right)), np.int64)
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
-        a, b = np.searchsorted(column, (start, start + COLUMNS))
-        matrix = np.zeros((len(left) + len(right), min(COLUMNS, int(column[-1]) + 1 - start)), np.float32)
-        matrix[row[a:b], column[a:b] - start] = 1
-        total += (matrix[: len(left)] @ matrix[len(left) :].T).astype(np.int64)
+    grams, column = np.unique(np.concatenate(left + right), return_inverse=True)
+    cut = sum(len(s) for s in left)
+    sides = []
+    for sets, own in ((left, column[:cut]), (right, column[cut:])):
+        order = np.argsort(own, kind="stable")
+        sides.append((np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order], own[order], np.bincount(own, minlength=len(grams))))
+    (x, x_column, x_uses), (y, y_column, y_uses) = sides
+    pairs = x_uses * y_uses
+
+    few = (pairs > 0) & (pairs <= FEW_PAIRS)
+    rows, columns = x[few[x_column]], x_column[few[x_column]]
+    times = y_uses[columns]
+    first = (np.cumsum(y_uses) - y_uses)[columns] - (np.cumsum(times) - times)
+    partners = y[np.repeat(first, times) + np.arange(times.sum())]
+    total = np.bincount(np.repeat(rows, times) * len(right) + partners, minlength=len(left) * len(right)).reshape(len(left), len(right))
+
+    many = pairs > FEW_PAIRS
+    number = np.cumsum(many) - 1
+    (x, x_column), (y, y_column) = ((r[many[c]], number[c[many[c]]]) for r, c in ((x, x_column), (y, y_column)))
+    for start in range(0, int(many.sum()), COLUMNS):
+        product = []
+        for row, own, count in ((x, x_column, len(left)), (y, y_column, len(right))):
+            a, b = np.searchsorted(own, (start, start + COLUMNS))
+            matrix = np.zeros((count, COLUMNS), np.float32)
+            matrix[row[a:b], own[a:b] - start] = 1
+            product.append(matrix)
+        total += (product[0] @ product[1].T).astype(np.int64)
     return total
 
 
-def _links(threshold: Fraction):
+def _links(words: int, threshold: Fraction):
     def run(table: pa.Table) -> pa.Table:
         docs, side = table["doc"].to_numpy(), table["side"].to_numpy()
-        sets = [np.frombuffer(g, np.uint64) for g in table["grams"].to_pylist()]
+        sets = list(shingle_sets(table["text"], words))
         left = np.flatnonzero(side <= 1)
         right = left if (side == 0).all() else np.flatnonzero(side == 2)
         shared = overlaps([sets[k] for k in left], [sets[k] for k in right])
         sizes = np.array([len(s) for s in sets])
-        union = sizes[left][:, None] + sizes[right][None, :] - shared
-        x, y = np.nonzero((shared * threshold.denominator >= threshold.numerator * union) & (shared > 0))
-        a, b = contract(docs[left[x]], docs[right[y]])
+        x, y = np.nonzero(shared)
+        both = shared[x, y]
+        linked = both * threshold.denominator >= threshold.numerator * (sizes[left][x] + sizes[right][y] - both)
+        a, b = contract(docs[left[x[linked]]], docs[right[y[linked]]])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return run
@@ -220,7 +232,7 @@ def link_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_c
     spark = docs.sparkSession
     limit = Fraction(str(threshold))
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    shape = "doc_id bigint, n_shingles bigint, print bigint, often array<bigint>, counts array<bigint>"
+    shape = "doc_id bigint, n_shingles bigint, print bigint, n_bytes bigint, often array<bigint>, counts array<bigint>"
     profile = staged(texts.mapInArrow(_profiles(words), shape), "ngram-profiles")
 
     rows, shingles = profile.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
@@ -228,27 +240,31 @@ def link_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_c
     often = often.where(F.col("n") >= max(COMMON_LEAST, COMMON_SHARE * rows)).orderBy(F.desc("n"), "often").limit(COMMON_MOST)
     common = spark.sparkContext.broadcast(np.sort(np.array([r[0] for r in often.collect()], np.int64).view(np.uint64)))
 
-    filled = profile.where("n_shingles > 0 and doc_id is not null").select("doc_id", "n_shingles", "print")
-    leaders = filled.groupBy("n_shingles", "print").agg(F.min("doc_id").alias("leader"))
-    copies = filled.join(leaders, ["n_shingles", "print"]).selectExpr("doc_id as a", "leader as b").where("a <> b")
+    filled = profile.where("n_shingles > 0 and doc_id is not null").select("doc_id", "n_shingles", "print", "n_bytes")
+    leaders = filled.groupBy("n_shingles", "print").agg(F.min("doc_id").alias("leader"), F.max("n_bytes").alias("n_bytes"))
+    copies = filled.drop("n_bytes").join(leaders, ["n_shingles", "print"]).selectExpr("doc_id as a", "leader as b").where("a <> b")
 
     # Parts of some half a million keys, and several for each task.
     expected = int(shingles * 3 * (1 - limit) / (1 + limit))
     bits = max((expected >> 19).bit_length(), (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length())
-    keys = texts.where("doc_id is not null").mapInArrow(_keys(words, limit, common, bits), "part int, count int, body binary")
+    # Enough bytes that unlike keys hardly ever agree; where they do, the sets are compared in vain.
+    width = min(8, math.ceil((expected.bit_length() + 16) / 8))
+    keys = texts.where("doc_id is not null").mapInArrow(_keys(words, limit, common, bits, width), "part int, count int, body binary")
     near = keys.repartition("part").sortWithinPartitions("part").mapInArrow(_meet, "a bigint, b bigint")
     buckets = connected_components(near)
 
     # Buckets of one distinct set need no product.
-    members = leaders.join(buckets, leaders.leader == buckets.node).selectExpr("leader as doc", "component as bucket", "n_shingles")
+    members = leaders.join(buckets, leaders.leader == buckets.node).selectExpr("leader as doc", "component as bucket", "n_shingles", "n_bytes")
     members = members.withColumn("cls", F.floor(F.log(F.col("n_shingles")) / math.log(float(max(Fraction(13, 10), 1 / limit)))).cast("int"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("n_bytes").alias("bytes")).where("size > 1")
     members = staged(members.join(sizes, "bucket"), "ngram-members")
-    small = members.where(f"size <= {BLOCK_DOCS}").selectExpr("doc", "bucket", "0 as x", "0 as y", "0 as side")
+    fits = f"size <= {BLOCK_DOCS} and bytes <= {BLOCK_BYTES}"
+    small = members.where(fits).selectExpr("doc", "bucket", "0 as x", "0 as y", "0 as side")
 
     # Larger buckets: blocks of a size class, and every pair of blocks whose sizes can link.
-    large = members.where(f"size > {BLOCK_DOCS}")
-    blocks = large.groupBy("bucket", "cls").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("parts"))
+    large = members.where(f"not ({fits})")
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_bytes") / BLOCK_BYTES, F.lit(1))).cast("int")
+    blocks = large.groupBy("bucket", "cls").agg(parts.alias("parts"))
     own = large.join(blocks, ["bucket", "cls"]).withColumn("block", F.expr("cls * 1000000 + pmod(xxhash64(doc), parts)").cast("int"))
     listed = blocks.selectExpr("bucket", "cls", "explode(transform(sequence(0, parts - 1), p -> cast(cls * 1000000 + p as int))) as block")
     pairs = listed.alias("l").join(listed.alias("r"), F.expr("l.bucket = r.bucket and l.block <= r.block and r.cls - l.cls <= 1"))
@@ -259,8 +275,7 @@ def link_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_c
 
     # A repeated id keeps each of its texts' sets as one more row of the block.
     linked = work.join(texts, work.doc == texts.doc_id).select("doc", "text", "bucket", "x", "y", "side")
-    linked = linked.mapInArrow(_grams(words), "doc bigint, grams binary, bucket bigint, x int, y int, side int")
-    links = linked.groupBy("bucket", "x", "y").applyInArrow(_links(limit), "a bigint, b bigint")
+    links = linked.groupBy("bucket", "x", "y").applyInArrow(_links(words, limit), "a bigint, b bigint")
     groups = connected_components(copies.unionByName(links)).withColumnRenamed("node", "doc_id")
     found = profile.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
