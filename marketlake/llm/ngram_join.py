@@ -37,7 +37,7 @@ from marketlake.llm.staging import staged
 from marketlake.llm.textbytes import bounded_slices, mix, powers, shingle_sets
 
 BLOCK_DOCS = 2048
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 23
 COLUMNS = 1024
 FEW_PAIRS = 16
 """N-grams that join at most this many pairs of a block are counted pair by pair, others by dense products."""
