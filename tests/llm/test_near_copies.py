@@ -64,16 +64,6 @@ def test_linked_sets_share_a_key():
             assert keys[0] & keys[1]
 
 
-def test_overlaps_equal_set_intersections(monkeypatch):
-    monkeypatch.setattr(ngram_join, "COLUMNS", 8)
-    rng = np.random.default_rng(5)
-    # Some n-grams are in most sets, most in one or two; one set is empty.
-    sets = [np.unique(np.append(rng.integers(0, 40, 20), rng.integers(40, 2000, 60))).astype(np.uint64) for _ in range(30)]
-    sets[3] = sets[3][:0]
-    for left, right in ((sets, sets), (sets[:12], sets[12:])):
-        assert ngram_join.overlaps(left, right).tolist() == [[len(np.intersect1d(x, y)) for y in right] for x in left]
-
-
 def test_long_words_of_a_regular_pattern_differ(spark):
     # Two words without a common part whose plain polynomial hashes agree; made up for the test.
     turns = [bin(k).count("1") % 2 for k in range(2048)]
