@@ -10,7 +10,11 @@ with its transpose. It is computed only in blocks that can hold a link:
    range's content is a key, and documents that share a key come into one bucket. This
    loses no link. Ranges that hold only n-grams of very many documents are left out as
    long as enough other ranges must agree.
-3. Within a bucket, blocks of documents are multiplied block by block, n-gram columns a
+3. Texts that share passages chain up to large buckets. Those are split by sketches: bit k
+   tells whether the set holds an odd number of n-grams with remainder k. Two sketches differ
+   in no more bits than their sets in n-grams, so linked sets stay together, while a sketch
+   takes a small part of the room of its text.
+4. Within a bucket, blocks of documents are multiplied block by block, n-gram columns a
    slice at a time, adding up overlap counts. Blocks whose set sizes are too far apart are
    skipped. Only a spanning forest of the links leaves a block.
 
@@ -36,6 +40,9 @@ from marketlake.llm.staging import staged
 from marketlake.llm.textbytes import bounded_slices, mix, powers, shingle_sets
 
 BLOCK_DOCS = 512
+SKETCH_DOCS = 16384
+SKETCH_BYTES = 1 << 21
+"""Sketches meet in blocks of at most about so many documents and bytes."""
 COLUMNS = 8192
 COMMON_SHARE = 0.002
 """An n-gram in this share of the documents is common; there are at most mean set size / share of them."""
@@ -88,6 +95,15 @@ def blocking_keys(grams: np.ndarray, common: np.ndarray, threshold: Fraction) ->
     return np.concatenate(keys)
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """Parities of the n-grams by remainder; the number of bits is a power of two, 1.5 times the set at least."""
+    if not len(grams):
+        return b""
+    width = 1 << max(8, (3 * len(grams) // 2).bit_length())
+    odd = np.bincount((grams & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
 def _profiles(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches):
@@ -99,6 +115,7 @@ def _profiles(words: int):
             yield pa.record_batch({
                 "doc_id": batch.column(0), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "print": pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
+                "sketch": pa.array([sketch(s) for s in sets], pa.binary()),
                 "often": pa.array([*blank, grams], pa.list_(pa.int64())), "counts": pa.array([*blank, counts], pa.list_(pa.int64())),
             })
 
@@ -171,6 +188,54 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield close()
 
 
+def _alike(threshold: Fraction):
+    """Edges between documents of a pair of blocks whose sketches leave room for a link."""
+
+    def run(table: pa.Table) -> pa.Table:
+        docs, side, sizes = (table[c].to_numpy() for c in ("doc", "side", "n_shingles"))
+        sketches = [np.frombuffer(x, np.uint64) for x in table["sketch"].to_pylist()]
+        width = min(map(len, sketches))
+        # Halves of a sketch folded onto each other are the sketch of half the width.
+        bits = np.array([np.bitwise_xor.reduce(x.reshape(-1, width), axis=0) for x in sketches])
+        left = np.flatnonzero(side <= 1)
+        right = left if (side == 0).all() else np.flatnonzero(side == 2)
+        columns = np.ascontiguousarray(bits[right].T)
+        edges = [(docs[:0], docs[:0])]
+        step = max(1, (1 << 18) // max(1, len(right)))
+        for start in range(0, len(left), step):
+            rows = left[start : start + step]
+            apart = np.zeros((len(rows), len(right)), np.int32)
+            for k in range(width):
+                apart += np.bitwise_count(bits[rows, k][:, None] ^ columns[k])
+            most = (sizes[rows][:, None] + sizes[right]) * (threshold.denominator - threshold.numerator) // (threshold.denominator + threshold.numerator)
+            x, y = np.nonzero(apart <= most)
+            edges.append(contract(docs[rows[x]], docs[right[y]]))
+        a, b = contract(*(np.concatenate(x) for x in zip(*edges, strict=True)))
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
+def _in_blocks(members: DataFrame, parts: str) -> DataFrame:
+    """Members in blocks of a size class, once for every pair of blocks ``x, y`` whose sizes can link.
+
+    ``side`` is 0 where a block meets itself, else 1 or 2.
+    """
+    blocks = members.groupBy("bucket", "cls").agg(F.expr(f"cast(ceil({parts}) as int)").alias("parts"))
+    own = members.join(blocks, ["bucket", "cls"]).withColumn("block", F.expr("cls * 1000000 + pmod(xxhash64(doc), parts)").cast("int"))
+    listed = blocks.selectExpr("bucket", "cls", "explode(transform(sequence(0, parts - 1), p -> cast(cls * 1000000 + p as int))) as block")
+    pairs = listed.alias("l").join(listed.alias("r"), F.expr("l.bucket = r.bucket and l.block <= r.block and r.cls - l.cls <= 1"))
+    pairs = pairs.selectExpr("l.bucket as bucket", "l.block as x", "r.block as y")
+    sides = pairs.selectExpr("bucket", "x", "y", "explode(if(x = y, array(struct(x as block, 0 as side)), array(struct(x as block, 1 as side), struct(y as block, 2 as side)))) as b")
+    sides = sides.selectExpr("bucket", "x", "y", "b.block as block", "b.side as side")
+    return own.join(sides, ["bucket", "block"]).drop("block", "parts")
+
+
+def _sized(members: DataFrame) -> DataFrame:
+    """Members of buckets that hold several sets, with their number; one set needs no product."""
+    return members.join(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
+
+
 def _grams(words: int):
     def run(batches):
         for batch in bounded_slices(batches):
@@ -220,7 +285,7 @@ def link_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_c
     spark = docs.sparkSession
     limit = Fraction(str(threshold))
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    shape = "doc_id bigint, n_shingles bigint, print bigint, often array<bigint>, counts array<bigint>"
+    shape = "doc_id bigint, n_shingles bigint, print bigint, sketch binary, often array<bigint>, counts array<bigint>"
     profile = staged(texts.mapInArrow(_profiles(words), shape), "ngram-profiles")
 
     rows, shingles = profile.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
@@ -228,9 +293,9 @@ def link_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_c
     often = often.where(F.col("n") >= max(COMMON_LEAST, COMMON_SHARE * rows)).orderBy(F.desc("n"), "often").limit(COMMON_MOST)
     common = spark.sparkContext.broadcast(np.sort(np.array([r[0] for r in often.collect()], np.int64).view(np.uint64)))
 
-    filled = profile.where("n_shingles > 0 and doc_id is not null").select("doc_id", "n_shingles", "print")
-    leaders = filled.groupBy("n_shingles", "print").agg(F.min("doc_id").alias("leader"))
-    copies = filled.join(leaders, ["n_shingles", "print"]).selectExpr("doc_id as a", "leader as b").where("a <> b")
+    filled = profile.where("n_shingles > 0 and doc_id is not null").select("doc_id", "n_shingles", "print", "sketch")
+    leaders = filled.groupBy("n_shingles", "print").agg(F.min("doc_id").alias("leader"), F.any_value("sketch").alias("sketch"))
+    copies = filled.drop("sketch").join(leaders.drop("sketch"), ["n_shingles", "print"]).selectExpr("doc_id as a", "leader as b").where("a <> b")
 
     # Parts of some half a million keys, and several for each task.
     expected = int(shingles * 3 * (1 - limit) / (1 + limit))
@@ -239,23 +304,19 @@ def link_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_c
     near = keys.repartition("part").sortWithinPartitions("part").mapInArrow(_meet, "a bigint, b bigint")
     buckets = connected_components(near)
 
-    # Buckets of one distinct set need no product.
-    members = leaders.join(buckets, leaders.leader == buckets.node).selectExpr("leader as doc", "component as bucket", "n_shingles")
+    members = leaders.join(buckets, leaders.leader == buckets.node).selectExpr("leader as doc", "component as bucket", "n_shingles", "sketch")
     members = members.withColumn("cls", F.floor(F.log(F.col("n_shingles")) / math.log(float(max(Fraction(13, 10), 1 / limit)))).cast("int"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = staged(members.join(sizes, "bucket"), "ngram-members")
-    small = members.where(f"size <= {BLOCK_DOCS}").selectExpr("doc", "bucket", "0 as x", "0 as y", "0 as side")
+    members = staged(_sized(members), "ngram-members")
+    large = members.where(f"size > {BLOCK_DOCS}").drop("size")
+    if not large.isEmpty():
+        met = _in_blocks(large, f"greatest(count(*) / {SKETCH_DOCS}, sum(octet_length(sketch)) / {SKETCH_BYTES})")
+        alike = connected_components(met.groupBy("bucket", "x", "y").applyInArrow(_alike(limit), "a bigint, b bigint"))
+        split = large.drop("bucket").join(alike, large.doc == alike.node).withColumnRenamed("component", "bucket")
+        columns = ["doc", "bucket", "cls", "size"]
+        members = staged(members.where(f"size <= {BLOCK_DOCS}").select(columns).unionByName(_sized(split).select(columns)), "ngram-split-members")
 
-    # Larger buckets: blocks of a size class, and every pair of blocks whose sizes can link.
-    large = members.where(f"size > {BLOCK_DOCS}")
-    blocks = large.groupBy("bucket", "cls").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("parts"))
-    own = large.join(blocks, ["bucket", "cls"]).withColumn("block", F.expr("cls * 1000000 + pmod(xxhash64(doc), parts)").cast("int"))
-    listed = blocks.selectExpr("bucket", "cls", "explode(transform(sequence(0, parts - 1), p -> cast(cls * 1000000 + p as int))) as block")
-    pairs = listed.alias("l").join(listed.alias("r"), F.expr("l.bucket = r.bucket and l.block <= r.block and r.cls - l.cls <= 1"))
-    pairs = pairs.selectExpr("l.bucket as bucket", "l.block as x", "r.block as y")
-    sides = pairs.selectExpr("bucket", "x", "y", "explode(if(x = y, array(struct(x as block, 0 as side)), array(struct(x as block, 1 as side), struct(y as block, 2 as side)))) as b")
-    sides = sides.selectExpr("bucket", "x", "y", "b.block as block", "b.side as side")
-    work = small.unionByName(own.select("doc", "bucket", "block").join(sides, ["bucket", "block"]).select("doc", "bucket", "x", "y", "side"))
+    small = members.where(f"size <= {BLOCK_DOCS}").selectExpr("doc", "bucket", "0 as x", "0 as y", "0 as side")
+    work = small.unionByName(_in_blocks(members.where(f"size > {BLOCK_DOCS}"), f"count(*) / {BLOCK_DOCS}").select(small.columns))
 
     # A repeated id keeps each of its texts' sets as one more row of the block.
     linked = work.join(texts, work.doc == texts.doc_id).select("doc", "text", "bucket", "x", "y", "side")

@@ -52,6 +52,38 @@ def test_groups_equal_comparing_every_pair(spark, monkeypatch):
     assert [got[k]["component_id"] for k in range(len(texts))] == brute_components(texts, 4, 85)
 
 
+def test_texts_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCS", 16)
+    compared, links = spark.sparkContext.accumulator(0), ngram_join._links
+
+    def counted(threshold):
+        inner = links(threshold)
+
+        def run(table):
+            compared.add(len(table))
+            return inner(table)
+
+        return run
+
+    monkeypatch.setattr(ngram_join, "_links", counted)
+    rng = random.Random(5)
+    passage = " ".join(words(rng, 60))
+    texts = [" ".join(words(rng, 40)) + " " + passage for _ in range(80)]
+    texts += [text + " end" for text in texts[:10]]
+    got = {r["doc_id"]: r["component_id"] for r in ngram_join.link_documents(documents(spark, texts), 4, 0.85).collect()}
+    assert got == {k: k % 80 for k in range(90)}
+    assert compared.value <= 40
+
+
+def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
+    rng = np.random.default_rng(6)
+    for size in (1, 30, 200, 3000):
+        left = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        right = np.concatenate([left[size // 10 :], rng.integers(0, 1 << 63, size // 10, dtype=np.uint64)])
+        a, b = (np.frombuffer(ngram_join.sketch(s), np.uint8) for s in (left, right))
+        assert np.bitwise_count(a ^ b).sum() <= len(np.setxor1d(left, right))
+
+
 def test_linked_sets_share_a_key():
     rng = np.random.default_rng(4)
     for threshold in (Fraction(17, 20), Fraction(4, 5)):
