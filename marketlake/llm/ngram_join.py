@@ -43,6 +43,8 @@ BLOCK_DOCS = 512
 SKETCH_DOCS = 16384
 SKETCH_BYTES = 1 << 21
 """Sketches meet in blocks of at most about so many documents and bytes."""
+BROADCAST_DOCS = 1 << 20
+"""Up to so many ids of documents to compare are sent to every task, so that no other text is shuffled."""
 COLUMNS = 8192
 COMMON_SHARE = 0.002
 """An n-gram in this share of the documents is common; there are at most mean set size / share of them."""
@@ -318,6 +320,8 @@ def link_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_c
     small = members.where(f"size <= {BLOCK_DOCS}").selectExpr("doc", "bucket", "0 as x", "0 as y", "0 as side")
     work = small.unionByName(_in_blocks(members.where(f"size > {BLOCK_DOCS}"), f"count(*) / {BLOCK_DOCS}").select(small.columns))
 
+    if members.count() <= BROADCAST_DOCS:
+        texts = texts.join(F.broadcast(members.selectExpr("doc as doc_id").distinct()), "doc_id", "left_semi")
     # A repeated id keeps each of its texts' sets as one more row of the block.
     linked = work.join(texts, work.doc == texts.doc_id).select("doc", "text", "bucket", "x", "y", "side")
     linked = linked.mapInArrow(_grams(words), "doc bigint, grams binary, bucket bigint, x int, y int, side int")
