@@ -59,6 +59,7 @@ def erase_visitors(spark: SparkSession, wh: jobs.Warehouse, ids: DataFrame) -> D
 
     steps: list[tuple] = []
     for contract in (WEB, EMAIL):
+        jobs.settle_silver(spark, wh, contract.name)
         bronze = jobs.bronze_schema(contract)
         steps += [(contract, "bronze", bronze), (contract, "quarantine", jobs.quarantine_schema(contract)), (contract, "silver", jobs.silver_schema(contract))]
     steps.append((EMAIL, "malformed", jobs.MALFORMED_SCHEMA, _lines_with_ids, without_lines_naming))

@@ -317,11 +317,11 @@ def run_silver(spark: SparkSession, wh: Warehouse, feed: str, days: Iterable[dt.
     contract = get_contract(feed)
     clean = read_bronze(spark, wh, feed, days)
     if contract is CRM:
-        clean = clean.unionByName(legacy_deliveries(spark, wh, days))
-    rows = layers.silver_rows(clean, contract, dimension)
+        clean = clean.unionByName(legacy_deliveries(spark, wh, days).hint("rebalance", "_ingest_date"))
+    rows = layers.silver_rows(clean, contract, dimension, stored=True)
     check_schema(rows, silver_schema(contract), wh.silver(feed))
     tables.merge_latest(rows, wh.silver(feed), contract.natural_key, "_ingest_date", log=wh.write_log,
-                        table=f"silver.{feed}")
+                        table=f"silver.{feed}", gathered=True)
     audit(spark, wh, "silver", f"upsert {contract.name}", "succeeded", None,
           "days=all" if days is None else f"days={','.join(str(d) for d in days)}")
 
@@ -330,7 +330,14 @@ def read_silver(spark: SparkSession, wh: Warehouse, feed: str) -> DataFrame:
     contract = get_contract(feed)
     if not tables.exists(spark, wh.silver(feed)):
         return spark.createDataFrame([], silver_schema(contract))
-    return tables.read(spark, wh.silver(feed), silver_schema(contract))
+    return tables.read_latest(spark, wh.silver(feed), silver_schema(contract), contract.natural_key, "_ingest_date")
+
+
+def settle_silver(spark: SparkSession, wh: Warehouse, feed: str) -> None:
+    """Merge what a stream has queued for silver; jobs that rewrite the table start with this."""
+    contract = get_contract(feed)
+    tables.merge_queued(spark, wh.silver(feed), silver_schema(contract), contract.natural_key, "_ingest_date",
+                        log=wh.write_log, table=f"silver.{feed}")
 
 
 def read_campaigns(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -608,6 +615,7 @@ def weekly_upkeep(spark: SparkSession, wh: Warehouse, as_of: dt.datetime, retain
         tables.compact(spark, wh.bronze(c.name), "_ingest_date", rows_per_file, bronze_schema(c),
                        log=wh.write_log, table=f"bronze.{c.name}")
         if tables.exists(spark, wh.silver(c.name)):
+            settle_silver(spark, wh, c.name)
             tables.compact(spark, wh.silver(c.name), "_ingest_date", rows_per_file, silver_schema(c),
                            log=wh.write_log, table=f"silver.{c.name}")
         return counts

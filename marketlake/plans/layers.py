@@ -18,12 +18,12 @@ from marketlake.contracts import (
 )
 from marketlake.functions import landing_day, pipeline_run_id
 from marketlake.operators.cleanse import drop_null_keys
-from marketlake.operators.dedupe import keep_latest, mark_latest
+from marketlake.operators.dedupe import keep_latest, keep_latest_stored, mark_latest
 from marketlake.operators.enrich import enrich_campaign
 from marketlake.operators.quality import any_null, missing_columns, run_metrics
 from marketlake.sources import files
 from marketlake.sources.email_csv import parse_email_lines
-from marketlake.sources.landed import feed_records, for_landing_days, read_table
+from marketlake.sources.landed import distinct_stored_records, feed_records, for_landing_days, read_table
 
 AUDIT_COLUMNS = ["_ingest_ts", "_ingest_date", "_pipeline_run_id"]
 ENRICHMENT_COLUMNS = ["campaign_name", "channel_type"]
@@ -113,12 +113,16 @@ def quarantined_records(spark: SparkSession, root: str, feed: str | FeedContract
     )
 
 
-def silver_rows(clean: DataFrame, contract: FeedContract, dim: DataFrame) -> DataFrame:
+def silver_rows(clean: DataFrame, contract: FeedContract, dim: DataFrame, stored: bool = False) -> DataFrame:
     """Newest delivery per natural key, enriched, with the survivor's landing day.
 
     Deduplication runs before enrichment so the lookup touches one row per key.
+    With ``stored``, ``clean`` reads bronze tables and its rows stay gathered by
+    landing day.
     """
-    latest = drop_null_keys(keep_latest(clean, contract.natural_key), contract.silver_not_null)
+    keys = contract.natural_key
+    newest = keep_latest_stored(clean, keys, "_ingest_date") if stored else keep_latest(clean, keys)
+    latest = drop_null_keys(newest, contract.silver_not_null)
     enriched = enrich_campaign(latest, dim, contract.campaign_key)
     return enriched.withColumn("_ingest_date", landing_day("source_file")).select(*silver_columns(contract))
 
@@ -154,7 +158,8 @@ def landed_delivery(spark: SparkSession, root: str, feed: str | FeedContract,
         parse = email_parse(spark, root, days)
         return Delivery(parse.lines, parse.files)
     text = F.lit(None).cast("string")
-    return Delivery(records(spark, root, contract, days).withColumns({"line": text, "reason": text}))
+    rows = distinct_stored_records(records(spark, root, contract, days, distinct=False))
+    return Delivery(rows.withColumns({"line": text, "reason": text}))
 
 
 def raw_delivery(spark: SparkSession, landing_root: str, feed: str | FeedContract,

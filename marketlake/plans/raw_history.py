@@ -65,9 +65,10 @@ def file_accounts(spark: SparkSession, landing_root: str, wh: jobs.Warehouse, so
         landed = files.landing_files(spark, landing_root, contract, source_prefix=source_prefix)
         parts = [landed.select("source_file", F.lit("landed").alias("layer"))]
         for layer, path in (("bronze", wh.bronze(contract.name)), ("quarantine", wh.quarantine(contract.name)),
-                            ("malformed", wh.malformed(contract.name)), ("silver", wh.silver(contract.name))):
+                            ("malformed", wh.malformed(contract.name))):
             if tables.exists(spark, path):
                 parts.append(spark.read.schema("source_file string").parquet(path).select("source_file", F.lit(layer).alias("layer")))
+        parts.append(jobs.read_silver(spark, wh, contract.name).select("source_file", F.lit("silver").alias("layer")))
         found = {layer: F.count_if(F.col("layer") == layer) for layer in ("bronze", "quarantine", "malformed", "silver")}
         frames.append(reduce(DataFrame.unionByName, parts).groupBy("source_file").agg(
             (found["bronze"] + found["quarantine"]).alias("rows_in"), found["bronze"].alias("rows_clean"),

@@ -32,6 +32,7 @@ def changed_labels(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _relabel(spark: SparkSession, wh: jobs.Warehouse, contract: FeedContract, changed: DataFrame) -> list[tuple[str, dt.date, int]]:
     """Give a feed's silver rows their new labels; only landing days that hold such rows are rewritten."""
+    jobs.settle_silver(spark, wh, contract.name)
     silver = jobs.read_silver(spark, wh, contract.name)
     moved = (F.col("campaign_name") != F.col("_name")) | (F.col("channel_type") != F.col("_type"))
     same_campaign = F.col(contract.campaign_key) == F.col("_cid")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.contracts import FeedContract
+from marketlake.operators.dedupe import split_repeated
 
 RECORD_KEY = ["source_file", "line_no"]
 
@@ -34,6 +35,12 @@ def distinct_records(landed: DataFrame) -> DataFrame:
     return landed.dropDuplicates(RECORD_KEY)
 
 
+def distinct_stored_records(landed: DataFrame) -> DataFrame:
+    """:func:`distinct_records` for stored rows: only records that may have copies are shuffled."""
+    once, repeated = split_repeated(landed, RECORD_KEY)
+    return once.unionByName(distinct_records(repeated))
+
+
 def for_landing_days(records: DataFrame, days: Iterable[date | str] | None) -> DataFrame:
     """Records whose file lies under one of the given ``dt=`` folders (all when None)."""
     if days is None:

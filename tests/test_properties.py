@@ -7,9 +7,10 @@ from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from marketlake.contracts import ADS
-from marketlake.operators.dedupe import keep_latest
+from marketlake.operators.dedupe import keep_latest, keep_latest_stored, split_repeated
 from marketlake.plans import layers
 
 KEYS = st.sampled_from(["CMP-1", "CMP-2", None, ""])
@@ -50,3 +51,16 @@ def test_bronze_clean_plus_quarantined_is_the_input(spark, rows):
     clean, bad = split.clean.count(), split.quarantined.count()
     assert clean + bad == df.count()
     assert all(r["_quarantine_reason"] == "missing_required_field" for r in split.quarantined.collect())
+
+
+def test_only_rows_with_a_repeated_key_are_shuffled(spark, tmp_path):
+    rows = [("CMP-1", "google_ads", 0, 1, 1), ("CMP-1", "google_ads", 0, 2, 2), (None, None, 1, 3, 1), (None, None, 1, 4, 2)]
+    _frame(spark, rows + [(f"CMP-{n}", "google_ads", 2, n, 3) for n in range(2, 9)]).write.parquet(str(tmp_path / "rows"))
+    df = spark.read.parquet(str(tmp_path / "rows")).withColumn("day", F.to_date("landed_at"))
+    once, repeated = split_repeated(df, ADS.natural_key)
+    assert (once.count(), repeated.count()) == (7, 4)
+    assert "Exchange hashpartitioning" not in once._jdf.queryExecution().toString()
+    latest = Counter(map(tuple, keep_latest(df, ADS.natural_key).collect()))
+    assert Counter(map(tuple, keep_latest_stored(df, ADS.natural_key, "day").collect())) == latest
+    none, every = split_repeated(df, ADS.natural_key, max_repeated=1)
+    assert (none.count(), every.count()) == (0, 11)
