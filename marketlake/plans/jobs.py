@@ -26,7 +26,7 @@ from marketlake.contracts import (
 )
 from marketlake.functions import landing_day, utc_date
 from marketlake.operators import history, marts
-from marketlake.operators.dedupe import keep_latest
+from marketlake.operators.dedupe import keep_latest, split_repeated
 from marketlake.operators.dimension import upsert_dimension
 from marketlake.operators.erasure import without_lines_naming, without_visitors
 from marketlake.operators.quality import quarantine_alerts, run_metrics
@@ -240,8 +240,7 @@ def load_bronze(spark: SparkSession, wh: Warehouse, feed: str, delivery: layers.
     if delivery.files is not None:
         targets.append((malformed, wh.malformed(feed), "malformed"))
     for rows, path, table in targets:
-        # The landed records are not read from these tables, so no staging copy is needed.
-        tables.replace_partitions(rows, path, "_ingest_date", load_days, log=wh.write_log, table=f"{table}.{feed}", staged=False)
+        tables.replace_partitions(rows, path, "_ingest_date", load_days, log=wh.write_log, table=f"{table}.{feed}")
 
     metrics = layers.delivery_metrics(delivery, contract)
     day_rows = spark.createDataFrame([(d,) for d in load_days], "ingest_date date")
@@ -407,9 +406,8 @@ def refresh_marts(spark: SparkSession, wh: Warehouse, dates: Iterable[dt.date])
     def write(item: tuple[str, DataFrame]) -> None:
         name, df = item
         clustered = df.sortWithinPartitions("metric_date")
-        # Marts are computed from silver, never from themselves, so no staging copy is needed.
         tables.replace_partitions(clustered, wh.mart(name), "metric_date", dates, log=wh.write_log,
-                                  table=f"gold.{name}", staged=False)
+                                  table=f"gold.{name}")
 
     in_parallel(write, build_marts(spark, wh, dates).items())
     audit(spark, wh, "gold", "refresh marts", "succeeded", None, f"dates={len(dates)}")
@@ -574,21 +572,26 @@ def compact_table(spark: SparkSession, wh: Warehouse, feed: str, rows_per_file:
 
 def expire_bronze(spark: SparkSession, wh: Warehouse, feed: str, as_of: dt.datetime,
                   retain_hours: float = 720) -> DataFrame:
-    """Drop bronze versions superseded before the retention window; returns counts before and after."""
+    """Drop bronze versions superseded before the retention window; returns counts before and after.
+
+    A key that was delivered once has nothing to expire, so only the versions
+    of repeated keys are compared; the other rows stay where they lie.
+    """
     contract = get_contract(feed)
-    flagged = history.expire_versions(read_bronze(spark, wh, feed), contract.natural_key, as_of, retain_hours)
-    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = flagged.agg(
-        F.count(F.lit(1)).alias("records"), F.count_if(~F.col("_expired")).alias("kept"),
-        F.count_if(F.col("_expired")).alias("expired"),
-    ).select(F.lit(contract.name).alias("source"), "records", "kept", "expired").collect()
-    touched = [r[0] for r in flagged.where(F.col("_expired")).select("_ingest_date").distinct().collect()]
-    if touched:
-        kept = flagged.where(~F.col("_expired")).drop("_expired")
-        tables.replace_partitions(kept, wh.bronze(feed), "_ingest_date", touched, log=wh.write_log,
-                                  table=f"bronze.{feed}")
+    rows = read_bronze(spark, wh, feed)
+    once, repeated = split_repeated(rows, contract.natural_key)
+    flagged = history.expire_versions(repeated, contract.natural_key, as_of, retain_hours).persist(StorageLevel.MEMORY_AND_DISK)
+    records = rows.count()
+    # Landing days bound the number of groups.
+    days = {r[0]: r[1] for r in flagged.where("_expired").groupBy("_ingest_date").count().collect()}
+    expired = sum(days.values())
+    if days:
+        kept = once.unionByName(flagged.where("not _expired").drop("_expired").hint("rebalance", "_ingest_date"))
+        tables.replace_partitions(kept, wh.bronze(feed), "_ingest_date", days, log=wh.write_log,
+                                  table=f"bronze.{feed}", gathered=True)
     flagged.unpersist()
-    return spark.createDataFrame(counts, "source string, records long, kept long, expired long")
+    return spark.createDataFrame([(contract.name, records, records - expired, expired)],
+                                 "source string, records long, kept long, expired long")
 
 
 def export_history(spark: SparkSession, wh: Warehouse, as_of: dt.date, n: int = 5) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.contracts import ADS
-from marketlake.operators import marts
+from marketlake.operators import history, marts
 from marketlake.plans import jobs
 from marketlake.session import new_workspace
 
@@ -60,3 +60,20 @@ def test_return_on_spend_by_hand(spark):
     won = spark.createDataFrame([(day, "C1", 250.0, 2), (day, "C9", 999.0, 1)], "metric_date date, campaign_id string, revenue_usd double, deals_won long")
     got = {r["channel"]: (r["revenue_usd"], r["deals_won"], r["roas"], r["cpa_usd"], r["ctr"]) for r in marts.campaign_roi(spend, won).collect()}
     assert got == {"google_ads": (250.0, 2, 2.5, 25.0, 0.05), "meta_ads": (250.0, 2, None, 0.0, 5.0)}
+
+
+def test_expiry_compares_only_versions_of_repeated_keys(spark, monkeypatch):
+    wh, fields = jobs.Warehouse(new_workspace(spark, "expiry")), jobs.bronze_schema(ADS).fields
+    day = lambda n: dt.date(2026, 3, 1) + dt.timedelta(days=n)
+    known = [dict(campaign_id=c, channel="x", report_date=day(0), source_file=f"f{n}", line_no=1, landed_at=dt.datetime(2026, 3, 1 + n), _ingest_date=day(n))
+             for c, n in (("A", 0), ("A", 1), ("A", 2), ("B", 0), ("C", 1))]
+    rows = spark.createDataFrame([tuple(r.get(f.name) for f in fields) for r in known], jobs.bronze_schema(ADS))
+    rows.write.partitionBy("_ingest_date").parquet(wh.bronze(ADS.name))
+    compared, expire = [], history.expire_versions
+    monkeypatch.setattr(history, "expire_versions", lambda versions, *how: compared.append(versions.count()) or expire(versions, *how))
+    # "A" has versions of three days; the first was replaced over a day before.
+    counts = jobs.expire_bronze(spark, wh, ADS.name, dt.datetime(2026, 3, 3, 12), retain_hours=24)
+    assert [tuple(r) for r in counts.collect()] == [(ADS.name, 5, 4, 1)]
+    assert compared == [3]
+    left = jobs.read_bronze(spark, wh, ADS.name).select("campaign_id", "_ingest_date")
+    assert sorted(map(tuple, left.collect())) == [("A", day(1)), ("A", day(2)), ("B", day(0)), ("C", day(1))]
