@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.contracts import FEEDS, FeedContract
 from marketlake.operators.dimension import upsert_dimension
-from marketlake.operators.enrich import UNATTRIBUTED, UNKNOWN_CHANNEL, campaign_lookup
+from marketlake.operators.enrich import MAX_BROADCAST_ROWS, UNATTRIBUTED, UNKNOWN_CHANNEL, campaign_lookup
 from marketlake.plans import jobs, layers
 from marketlake.session import new_workspace
 from marketlake.sinks import tables
@@ -30,8 +30,11 @@ def changed_labels(before: DataFrame, after: DataFrame) -> DataFrame:
     return new.join(old, "_cid", "left").where(~same).select("_cid", "_name", "_type")
 
 
-def _relabel(spark: SparkSession, wh: jobs.Warehouse, contract: FeedContract, changed: DataFrame) -> list[tuple[str, dt.date, int]]:
-    """Give a feed's silver rows their new labels; only landing days that hold such rows are rewritten."""
+def _relabel(spark: SparkSession, wh: jobs.Warehouse, contract: FeedContract, changed: DataFrame, small: bool) -> list[tuple[str, dt.date, int]]:
+    """Give a feed's silver rows their new labels; only landing days that hold such rows are rewritten.
+
+    A ``small`` table of changes is sent to the rows, which then stay gathered by landing day.
+    """
     jobs.settle_silver(spark, wh, contract.name)
     silver = jobs.read_silver(spark, wh, contract.name)
     moved = (F.col("campaign_name") != F.col("_name")) | (F.col("channel_type") != F.col("_type"))
@@ -43,7 +46,7 @@ def _relabel(spark: SparkSession, wh: jobs.Warehouse, contract: FeedContract, ch
     labels = {"campaign_name": F.coalesce("_name", "campaign_name"), "channel_type": F.coalesce("_type", "channel_type")}
     renamed = silver.join(changed, same_campaign, "left").withColumns(labels).select(silver.columns)
     tables.replace_partitions(renamed, wh.silver(contract.name), "_ingest_date", {r["_ingest_date"] for r in found},
-                              log=wh.write_log, table=f"silver.{contract.name}")
+                              log=wh.write_log, table=f"silver.{contract.name}", gathered=small)
     dates: dict[dt.date, int] = {}
     for r in found:
         dates[r["date"]] = dates.get(r["date"], 0) + r["count"]
@@ -64,8 +67,10 @@ def roll_out_changes(spark: SparkSession, wh: jobs.Warehouse, changes: DataFrame
     changed_labels(before, upsert_dimension(before, changes)).write.parquet(stored)
     changed = spark.read.schema("_cid string, _name string, _type string").parquet(stored)
     rows = []
-    if not changed.isEmpty():
-        rows = [r for part in jobs.in_parallel(lambda c: _relabel(spark, wh, c, changed), FEEDS.values()) for r in part]
+    if count := changed.count():
+        small = count <= MAX_BROADCAST_ROWS
+        labels = F.broadcast(changed) if small else changed
+        rows = [r for part in jobs.in_parallel(lambda c: _relabel(spark, wh, c, labels, small), FEEDS.values()) for r in part]
     if rows:
         jobs.refresh_marts(spark, wh, {d for _, d, _ in rows})
     jobs.update_campaigns(spark, wh, changes)

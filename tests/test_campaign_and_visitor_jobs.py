@@ -40,6 +40,17 @@ def test_credit_over_the_hours_before_a_goal(spark):
     }
 
 
+def test_single_events_are_shuffled_once_for_all_credits(spark):
+    web = new_workspace(spark, "t-touches")
+    _web(spark, [("v", "1", NOON - HOUR, "page_view", "A"), ("v", "2", NOON, "goal_completion", None)]).write.parquet(web)
+    ads = spark.createDataFrame([], "report_date date, campaign_id string, conversions int")
+    found = touch_attribution(spark.read.parquet(web), ads)
+    assert [tuple(r)[1:5] for r in found.collect()] == [("A", 1, 1, 1.0)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    by_visitor = [line for line in plan.splitlines() if "hashpartitioning(visitor_id" in line]
+    assert len([line for line in by_visitor if "ReusedExchange" not in line]) == 1
+
+
 @pytest.fixture
 def lake(spark):
     """Web, ad and email rows of two landing days, loaded under an old dimension."""
@@ -85,6 +96,15 @@ def test_changed_campaigns_reach_silver_and_marts(spark, lake):
     assert set(jobs.read_silver(spark, wh, WEB.name).inputFiles()) == stored
 
 
+def test_relabelled_rows_stay_gathered_by_landing_day(spark, lake, monkeypatch):
+    wh, _ = lake
+    changed = spark.createDataFrame([("A", "New", "direct", 1.0, "s", None, NOON)], "campaign_id string, campaign_name string, channel_type string, budget_usd double, start_date string, end_date string, changed_at timestamp")
+    hint, shuffles = type(changed).hint, []
+    monkeypatch.setattr(type(changed), "hint", lambda df, *how: shuffles.append(how) or hint(df, *how))
+    assert rollout.roll_out_changes(spark, wh, changed).count() == 3
+    assert ("rebalance", "_ingest_date") not in shuffles
+
+
 def test_erased_visitors_stay_erased(spark, lake):
     wh, load = lake
     ids = spark.createDataFrame([("VIS-1",), ("",), (None,), ("VIS-1",)], "visitor_id string")
