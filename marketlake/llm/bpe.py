@@ -62,6 +62,8 @@ def word_units(word: str) -> tuple[str, ...]:
 
     A word that may hold a special token's string stays whole.
     """
+    if word.isalpha():
+        return (word.lower() if word.isascii() else word,)
     if "<|" in word:
         return (word,)
     stem = word.rstrip(_PUNCTUATION)
@@ -104,7 +106,10 @@ class UnitEncoder:
 
 
 class KnownWords:
-    """Ids of whole words, kept for the words seen last."""
+    """Ids of words and of their units, kept for those seen last.
+
+    A word that comes capitalized or with other punctuation is encoded once.
+    """
 
     def __init__(self, encoder: UnitEncoder, most: int = KNOWN_WORDS) -> None:
         self.ids: dict[str, bytes] = {}
@@ -112,11 +117,16 @@ class KnownWords:
 
     def add(self, word: str) -> bytes:
         """Encode a word that ``ids`` lacks. A full table loses the quarter that came first."""
-        if len(self.ids) >= self._most:
+        if len(self.ids) + 3 > self._most:  # a word has two units at most
             for old in list(islice(self.ids, self._most // 4 + 1)):
                 del self.ids[old]
-        units = word_units(word)
-        coded = self.ids[word] = b"".join([self.ids.get(u) or self._encoder(u) for u in units]) if len(units) > 1 else self._encoder(units[0])
+        coded = b""
+        for unit in word_units(word):
+            own = self.ids.get(unit)
+            if own is None:
+                own = self.ids[unit] = self._encoder(unit)
+            coded += own
+        self.ids[word] = coded
         return coded
 
 

@@ -131,7 +131,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for b in batch.to_pylist():
                 bounds = Boundaries(b["n_docs"], b["low_bits"], b["low"], b["high"], b["hints"])
-                starts, ends = np.array([bounds.span(k) for k in range(b["n_docs"])], np.int64).reshape(-1, 2).T
+                ends = bounds.all()
+                starts = np.append(0, ends[:-1])
                 yield pa.record_batch({
                     "doc_id": pa.array(b["doc_ids"], pa.int64()), "start": pa.array(starts + b["part_start"] + b["part_before"]),
                     "n_tokens": pa.array(ends - starts),

@@ -33,6 +33,14 @@ def test_words_are_cut_only_where_the_tokenizer_cuts(definition):
     assert len(known.ids) <= 8
 
 
+def test_a_unit_is_encoded_once_for_all_words_that_hold_it(definition):
+    encoder, seen = bpe.UnitEncoder(definition), []
+    known = bpe.KnownWords(lambda unit: seen.append(unit) or encoder(unit))
+    for word in ("River,", "river", "RIVER!", "river,"):
+        known.add(word)
+    assert seen == ["river", ",", "!"]
+
+
 def test_ids_decode_through_the_vocabulary(spark, definition):
     tokenizer = bpe.load_tokenizer(definition)
     ids = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in odd_texts()]
