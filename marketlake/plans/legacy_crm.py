@@ -121,7 +121,7 @@ def run_extract_to_bronze(spark: SparkSession, extract: DataFrame, wh: Warehouse
                               table="bronze.crm_legacy_extract")
     tables.replace_partitions(quarantined, f"{wh.root}/quarantine/crm_legacy_extract", "_ingest_date", [day],
                               log=wh.write_log, table="quarantine.crm_legacy_extract")
-    stored = spark.read.parquet(path) if tables.exists(spark, path) else clean.limit(0)
+    stored = spark.read.parquet(path) if tables.partition_values(spark, path, "_ingest_date") else clean.limit(0)
     back = stored.where(F.col("_ingest_date") == F.lit(day.isoformat()).cast("date"))
     tagged = clean.select("_ingest_date", F.lit(False).alias("_bad")).unionByName(
         quarantined.select("_ingest_date", F.lit(True).alias("_bad")))
